@@ -28,7 +28,8 @@ def parse_double(c: Column | str) -> Column:
     """The field as a finite double, or null when it is not a decimal number."""
     t = control_trim(c)
     d = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    # The pattern admits no NaN or Infinity text; only an overflowing exponent is infinite.
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def lenient_int(c: Column | str) -> Column:

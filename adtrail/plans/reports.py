@@ -39,7 +39,7 @@ def region_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_counts_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Region counts written as one JSON-lines file (the folder is replaced)."""
+    """Region counts written as one JSON-lines file in a new folder."""
     report = materialize(spark, region_counts_report(spark, data_dir))
     write_report_json(report, output or job_folder(spark, "region_counts_json"))
     return report

@@ -31,12 +31,13 @@ def write_log_partitioned(log: DataFrame, path: str, codec: str = "snappy",
 
 
 def write_report_json(report: DataFrame, path: str) -> None:
-    """A report as a single JSON-lines file, replacing the folder if it exists.
+    """A report as a single JSON-lines file in a new folder.
 
     The rows are kept in the report's order; gathering into one file is meant
-    for report-sized outputs (one row per group).
+    for report-sized outputs (one row per group). An existing folder is never
+    removed: the write fails instead, so callers pass a fresh folder per run.
     """
-    report.coalesce(1).write.mode("overwrite").json(path)
+    report.coalesce(1).write.mode("errorifexists").json(path)
 
 
 def derby_url(folder: str) -> str:
