@@ -50,6 +50,8 @@ def assert_same(spark_df, data_dir: str, sql: str, ordered: bool = False) -> Non
     else:
         g, e = normalized(got), normalized(expected)
         assert len(g) == len(e), (len(g), len(e))
-        missing = [r for r in e if r not in set(g)][:5]
-        extra = [r for r in g if r not in set(e)][:5]
-        assert g == e, f"missing {missing} extra {extra}"
+        if g != e:
+            gs, es = set(g), set(e)
+            missing = [r for r in e if r not in gs][:5]
+            extra = [r for r in g if r not in es][:5]
+            raise AssertionError(f"missing {missing} extra {extra}")
