@@ -26,6 +26,7 @@ from adtrail.plans.common import app_rows, materialize
 from adtrail.session import job_folder, local_path
 from adtrail.sinks import derby_url, write_report_jdbc, write_report_json
 from adtrail.sources.dictionaries import app_dictionary_entries, read_app_dictionary
+from adtrail.schema import LOG_COLUMNS
 from adtrail.sources.log import read_ad_events
 
 REGION_METRICS = ["valid_requests", "ad_requests", "bids", "wins", "impressions", "clicks", "spend", "cost"]
@@ -190,6 +191,26 @@ def events_with_app_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_rows(spark, data_dir).select("sessionid", "requestdate", "appid", "app_name")
 
 
+# ---------------------------------------------------------------- data quality
+
+def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of two or more identical log rows (all 85 columns, null equal to null).
+
+    Rows are first reduced to two independent hashes of all columns, so the
+    first shuffle moves 12 bytes per row instead of the whole row. Only rows
+    whose hash pair occurs more than once are then grouped on their full
+    contents, which keeps the result exact even if two rows collide.
+    """
+    log = read_ad_events(spark, data_dir)
+    cols = [F.col(c) for c in LOG_COLUMNS]
+    hashed = log.withColumn("_h1", F.xxhash64(*cols)).withColumn("_h2", F.hash(*cols))
+    repeated = (hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("_h1", "_h2"))
+    candidates = hashed.join(repeated, ["_h1", "_h2"], "left_semi")
+    groups = candidates.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return groups.select("sessionid", "requestmode", "requestdate", "copies")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Metric fragments: independent rules (raw_requests counted from stage 1 up).
@@ -311,3 +332,8 @@ GROUP BY appid
 """
 
 EVENTS_WITH_APP_NAME_SQL = f"{_APP_NAMES} SELECT sessionid, requestdate, appid, app_name FROM named"
+
+DUPLICATE_EVENT_AUDIT_SQL = f"""
+SELECT sessionid, requestmode, requestdate, count(*) AS copies
+FROM ad_events GROUP BY {", ".join(f'"{c}"' for c in LOG_COLUMNS)} HAVING count(*) > 1
+"""
