@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.text import _col
 
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$|^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
-_TIME = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z|^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
+_TIME = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _part(c: Column, start: int, length: int) -> Column:

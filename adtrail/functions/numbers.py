@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.text import _col, control_trim
 
-# An int field: optional sign and ASCII digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# An int field: optional sign and ASCII digits, nothing else. Patterns end in \z, the
+# very end of the text: "$" would also accept a trailing line break.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 # A double field after trimming: a finite decimal number with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_int(c: Column | str) -> Column:
