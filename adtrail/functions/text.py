@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters from U+0000 to U+0020: what the JVM's String.trim removes.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def as_text(c: Column | str) -> Column:
@@ -32,7 +32,7 @@ def non_empty(c: Column | str) -> Column:
 
 def control_trim(c: Column | str) -> Column:
     """Strip leading and trailing characters up to U+0020 (spaces, tabs, CR, LF...)."""
-    return F.regexp_replace(_col(c), _EDGE_CONTROL, "")
+    return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def _col(c: Column | str) -> Column:

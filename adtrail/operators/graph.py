@@ -5,8 +5,10 @@ Beyond" (SoCC 2014). Each round is two grouped minimums and two joins, so
 the work is spread by node over the cluster; the number of rounds grows
 with the logarithm of the graph size rather than with its diameter, so long
 chains converge quickly. Every round's edge set is checkpointed to the
-shared checkpoint folder, which cuts lineage and lets a lost executor's
-work be recomputed from the last round rather than from the start.
+shared checkpoint folder (as Parquet, written once), which cuts lineage
+and lets a lost executor's work be recomputed from the last round rather
+than from the start. A round's folder is removed once the next round has
+been written.
 
 A node with a huge degree (a placeholder id shared by many devices) costs
 one grouped minimum, combined on the map side, and one join whose large
@@ -23,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.session import checkpoint_root
+from adtrail.session import drop_stage, stage_table
 
 MAX_ROUNDS = 64
 
@@ -78,10 +80,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     itself. Ids of any orderable type work.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = _oriented(edges, src, dst).checkpoint()
+    e, folder = stage_table(spark, _oriented(edges, src, dst), "components")
     for _ in range(max_rounds):
-        e = small_star(large_star(e)).checkpoint()
+        e, next_folder = stage_table(spark, small_star(large_star(e)), "components")
+        drop_stage(spark, folder)
+        folder = next_folder
         if _is_star_forest(e):
             break
     else:

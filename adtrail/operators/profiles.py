@@ -27,15 +27,13 @@ def profile_weights(identified: DataFrame, apps: DataFrame, stop_words: DataFram
     """(user_key, tag, weight): the summed row weight of the user's rows carrying each tag.
 
     row_weight defaults to 1 per row (a count, bigint); aliases are added
-    with weight 0.
+    with weight 0 in the same pass over the log.
     """
     weight = F.lit(1).cast("long") if row_weight is None else row_weight
-    rows = identified.withColumn("_w", weight)
-    tags = tag_rows(rows, ["user_key", "_w"], FAMILIES, apps, stop_words, areas, **tag_options)
-    aliases = rows.select("user_key", F.explode(F.slice("keys", 2, 1 << 20)).alias("tag"),
-                          (F.col("_w") * 0).alias("_w"))
-    return (tags.unionByName(aliases).groupBy("user_key", "tag")
-            .agg(F.sum("_w").alias("weight")))
+    aliases = F.slice("keys", 2, 1 << 20)
+    tags = tag_rows(identified, ["user_key"], FAMILIES, apps, stop_words, areas, weight=weight,
+                    zero_weight_tags=aliases, **tag_options)
+    return tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
 
 
 def user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame, areas: DataFrame,

@@ -108,7 +108,8 @@ def keyword_candidates() -> Column:
 def tag_rows(log: DataFrame, keep: Sequence[str], families: Sequence[str] = FAMILIES,
              apps: DataFrame | None = None, stop_words: DataFrame | None = None,
              areas: DataFrame | None = None, extra_rules: Sequence[Column] = (),
-             per_character: bool = False, stop_scope: str = "token") -> DataFrame:
+             per_character: bool = False, stop_scope: str = "token",
+             weight: Column | None = None, zero_weight_tags: Column | None = None) -> DataFrame:
     """One row per (log row, distinct tag): the `keep` columns plus `tag`.
 
     families picks the rule families; apps, stop_words and areas are the
@@ -116,6 +117,10 @@ def tag_rows(log: DataFrame, keep: Sequence[str], families: Sequence[str] = FAMI
     extra_rules are further array<string> columns joined into the row's set.
     stop_scope="field" tests the stop list against the whole keywords field
     instead of each token.
+
+    With `weight`, the output also has a `weight` column: the row's weight
+    for its tags, and 0 for the extra `zero_weight_tags` (array<string>)
+    emitted in the same pass.
     """
     unknown = set(families) - set(FAMILIES)
     if unknown:
@@ -148,10 +153,15 @@ def tag_rows(log: DataFrame, keep: Sequence[str], families: Sequence[str] = FAMI
     # Every candidate tag carries a stop-list probe: null for row-local tags,
     # the trimmed token (or the whole field) for keyword tags. One explode and
     # one join with the stop list then serve all families in a single pass.
+    w = F.lit(1).cast("long") if weight is None else weight
+    no_probe = F.lit(None).cast("string")
     items: list[Column] = []
     if local:
         merged = F.array_distinct(F.concat(*local)) if len(local) > 1 else F.array_distinct(local[0])
-        items.append(F.transform(merged, lambda t: F.struct(t.alias("tag"), F.lit(None).cast("string").alias("probe"))))
+        items.append(F.transform(merged, lambda t: F.struct(t.alias("tag"), no_probe.alias("probe"), w.alias("weight"))))
+    if zero_weight_tags is not None:
+        items.append(F.transform(zero_weight_tags, lambda t: F.struct(
+            t.alias("tag"), no_probe.alias("probe"), (w * 0).alias("weight"))))
     if "keyword" in families:
         if stop_words is None:
             raise ValueError("the keyword family needs the stop words")
@@ -160,11 +170,12 @@ def tag_rows(log: DataFrame, keep: Sequence[str], families: Sequence[str] = FAMI
         field = F.col("keywords")
         items.append(F.transform(keyword_candidates(), lambda k: F.struct(
             F.concat(F.lit("K"), k).alias("tag"),
-            (control_trim(k) if stop_scope == "token" else field).alias("probe"))))
+            (control_trim(k) if stop_scope == "token" else field).alias("probe"), w.alias("weight"))))
+    out_cols = [*keep, "tag"] + (["weight"] if weight is not None else [])
     candidates = F.concat(*items) if len(items) > 1 else items[0]
     exploded = rows.select(*keep, F.inline(candidates))
     if "keyword" not in families:
-        return exploded.select(*keep, "tag")
+        return exploded.select(*out_cols)
     stop = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
     checked = exploded.join(stop, exploded["probe"] == stop["_stop"], "left")
-    return checked.where(F.col("_stop").isNull()).select(*keep, "tag")
+    return checked.where(F.col("_stop").isNull()).select(*out_cols)

@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.operators.apps import resolve_app_names, rows_with_app
-from adtrail.session import checkpoint_root
+from adtrail.session import stage_table
 from adtrail.sources.dictionaries import app_dictionary_entries, read_app_dictionary
 from adtrail.sources.log import read_ad_events
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Compute a small result once and keep it in the shared checkpoint folder.
+def materialize(spark: SparkSession, df: DataFrame, job: str = "result") -> DataFrame:
+    """Compute a result once and keep it as Parquet in the shared checkpoint folder.
 
     Used before a result is both written to a sink and returned, so the
     log is not scanned twice.
     """
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
+    return stage_table(spark, df, job)[0]
 
 
 def app_rows(spark: SparkSession, data_dir: str) -> DataFrame:

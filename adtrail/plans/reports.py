@@ -2,7 +2,8 @@
 
 Each report is one scan of the log and one grouped aggregate; only the
 columns a report needs are read from Parquet. Reports that go to a sink
-are computed once, checkpointed, written, and returned.
+are computed once, staged as Parquet in the shared checkpoint folder,
+written, and returned.
 
 The *_SQL constants state each report's result in DuckDB SQL over the
 stored tables; the test suite checks the Spark jobs against them.
@@ -41,7 +42,7 @@ def region_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_counts_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Region counts written as one JSON-lines file in a new folder."""
-    report = materialize(spark, region_counts_report(spark, data_dir))
+    report = order_by_region(materialize(spark, region_counts(read_ad_events(spark, data_dir))))
     write_report_json(report, output or job_folder(spark, "region_counts_json"))
     return report
 
@@ -53,7 +54,7 @@ def region_counts_to_database(spark: SparkSession, data_dir: str, url: str | Non
     Without a URL the rows go to an embedded Derby database in a new folder
     under the shared checkpoint folder, which suits local runs only.
     """
-    report = materialize(spark, region_counts_report(spark, data_dir))
+    report = order_by_region(materialize(spark, region_counts(read_ad_events(spark, data_dir))))
     target = url or derby_url(local_path(job_folder(spark, "region_counts_db")))
     write_report_jdbc(report, target, table, "append", properties)
     return report
@@ -70,7 +71,7 @@ def region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_funnel_to_database(spark: SparkSession, data_dir: str, url: str | None = None,
                               table: str = "REGION_FUNNEL", properties: dict[str, str] | None = None) -> DataFrame:
     """The regional funnel, replacing a database table (embedded Derby when no URL is given)."""
-    report = materialize(spark, region_funnel(spark, data_dir))
+    report = order_by_region(materialize(spark, region_funnel(spark, data_dir)))
     target = url or derby_url(local_path(job_folder(spark, "region_funnel_db")))
     write_report_jdbc(report, target, table, "overwrite", properties)
     return report

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,3 +54,22 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+
+
+def stage_table(spark: SparkSession, df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """Write df once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (a checkpoint runs it again to save it). Returns the re-read
+    DataFrame and the folder, which the caller may drop when done with it.
+    """
+    path = job_folder(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def drop_stage(spark: SparkSession, path: str) -> None:
+    """Remove a folder written by stage_table in this run."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

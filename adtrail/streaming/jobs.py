@@ -106,10 +106,10 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """User profiles kept current over the streaming log (side tables as stored)."""
     apps = app_dictionary_entries(read_app_dictionary(spark, data_dir))
     stop, areas = read_stop_words(spark, data_dir), read_business_areas(spark, data_dir)
-    rows = identified_rows(stream_ad_events(spark, data_dir)).withColumn("_w", F.lit(1).cast("long"))
-    tags = tag_rows(rows, ["user_key", "_w"], FAMILIES, apps, stop, areas)
-    aliases = rows.select("user_key", F.explode(F.slice("keys", 2, 1 << 20)).alias("tag"), F.lit(0).cast("long").alias("_w"))
-    profiles = tags.unionByName(aliases).groupBy("user_key", "tag").agg(F.sum("_w").alias("weight"))
+    rows = identified_rows(stream_ad_events(spark, data_dir))
+    tags = tag_rows(rows, ["user_key"], FAMILIES, apps, stop, areas, weight=F.lit(1).cast("long"),
+                    zero_weight_tags=F.slice("keys", 2, 1 << 20))
+    profiles = tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
     folder = _run_folder(spark, "streaming_user_profiles", data_dir)
     _run_to_end(publish_changes(profiles, folder, ["user_key", "tag"], f"{folder}/checkpoint"))
     return current_rows(spark, folder, ["user_key", "tag"], ["weight"])
