@@ -49,8 +49,10 @@ def oversized_identity_components(spark: SparkSession, data_dir: str, limit: int
     rows = identified_rows(read_ad_events(spark, data_dir))
     comps = materialize(spark, I.key_components(rows))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("key_count")).where(F.col("key_count") > limit)
-    row_counts = (rows.select(F.col("user_key").alias("key")).join(comps, "key")
-                  .groupBy("component").agg(F.count(F.lit(1)).alias("row_count")))
+    # Rows are counted per user key first, so a hot key reaches the join as one row.
+    per_key = rows.groupBy(F.col("user_key").alias("key")).agg(F.count(F.lit(1)).alias("_rows"))
+    row_counts = (per_key.join(comps, "key")
+                  .groupBy("component").agg(F.sum("_rows").alias("row_count")))
     return sizes.join(row_counts, "component").select("component", "key_count", "row_count")
 
 
