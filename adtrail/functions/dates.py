@@ -37,5 +37,26 @@ def event_time(c: Column | str) -> Column:
 
 
 def event_hour(c: Column | str) -> Column:
-    """Start of the hour named by the text, or null."""
-    return F.date_trunc("hour", event_time(c)).cast("timestamp_ntz")
+    """Start of the hour named by the text, or null (built from the text, so no time zone is involved)."""
+    c = _col(c)
+    hour = F.try_make_timestamp_ntz(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
+                                    _part(c, 12, 2), F.lit(0), F.lit(0))
+    return F.when(event_time(c).isNotNull(), hour)
+
+
+def event_instant(c: Column | str) -> Column:
+    """The request time as an instant, reading the text as UTC wall-clock time.
+
+    Streaming watermarks need an instant; reading the text as UTC keeps every
+    hour an hour long whatever the session time zone (no daylight-saving gaps).
+    """
+    c = _col(c)
+    instant = F.make_timestamp(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
+                               _part(c, 12, 2), _part(c, 15, 2), _part(c, 18, 2), F.lit("UTC"))
+    return F.when(event_time(c).isNotNull(), instant)
+
+
+def instant_to_wall_clock(c: Column) -> Column:
+    """An instant made by event_instant back to its UTC wall-clock time, without time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(c), epoch)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adtrail.functions.dates import event_time
+from adtrail.functions.dates import event_instant, instant_to_wall_clock
 from adtrail.functions.text import as_text
 from adtrail.operators.apps import resolve_app_names, rows_with_app
 from adtrail.operators.funnel import funnel
@@ -134,10 +134,11 @@ def streaming_hourly_funnel(spark: SparkSession, data_dir: str, lateness: str =
     Rows arriving after their hour has closed are dropped, as are rows whose
     time text is unreadable. Closed hours are appended to a Parquet folder.
     """
-    log = stream_ad_events(spark, data_dir).withColumn("event_time", event_time("requestdate").cast("timestamp"))
+    log = stream_ad_events(spark, data_dir).withColumn("event_time", event_instant("requestdate"))
     windows = funnel(log.where(F.col("event_time").isNotNull()).withWatermark("event_time", lateness),
                      [F.window("event_time", "1 hour").alias("w")], "independent")
-    out = windows.select(F.col("w.start").cast("timestamp_ntz").alias("hour"), *[c for c in windows.columns if c != "w"])
+    out = windows.select(instant_to_wall_clock(F.col("w.start")).alias("hour"),
+                         *[c for c in windows.columns if c != "w"])
     folder = _run_folder(spark, "streaming_hourly_funnel", data_dir)
     query = (out.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/hours")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
