@@ -80,9 +80,9 @@ def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def streaming_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_region_funnel(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The regional funnel kept current over the streaming log; returns the report after catching up."""
-    log = stream_ad_events(spark, data_dir)
+    log = stream_ad_events(spark, data_dir, max_files_per_trigger)
     keys = ["provincename", "cityname"]
     report = funnel(log, [as_text("provincename").alias("provincename"), as_text("cityname").alias("cityname")],
                     "independent", REGION_METRICS)
@@ -91,10 +91,10 @@ def streaming_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(spark, folder, keys, REGION_METRICS)
 
 
-def streaming_app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_app_funnel(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The media report kept current over the streaming log (dictionary as stored)."""
     entries = app_dictionary_entries(read_app_dictionary(spark, data_dir))
-    rows = resolve_app_names(rows_with_app(stream_ad_events(spark, data_dir)), entries)
+    rows = resolve_app_names(rows_with_app(stream_ad_events(spark, data_dir, max_files_per_trigger)), entries)
     report = funnel(rows, ["app_name"], "exclusive")
     metrics = [c for c in report.columns if c != "app_name"]
     folder = _run_folder(spark, "streaming_app_funnel", data_dir)
@@ -102,11 +102,11 @@ def streaming_app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(spark, folder, ["app_name"], metrics)
 
 
-def streaming_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """User profiles kept current over the streaming log (side tables as stored)."""
     apps = app_dictionary_entries(read_app_dictionary(spark, data_dir))
     stop, areas = read_stop_words(spark, data_dir), read_business_areas(spark, data_dir)
-    rows = identified_rows(stream_ad_events(spark, data_dir))
+    rows = identified_rows(stream_ad_events(spark, data_dir, max_files_per_trigger))
     tags = tag_rows(rows, ["user_key"], FAMILIES, apps, stop, areas, weight=F.lit(1).cast("long"),
                     zero_weight_tags=F.slice("keys", 2, 1 << 20))
     profiles = tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
@@ -115,10 +115,11 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(spark, folder, ["user_key", "tag"], ["weight"])
 
 
-def streaming_event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_event_enrichment(spark: SparkSession, data_dir: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Every streamed row with app name, cell and business area, appended to a Parquet folder."""
     entries = app_dictionary_entries(read_app_dictionary(spark, data_dir))
-    log = stream_ad_events(spark, data_dir).select("sessionid", "requestdate", "appid", "appname", "lat", "long")
+    log = stream_ad_events(spark, data_dir, max_files_per_trigger).select("sessionid", "requestdate", "appid", "appname", "lat", "long")
     enriched = attach_business_area(resolve_app_names(log, entries), read_business_areas(spark, data_dir))
     out = enriched.select("sessionid", "requestdate", "app_name", "geohash", "business_area")
     folder = _run_folder(spark, "streaming_event_enrichment", data_dir)

@@ -54,3 +54,12 @@ def test_dictionary_last_line_wins(spark):
     assert sorted(tuple(r) for r in app_dictionary_entries(d).collect()) == [("", "X"), ("a1", "New, Inc"), ("a2", "")]
     assert sorted(tuple(r) for r in rejected_dictionary_lines(d).collect()) == [
         (1, "1\tOld\t\t\ta1", "superseded"), (2, "short\tline", "short"), (3, "", "short")]
+
+
+def test_partition_pruning_on_province(spark, scratch_dir):
+    rows = [log_line({"sessionid": f"s{i}", "provincename": p, "cityname": "C"}) for i, p in enumerate("ABCA")]
+    write_log_partitioned(parse_log_lines(_lines(spark, rows)), f"{scratch_dir}/parts")
+    df = read_log(spark, f"{scratch_dir}/parts").where("provincename = 'A'")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(provincename" in plan
+    assert df.count() == 2

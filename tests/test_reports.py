@@ -108,3 +108,16 @@ def test_matches_reference_sql(spark, sf01, job, sql, ordered):
 @pytest.mark.parametrize("job,sql,ordered", CHECKED, ids=[j.__name__ for j, _, _ in CHECKED])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql, ordered):
     assert_same(job(spark, odd_dir), odd_dir, sql, ordered)
+
+
+def test_funnel_stages_nest(spark, sf01):
+    for r in reports.channel_funnel(spark, sf01).collect():
+        assert r.ad_requests <= r.valid_requests <= r.raw_requests
+
+
+def test_results_survive_repartitioning(spark, sf01):
+    from adtrail.sources.log import read_ad_events
+    log = read_ad_events(spark, sf01)
+    a = funnel(log, ["channelid"], "exclusive").collect()
+    b = funnel(log.repartition(17, "sessionid"), ["channelid"], "exclusive").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))

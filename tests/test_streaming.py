@@ -29,3 +29,26 @@ def test_enrichment_keeps_every_row_once(spark, sf001, scratch_dir):
     n = spark.read.parquet(f"{scratch_dir}/ad_events.parquet").count()
     assert out.count() == n
     assert jobs.streaming_event_enrichment(spark, scratch_dir).count() == n
+
+
+def _split_log(spark, src: str, dst: str, parts: int) -> list:
+    """Write ad_events as a folder of `parts` files; return the rows of each part (for later landing)."""
+    log = spark.read.parquet(f"{src}/ad_events.parquet")
+    chunks = log.randomSplit([1.0] * parts, seed=11)
+    return chunks
+
+
+def test_state_carries_across_batches_and_new_files(spark, sf01, scratch_dir):
+    from adtrail.plans import profiles
+    _copy_tables(sf01, scratch_dir, ["app_dictionary", "stop_words", "business_areas"])
+    chunks = _split_log(spark, sf01, scratch_dir, 4)
+    table = f"{scratch_dir}/ad_events.parquet"
+    for c in chunks[:3]:
+        c.write.mode("append").parquet(table)
+    jobs.streaming_region_funnel(spark, scratch_dir, max_files_per_trigger=1)
+    jobs.streaming_user_profiles(spark, scratch_dir, max_files_per_trigger=1)
+    chunks[3].write.mode("append").parquet(table)          # a new file lands after a stop
+    region = normalized(jobs.streaming_region_funnel(spark, scratch_dir, max_files_per_trigger=1).collect())
+    prof = normalized(jobs.streaming_user_profiles(spark, scratch_dir, max_files_per_trigger=1).collect())
+    assert region == normalized(reports.region_funnel(spark, scratch_dir).collect())
+    assert prof == normalized(profiles.user_profiles(spark, scratch_dir).collect())
