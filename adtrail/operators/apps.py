@@ -9,10 +9,13 @@ broadcast threshold and falls back to a shuffle join otherwise.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.functions.text import non_empty
+from adtrail.functions.text import as_text, non_empty
+from adtrail.operators.funnel import FUNNEL_METRICS, funnel_partials, rollup_funnel
 
 UNKNOWN_APP = "未知"
 
@@ -32,3 +35,18 @@ def resolve_app_names(log: DataFrame, entries: DataFrame, name_col: str = "app_n
 
 def resolved_app_name(appname: Column, dictionary_name: Column) -> Column:
     return F.coalesce(F.when(non_empty(appname), appname), dictionary_name, F.lit(UNKNOWN_APP))
+
+
+def funnel_by_app(log: DataFrame, entries: DataFrame, rules: str, extra_keys: Sequence[str] = (),
+                  metrics: Sequence[str] | None = None) -> DataFrame:
+    """A funnel per resolved app name (and extra text keys), aggregated before the dictionary join.
+
+    The log is first reduced to one row per (appid, appname, extra keys);
+    only that table meets the dictionary, and its rows are then merged by
+    resolved name. The join never sees raw log rows, so a dictionary too big
+    to broadcast costs a shuffle of distinct app pairs, not of the log.
+    """
+    metrics = list(metrics or FUNNEL_METRICS)
+    rows = rows_with_app(log).withColumns({k: as_text(k) for k in extra_keys})
+    parts = funnel_partials(rows, ["appid", "appname", *extra_keys], rules, metrics)
+    return rollup_funnel(resolve_app_names(parts, entries), ["app_name", *extra_keys], metrics)

@@ -77,31 +77,48 @@ def money_sum(amount: Column | str, condition: Column) -> Column:
     six decimals and independent of row order; an amount too large for that
     type is added as a double instead of being lost.
     """
+    exact, overflow = _money_parts(amount, condition)
+    return _money_total(exact, overflow)
+
+
+def _money_parts(amount: Column | str, condition: Column) -> tuple[Column, Column]:
     x = _c(amount) if isinstance(amount, str) else amount
     exact = x.try_cast("decimal(20,6)")
-    decimal_part = F.sum(F.when(condition, exact)).cast("double")
-    overflow_part = F.sum(F.when(condition & exact.isNull() & x.isNotNull(), x))
-    total = F.coalesce(decimal_part, F.lit(0.0)) + F.coalesce(overflow_part, F.lit(0.0))
+    return (F.sum(F.when(condition, exact)),
+            F.sum(F.when(condition & exact.isNull() & x.isNotNull(), x)))
+
+
+def _money_total(exact: Column, overflow: Column) -> Column:
+    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(overflow, F.lit(0.0))
     return total / F.lit(1000.0)
 
 
-def funnel_aggregates(rules: str = "independent", metrics: Sequence[str] = FUNNEL_METRICS) -> list[Column]:
-    """The aggregate expressions of the requested metrics, named after them."""
+_MONEY = {"spend": "winprice", "cost": "adpayment"}
+
+
+def _count_conditions(rules: str) -> dict[str, Column]:
+    return {
+        "raw_requests": is_raw_request(rules),
+        "valid_requests": is_valid_request(rules),
+        "ad_requests": is_ad_request(),
+        "bids": is_bid(),
+        "wins": is_win(rules),
+        "impressions": is_impression(),
+        "clicks": is_click(),
+    }
+
+
+def _check(rules: str) -> None:
     if rules not in RULES:
         raise ValueError(f"rules must be one of {RULES}")
+
+
+def funnel_aggregates(rules: str = "independent", metrics: Sequence[str] = FUNNEL_METRICS) -> list[Column]:
+    """The aggregate expressions of the requested metrics, named after them."""
+    _check(rules)
+    counts = _count_conditions(rules)
     win = is_win(rules)
-    exprs = {
-        "raw_requests": F.count_if(is_raw_request(rules)),
-        "valid_requests": F.count_if(is_valid_request(rules)),
-        "ad_requests": F.count_if(is_ad_request()),
-        "bids": F.count_if(is_bid()),
-        "wins": F.count_if(win),
-        "impressions": F.count_if(is_impression()),
-        "clicks": F.count_if(is_click()),
-        "spend": money_sum("winprice", win),
-        "cost": money_sum("adpayment", win),
-    }
-    return [exprs[m].alias(m) for m in metrics]
+    return [(F.count_if(counts[m]) if m in counts else money_sum(_MONEY[m], win)).alias(m) for m in metrics]
 
 
 def funnel(log: DataFrame, by: Sequence[Column | str], rules: str = "independent",
@@ -110,6 +127,43 @@ def funnel(log: DataFrame, by: Sequence[Column | str], rules: str = "independent
     return log.groupBy(*by).agg(*funnel_aggregates(rules, metrics))
 
 
+def funnel_partials(log: DataFrame, by: Sequence[Column | str], rules: str = "independent",
+                    metrics: Sequence[str] = FUNNEL_METRICS) -> DataFrame:
+    """Additive partial funnel per group: counts, and money as exact decimal plus overflow sums.
+
+    Lets a report aggregate the log by a fine key first (for instance the
+    raw app id and name) and resolve or regroup that small table afterwards
+    with rollup_funnel, instead of joining or regrouping raw rows.
+    """
+    _check(rules)
+    counts = _count_conditions(rules)
+    win = is_win(rules)
+    aggs = []
+    for m in metrics:
+        if m in counts:
+            aggs.append(F.count_if(counts[m]).alias(m))
+        else:
+            exact, overflow = _money_parts(_MONEY[m], win)
+            aggs += [exact.alias(f"_{m}_exact"), overflow.alias(f"_{m}_overflow")]
+    return log.groupBy(*by).agg(*aggs)
+
+
+def rollup_funnel(partials: DataFrame, by: Sequence[Column | str],
+                  metrics: Sequence[str] = FUNNEL_METRICS) -> DataFrame:
+    """Merge funnel_partials rows into coarser groups and finish the money columns."""
+    aggs = []
+    for m in metrics:
+        if m in _MONEY:
+            aggs += [F.sum(f"_{m}_exact").alias(f"_{m}_exact"), F.sum(f"_{m}_overflow").alias(f"_{m}_overflow")]
+        else:
+            aggs.append(F.sum(m).cast("long").alias(m))
+    merged = partials.groupBy(*by).agg(*aggs)
+    keys = [c for c in merged.columns if not c.startswith("_") and c not in metrics]
+    return merged.select(*keys, *[
+        (_money_total(F.col(f"_{m}_exact"), F.col(f"_{m}_overflow")) if m in _MONEY else F.col(m)).alias(m)
+        for m in metrics])
+
+
 def region_counts(log: DataFrame) -> DataFrame:
     """Rows per (provincename, cityname), null read as ""."""
     from adtrail.functions.text import as_text

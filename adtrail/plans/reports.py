@@ -16,14 +16,8 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.dates import event_day, event_hour
 from adtrail.functions.text import as_text, is_empty, non_empty
-from adtrail.operators.funnel import (
-    funnel,
-    is_win,
-    money_sum,
-    order_by_region,
-    region_counts,
-)
-from adtrail.plans.common import app_rows, materialize
+from adtrail.operators.funnel import funnel, order_by_region, region_counts
+from adtrail.plans.common import app_funnel_by_name, app_rows, materialize
 from adtrail.session import job_folder, local_path
 from adtrail.sinks import derby_url, write_report_jdbc, write_report_json
 from adtrail.sources.dictionaries import app_dictionary_entries, read_app_dictionary
@@ -141,19 +135,18 @@ def hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exclusive-rule funnel per resolved app name."""
-    return funnel(app_rows(spark, data_dir), ["app_name"], "exclusive")
+    return app_funnel_by_name(spark, data_dir, [], "exclusive")
 
 
 def app_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exclusive-rule funnel per resolved app name and province."""
-    return funnel(app_rows(spark, data_dir), ["app_name", as_text("provincename").alias("provincename")],
-                  "exclusive")
+    return app_funnel_by_name(spark, data_dir, ["provincename"], "exclusive")
 
 
 def app_kpi_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate, click-through rate and spend per win of each app (independent rules)."""
-    counts = funnel(app_rows(spark, data_dir), ["app_name"], "independent",
-                    ["bids", "wins", "impressions", "clicks", "spend"])
+    counts = app_funnel_by_name(spark, data_dir, [], "independent",
+                                ["bids", "wins", "impressions", "clicks", "spend"])
 
     def ratio(num: str, den: str):
         return F.when(F.col(den) != 0, F.col(num) / F.col(den))
@@ -170,9 +163,7 @@ def top_apps_by_spend_per_province(spark: SparkSession, data_dir: str, k: int =
     Spend is first reduced to one row per (province, app); only that small
     table is ranked, so a busy province never gathers its raw rows in one task.
     """
-    rows = app_rows(spark, data_dir)
-    spend = (rows.groupBy(as_text("provincename").alias("provincename"), "app_name")
-             .agg(money_sum("winprice", is_win("independent")).alias("spend")))
+    spend = app_funnel_by_name(spark, data_dir, ["provincename"], "independent", ["spend"])
     w = Window.partitionBy("provincename").orderBy(F.col("spend").desc(), F.col("app_name").asc())
     return (spend.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("provincename", F.col("rank").cast("int"), "app_name", "spend"))
@@ -182,9 +173,10 @@ def unknown_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """App ids used in the log that no dictionary line (of five or more fields) defines."""
     known = app_dictionary_entries(read_app_dictionary(spark, data_dir)).select("appid")
     log = read_ad_events(spark, data_dir).where(non_empty("appid"))
-    missing = log.join(known, "appid", "left_anti")
-    return missing.groupBy("appid").agg(F.count(F.lit(1)).alias("rows"),
-                                        F.count_if(is_empty("appname")).alias("rows_without_name"))
+    # Counted per app id first, so only one row per id meets the dictionary.
+    per_id = log.groupBy("appid").agg(F.count(F.lit(1)).alias("rows"),
+                                      F.count_if(is_empty("appname")).alias("rows_without_name"))
+    return per_id.join(known, "appid", "left_anti")
 
 
 def events_with_app_name(spark: SparkSession, data_dir: str) -> DataFrame:
