@@ -148,3 +148,84 @@ SELECT api, count(*) AS replies, CAST(count_if(status = 200) AS BIGINT) AS ok,
   CAST(count_if(({_POI}) IS NOT NULL) AS BIGINT) AS fallback_named
 FROM geo_responses GROUP BY api
 """
+
+# Geohash of numeric columns gx, gy (cell indexes, 20 bits each) as 8 base-32 characters.
+_GEOHASH_OF_INDEXES = """array_to_string(list_transform(range(8), lambda k: substr('0123456789bcdefghjkmnpqrstuvwxyz',
+  CAST((list_sum(list_transform(range(20), lambda i:
+     (((gx >> (19 - i)) & 1) << (39 - 2 * i)) | (((gy >> (19 - i)) & 1) << (38 - 2 * i)))) >> (35 - 5 * k)) & 31
+  AS INTEGER) + 1, 1)), '')"""
+
+_BOX = "la > 3 AND la < 54 AND lo > 73 AND lo < 136"
+_WORLD = "la BETWEEN -90 AND 90 AND lo BETWEEN -180 AND 180"
+
+
+def _cells_sql(source: str, where: str) -> str:
+    """CTEs `parsed` and `cells` over `source` (with lat and long text): geohash when `where` holds, else null."""
+    reads = f"{_READS.format(c='lat')} AND {_READS.format(c='long')}"
+    return f"""
+parsed AS (
+  SELECT *, CASE WHEN {reads} THEN {_NUM.format(c='lat')} END AS la,
+            CASE WHEN {reads} THEN {_NUM.format(c='long')} END AS lo
+  FROM {source}),
+guessed AS (
+  SELECT *, coalesce(isfinite(la) AND isfinite(lo) AND ({where}), false) AS located,
+    least(greatest(floor((lo + 180) / 360 * 1048576), 0), 1048575)::BIGINT AS x0,
+    least(greatest(floor((la + 90) / 180 * 1048576), 0), 1048575)::BIGINT AS y0
+  FROM parsed),
+indexed AS (
+  SELECT *,
+    CASE WHEN lo < x0 * (360.0 / 1048576) - 180 AND x0 > 0 THEN x0 - 1
+         WHEN lo >= (x0 + 1) * (360.0 / 1048576) - 180 AND x0 < 1048575 THEN x0 + 1 ELSE x0 END AS gx,
+    CASE WHEN la < y0 * (180.0 / 1048576) - 90 AND y0 > 0 THEN y0 - 1
+         WHEN la >= (y0 + 1) * (180.0 / 1048576) - 90 AND y0 < 1048575 THEN y0 + 1 ELSE y0 END AS gy
+  FROM guessed),
+cells AS (
+  SELECT * EXCLUDE (la, lo, x0, y0, gx, gy, located),
+    CASE WHEN located THEN {_GEOHASH_OF_INDEXES} END AS geohash
+  FROM indexed)"""
+
+
+_AREAS = "(SELECT geohash AS cell, max(business_area) AS area FROM business_areas GROUP BY geohash)"
+
+GEO_CELLS_SQL = f"""
+WITH {_cells_sql("(SELECT DISTINCT lat, long FROM ad_events)", _WORLD)}
+SELECT lat, long, geohash FROM cells WHERE geohash IS NOT NULL
+"""
+
+EVENTS_WITH_BUSINESS_AREA_SQL = f"""
+WITH {_cells_sql("(SELECT sessionid, requestdate, lat, long FROM ad_events)", _BOX)}
+SELECT sessionid, requestdate, lat, long, geohash, a.area AS business_area
+FROM cells LEFT JOIN {_AREAS} a ON cells.geohash = a.cell
+"""
+
+AREA_COVERAGE_BY_CITY_SQL = f"""
+WITH {_cells_sql("(SELECT provincename, cityname, lat, long FROM ad_events)", _BOX)}
+SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
+  CAST(count_if(geohash IS NOT NULL) AS BIGINT) AS located,
+  CAST(count_if(a.area IS NOT NULL) AS BIGINT) AS named,
+  CASE WHEN count_if(geohash IS NOT NULL) > 0
+    THEN count_if(a.area IS NOT NULL) / count_if(geohash IS NOT NULL) END AS coverage
+FROM cells LEFT JOIN (SELECT geohash AS cell, max(business_area) AS area FROM business_areas
+                      WHERE business_area <> '' GROUP BY geohash) a ON cells.geohash = a.cell
+GROUP BY 1, 2
+"""
+
+BUSINESS_AREA_TAGS_SQL = f"""
+WITH {_cells_sql("(SELECT sessionid, requestdate, lat, long FROM ad_events)", _BOX)}
+SELECT sessionid, requestdate, 'BS' || a.area AS tag
+FROM cells JOIN {_AREAS} a ON cells.geohash = a.cell WHERE a.area <> ''
+"""
+
+_RUN_NAMES = f"""
+WITH {_cells_sql("(SELECT DISTINCT lat, long FROM ad_events)", _BOX)},
+named AS (SELECT DISTINCT lat, long, {_AREA_LIST} AS name FROM geo_responses),
+run AS (SELECT geohash, max(name) AS business_area FROM cells JOIN named USING (lat, long)
+        WHERE geohash IS NOT NULL AND name IS NOT NULL GROUP BY geohash)
+"""
+
+BUSINESS_AREAS_PER_CELL_SQL = _RUN_NAMES + "SELECT geohash, business_area FROM run"
+
+BUSINESS_AREA_DICTIONARY_SQL = _RUN_NAMES + """
+SELECT coalesce(run.geohash, cur.geohash) AS geohash, coalesce(run.business_area, cur.business_area) AS business_area
+FROM run FULL OUTER JOIN business_areas cur ON run.geohash = cur.geohash
+"""

@@ -18,7 +18,7 @@ from adtrail.functions.keys import has_identity
 from adtrail.operators import profiles as P
 from adtrail.operators.tags import FAMILIES, tag_rows
 from adtrail.plans.common import materialize
-from adtrail.plans.geo import read_business_areas
+from adtrail.plans.geo import BUSINESS_AREA_TAGS_SQL, read_business_areas
 from adtrail.session import job_folder
 from adtrail.sinks import write_profiles_text
 from adtrail.sources.dictionaries import app_dictionary_entries, read_app_dictionary, read_stop_words
@@ -206,3 +206,9 @@ WHERE length(regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) BE
   AND regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') NOT IN (
     SELECT word FROM stop_words WHERE word IS NOT NULL)
 """
+
+# The families use disjoint prefixes and each gives distinct tags within a row, so the
+# full tag set of a row is the plain union of the families' rows.
+EVENT_TAGS_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in (
+    AD_SLOT_TAGS_SQL, APP_TAGS_SQL, CHANNEL_TAGS_SQL, DEVICE_TAGS_SQL, REGION_TAGS_SQL, KEYWORD_TAGS_SQL,
+    BUSINESS_AREA_TAGS_SQL))

@@ -97,6 +97,13 @@ CHECKED = [
     (profiles.device_tags, profiles.DEVICE_TAGS_SQL, False),
     (profiles.region_tags, profiles.REGION_TAGS_SQL, False),
     (profiles.keyword_tags, profiles.KEYWORD_TAGS_SQL, False),
+    (geo.geo_cells, geo.GEO_CELLS_SQL, False),
+    (geo.events_with_business_area, geo.EVENTS_WITH_BUSINESS_AREA_SQL, False),
+    (geo.area_coverage_by_city, geo.AREA_COVERAGE_BY_CITY_SQL, False),
+    (geo.business_areas_per_cell, geo.BUSINESS_AREAS_PER_CELL_SQL, False),
+    (geo.business_area_dictionary, geo.BUSINESS_AREA_DICTIONARY_SQL, False),
+    (profiles.business_area_tags, geo.BUSINESS_AREA_TAGS_SQL, False),
+    (profiles.event_tags, profiles.EVENT_TAGS_SQL, False),
 ]
 
 
