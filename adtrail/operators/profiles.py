@@ -30,8 +30,11 @@ def profile_weights(identified: DataFrame, apps: DataFrame, stop_words: DataFram
     with weight 0 in the same pass over the log.
     """
     weight = F.lit(1).cast("long") if row_weight is None else row_weight
+    # The weight becomes a column first: it may hold a scalar subquery, which
+    # cannot sit inside the array functions that build the tag items.
+    rows = identified.withColumn("_row_weight", weight)
     aliases = F.slice("keys", 2, 1 << 20)
-    tags = tag_rows(identified, ["user_key"], FAMILIES, apps, stop_words, areas, weight=weight,
+    tags = tag_rows(rows, ["user_key"], FAMILIES, apps, stop_words, areas, weight=F.col("_row_weight"),
                     zero_weight_tags=aliases, **tag_options)
     return tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
 

@@ -156,59 +156,136 @@ def located_users_preview(spark: SparkSession, data_dir: str, n: int = 20) -> Da
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_TAG_OUTPUT = "SELECT sessionid, requestdate, tag FROM ({rows}) WHERE tag IS NOT NULL"
+_TAG_OUTPUT = "SELECT {cols}, tag FROM ({rows}) WHERE tag IS NOT NULL"
 
-AD_SLOT_TAGS_SQL = _TAG_OUTPUT.format(rows="""
-  SELECT sessionid, requestdate, CASE WHEN adspacetype BETWEEN 1 AND 9 THEN 'LC0' || adspacetype
-    WHEN adspacetype >= 10 THEN 'LC' || adspacetype END AS tag FROM ad_events
+# Each family as rows ({cols}, tag) over a source {src}; {key} is a column unique per source row.
+_SLOT_ROWS = """
+  SELECT {cols}, CASE WHEN adspacetype BETWEEN 1 AND 9 THEN 'LC0' || adspacetype
+    WHEN adspacetype >= 10 THEN 'LC' || adspacetype END AS tag FROM {src}
   UNION ALL
-  SELECT sessionid, requestdate, CASE WHEN coalesce(adspacetypename, '') <> '' THEN 'LN' || adspacetypename END
-  FROM ad_events""")
+  SELECT {cols}, CASE WHEN coalesce(adspacetypename, '') <> '' THEN 'LN' || adspacetypename END FROM {src}"""
 
-CHANNEL_TAGS_SQL = _TAG_OUTPUT.format(rows="""
-  SELECT sessionid, requestdate, CASE WHEN coalesce(channelid, '') <> '' THEN 'CH' || channelid END AS tag
-  FROM ad_events""")
+_CHANNEL_ROWS = """
+  SELECT {cols}, CASE WHEN coalesce(channelid, '') <> '' THEN 'CH' || channelid END AS tag FROM {src}"""
 
-DEVICE_TAGS_SQL = _TAG_OUTPUT.format(rows="""
-  SELECT sessionid, requestdate, CASE client WHEN 1 THEN 'Android D00010001' WHEN 2 THEN 'IOS D00010002'
-    WHEN 3 THEN 'WinPhone D00010003' ELSE ' 其他 D00010004' END AS tag FROM ad_events
+_DEVICE_ROWS = """
+  SELECT {cols}, CASE client WHEN 1 THEN 'Android D00010001' WHEN 2 THEN 'IOS D00010002'
+    WHEN 3 THEN 'WinPhone D00010003' ELSE ' 其他 D00010004' END AS tag FROM {src}
   UNION ALL
-  SELECT sessionid, requestdate, CASE WHEN upper(networkmannername) IN ('WIFI', '4G', '3G', '2G')
-    THEN upper(networkmannername) ELSE '其他' END || ' D00020001' FROM ad_events
+  SELECT {cols}, CASE WHEN upper(networkmannername) IN ('WIFI', '4G', '3G', '2G')
+    THEN upper(networkmannername) ELSE '其他' END || ' D00020001' FROM {src}
   UNION ALL
-  SELECT sessionid, requestdate, CASE ispname WHEN '移动' THEN ' D00030001' WHEN '联通' THEN ' D00030002'
-    WHEN '电信' THEN ' D00030003' ELSE ' D00030004' END FROM ad_events""")
+  SELECT {cols}, CASE ispname WHEN '移动' THEN ' D00030001' WHEN '联通' THEN ' D00030002'
+    WHEN '电信' THEN ' D00030003' ELSE ' D00030004' END FROM {src}"""
 
-REGION_TAGS_SQL = _TAG_OUTPUT.format(rows="""
-  SELECT sessionid, requestdate, CASE WHEN coalesce(provincename, '') <> '' THEN 'ZP' || provincename END AS tag
-  FROM ad_events
+_REGION_ROWS = """
+  SELECT {cols}, CASE WHEN coalesce(provincename, '') <> '' THEN 'ZP' || provincename END AS tag FROM {src}
   UNION ALL
-  SELECT sessionid, requestdate, CASE WHEN coalesce(cityname, '') <> '' THEN 'ZC' || cityname END FROM ad_events""")
-
-APP_TAGS_SQL = """
-WITH dict AS (
-  SELECT s[5] AS appid, arg_max(s[2], line_no) AS dict_name
-  FROM (SELECT line_no, string_split(line, chr(9)) AS s FROM app_dictionary)
-  WHERE len(s) >= 5 GROUP BY s[5])
-SELECT e.sessionid, e.requestdate,
-  'APP' || coalesce(CASE WHEN e.appname <> '' THEN e.appname END, d.dict_name, '未知') AS tag
-FROM ad_events e LEFT JOIN dict d ON e.appid = d.appid
-"""
+  SELECT {cols}, CASE WHEN coalesce(cityname, '') <> '' THEN 'ZC' || cityname END FROM {src}"""
+
+_APP_ROWS = """
+  WITH dict AS (
+    SELECT s[5] AS appid, arg_max(s[2], line_no) AS dict_name
+    FROM (SELECT line_no, string_split(line, chr(9)) AS s FROM app_dictionary)
+    WHERE len(s) >= 5 GROUP BY s[5])
+  SELECT {cols}, 'APP' || coalesce(CASE WHEN e.appname <> '' THEN e.appname END, d.dict_name, '未知') AS tag
+  FROM {src} e LEFT JOIN dict d ON e.appid = d.appid"""
 
 # Keyword tags: per row, distinct untrimmed tokens whose trimmed form has 3-7 characters and is no stop word.
-KEYWORD_TAGS_SQL = """
-WITH tokens AS (
-  SELECT DISTINCT rid, sessionid, requestdate, tok FROM (
-    SELECT row_number() OVER () AS rid, sessionid, requestdate,
-      unnest(string_split(coalesce(keywords, ''), '|')) AS tok FROM ad_events))
-SELECT sessionid, requestdate, 'K' || tok AS tag FROM tokens
-WHERE length(regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) BETWEEN 3 AND 7
-  AND regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') NOT IN (
-    SELECT word FROM stop_words WHERE word IS NOT NULL)
-"""
+_KEYWORD_ROWS = """
+  SELECT {cols}, 'K' || tok AS tag FROM (
+    SELECT DISTINCT {key} AS _row, {cols}, unnest(string_split(coalesce(keywords, ''), '|')) AS tok FROM {src})
+  WHERE length(regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) BETWEEN 3 AND 7
+    AND regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') NOT IN (
+      SELECT word FROM stop_words WHERE word IS NOT NULL)"""
+
+_EVENT_COLS = "sessionid, requestdate"
+_NUMBERED = "(SELECT row_number() OVER () AS _rid, * FROM ad_events)"
+
+AD_SLOT_TAGS_SQL = _TAG_OUTPUT.format(cols=_EVENT_COLS, rows=_SLOT_ROWS.format(cols=_EVENT_COLS, src="ad_events"))
+CHANNEL_TAGS_SQL = _TAG_OUTPUT.format(cols=_EVENT_COLS, rows=_CHANNEL_ROWS.format(cols=_EVENT_COLS, src="ad_events"))
+DEVICE_TAGS_SQL = _TAG_OUTPUT.format(cols=_EVENT_COLS, rows=_DEVICE_ROWS.format(cols=_EVENT_COLS, src="ad_events"))
+REGION_TAGS_SQL = _TAG_OUTPUT.format(cols=_EVENT_COLS, rows=_REGION_ROWS.format(cols=_EVENT_COLS, src="ad_events"))
+APP_TAGS_SQL = _TAG_OUTPUT.format(cols=_EVENT_COLS, rows=_APP_ROWS.format(
+    cols="e.sessionid, e.requestdate", src="ad_events"))
+KEYWORD_TAGS_SQL = _TAG_OUTPUT.format(cols=_EVENT_COLS, rows=_KEYWORD_ROWS.format(
+    cols=_EVENT_COLS, src=_NUMBERED, key="_rid"))
 
 # The families use disjoint prefixes and each gives distinct tags within a row, so the
 # full tag set of a row is the plain union of the families' rows.
 EVENT_TAGS_SQL = "\nUNION ALL\n".join(f"SELECT * FROM ({q})" for q in (
     AD_SLOT_TAGS_SQL, APP_TAGS_SQL, CHANNEL_TAGS_SQL, DEVICE_TAGS_SQL, REGION_TAGS_SQL, KEYWORD_TAGS_SQL,
     BUSINESS_AREA_TAGS_SQL))
+
+# Keys of a row: prefix + upper-cased id for each non-empty id column, in priority order.
+_ROW_KEYS = """list_filter([
+    CASE WHEN coalesce(imei, '') <> '' THEN 'IM' || upper(imei) END,
+    CASE WHEN coalesce(idfa, '') <> '' THEN 'DF' || upper(idfa) END,
+    CASE WHEN coalesce(mac, '') <> '' THEN 'MC' || upper(mac) END,
+    CASE WHEN coalesce(androidid, '') <> '' THEN 'AD' || upper(androidid) END,
+    CASE WHEN coalesce(openudid, '') <> '' THEN 'OU' || upper(openudid) END,
+    CASE WHEN coalesce(imeimd5, '') <> '' THEN 'IMM' || upper(imeimd5) END,
+    CASE WHEN coalesce(idfamd5, '') <> '' THEN 'DFM' || upper(idfamd5) END,
+    CASE WHEN coalesce(macmd5, '') <> '' THEN 'MCM' || upper(macmd5) END,
+    CASE WHEN coalesce(androididmd5, '') <> '' THEN 'ADM' || upper(androididmd5) END,
+    CASE WHEN coalesce(openudidmd5, '') <> '' THEN 'OUM' || upper(openudidmd5) END,
+    CASE WHEN coalesce(imeisha1, '') <> '' THEN 'IMS' || upper(imeisha1) END,
+    CASE WHEN coalesce(idfasha1, '') <> '' THEN 'DFS' || upper(idfasha1) END,
+    CASE WHEN coalesce(macsha1, '') <> '' THEN 'MCS' || upper(macsha1) END,
+    CASE WHEN coalesce(androididsha1, '') <> '' THEN 'ADS' || upper(androididsha1) END,
+    CASE WHEN coalesce(openudidsha1, '') <> '' THEN 'OUS' || upper(openudidsha1) END],
+  lambda k: k IS NOT NULL)"""
+
+EVENT_IDENTITY_KEYS_SQL = f"""
+SELECT sessionid, requestdate, keys[1] AS user_key, keys
+FROM (SELECT sessionid, requestdate, {_ROW_KEYS} AS keys FROM ad_events) WHERE len(keys) > 0
+"""
+
+# Profiles: every tag of an identified row counts 1 for its user key; other keys are tags of weight 0.
+_ROW_TAGS = "\nUNION ALL\n".join(q.format(cols="{cols}", src="numbered", key="_rid") for q in (
+    _SLOT_ROWS, _CHANNEL_ROWS, _DEVICE_ROWS, _REGION_ROWS, _KEYWORD_ROWS))
+_DAY_OF_ROW = """CASE WHEN regexp_full_match(substr(requestdate, 1, 10),
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+  THEN try_strptime(replace(substr(requestdate, 1, 10), '/', '-'), '%Y-%m-%d')::DATE END"""
+
+
+def _profiles_sql(row_weight: str, dated_only: bool) -> str:
+    """Profiles over identified rows; each tag of a row adds row_weight, each alias 0."""
+    keep = "WHERE len(keys) > 0" + (" AND day IS NOT NULL" if dated_only else "")
+    return f"""
+WITH numbered AS (SELECT row_number() OVER () AS _rid, * FROM ad_events),
+ids AS (SELECT _rid, keys[1] AS user_key, keys, day FROM (
+          SELECT _rid, {_ROW_KEYS} AS keys, {_DAY_OF_ROW} AS day FROM numbered) {keep}),
+last AS (SELECT max(day) AS last_day FROM ids),
+row_tags AS (
+  SELECT _rid, tag FROM ({_ROW_TAGS.format(cols="_rid")}) WHERE tag IS NOT NULL
+  UNION ALL SELECT _rid, tag FROM ({_APP_ROWS.format(cols="e._rid", src="numbered")})
+  UNION ALL SELECT n._rid, b.tag FROM numbered n JOIN ({BUSINESS_AREA_TAGS_SQL.replace(
+      "SELECT sessionid, requestdate, lat, long FROM ad_events",
+      "SELECT _rid AS sessionid, NULL AS requestdate, lat, long FROM numbered")}) b ON n._rid = b.sessionid),
+weights AS (
+  SELECT user_key, tag, {row_weight} AS w FROM row_tags JOIN ids USING (_rid), last
+  UNION ALL SELECT user_key, unnest(keys[2:]) AS tag, 0 AS w FROM ids)
+SELECT user_key, tag, sum(w) AS weight FROM weights GROUP BY user_key, tag
+"""
+
+
+USER_PROFILES_SQL = f"SELECT user_key, tag, CAST(weight AS BIGINT) AS weight FROM ({_profiles_sql('1', False)})"
+
+# Each dated row weighs 0.9 to the power of its age in days before the last day.
+MULTI_DAY_DECAY_PROFILES_SQL = f"""
+SELECT user_key, tag, CAST(weight AS DOUBLE) AS weight
+FROM ({_profiles_sql("pow(0.9, date_diff('day', day, last_day))", True)})
+"""
+
+TAG_AUDIENCE_SIZES_SQL = f"""
+SELECT tag, count(*) AS users, CAST(sum(weight) AS BIGINT) AS events
+FROM ({USER_PROFILES_SQL}) WHERE weight <> 0 GROUP BY tag
+"""
+
+DECAY_PROFILES_SQL = f"""
+SELECT user_key, tag, coalesce(sum(prev), 0) * 0.9 + coalesce(sum(cur), 0) AS weight FROM (
+  SELECT user_key, tag, weight AS prev, NULL AS cur FROM prior_profiles
+  UNION ALL SELECT user_key, tag, NULL, CAST(weight AS DOUBLE) FROM ({USER_PROFILES_SQL}))
+GROUP BY user_key, tag
+"""

@@ -104,6 +104,11 @@ CHECKED = [
     (geo.business_area_dictionary, geo.BUSINESS_AREA_DICTIONARY_SQL, False),
     (profiles.business_area_tags, geo.BUSINESS_AREA_TAGS_SQL, False),
     (profiles.event_tags, profiles.EVENT_TAGS_SQL, False),
+    (profiles.event_identity_keys, profiles.EVENT_IDENTITY_KEYS_SQL, False),
+    (profiles.user_profiles, profiles.USER_PROFILES_SQL, False),
+    (profiles.tag_audience_sizes, profiles.TAG_AUDIENCE_SIZES_SQL, False),
+    (profiles.decay_profiles, profiles.DECAY_PROFILES_SQL, False),
+    (profiles.multi_day_decay_profiles, profiles.MULTI_DAY_DECAY_PROFILES_SQL, False),
 ]
 
 
