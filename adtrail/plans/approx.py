@@ -20,6 +20,7 @@ from adtrail.operators.funnel import is_win
 from adtrail.operators.profiles import identified_rows
 from adtrail.operators.tags import keyword_candidates
 from adtrail.plans.common import app_rows
+from adtrail.plans.profiles import ROW_KEYS_SQL
 from adtrail.sources.dictionaries import read_stop_words
 from adtrail.sources.log import read_ad_events
 
@@ -65,3 +66,37 @@ def approx_top_keywords(spark: SparkSession, data_dir: str, k: int = 50) -> Data
     counts = tokens.join(stop, "keyword", "left_anti").groupBy("keyword").agg(
         F.count(F.lit(1)).alias("count_estimate"))
     return counts.orderBy(F.col("count_estimate").desc(), F.col("keyword")).limit(k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_APP_NAMES = """
+WITH dict AS (
+  SELECT s[5] AS appid, arg_max(s[2], line_no) AS dict_name
+  FROM (SELECT line_no, string_split(line, chr(9)) AS s FROM app_dictionary)
+  WHERE len(s) >= 5 GROUP BY s[5])
+"""
+
+APPROX_USERS_PER_APP_SQL = f"""{_APP_NAMES}
+SELECT app_name, count(*) AS rows, count(DISTINCT user_key) AS users_estimate FROM (
+  SELECT coalesce(CASE WHEN e.appname <> '' THEN e.appname END, d.dict_name, '未知') AS app_name,
+         ({ROW_KEYS_SQL})[1] AS user_key
+  FROM ad_events e LEFT JOIN dict d ON e.appid = d.appid
+  WHERE coalesce(e.appid, '') <> '' OR coalesce(e.appname, '') <> '')
+WHERE user_key IS NOT NULL GROUP BY app_name
+"""
+
+APPROX_USERS_PER_REGION_SQL = f"""
+SELECT provincename, cityname, count(*) AS rows, count(DISTINCT user_key) AS users_estimate FROM (
+  SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
+         ({ROW_KEYS_SQL})[1] AS user_key FROM ad_events)
+WHERE user_key IS NOT NULL GROUP BY provincename, cityname
+"""
+
+APPROX_TOP_KEYWORDS_SQL = """
+SELECT keyword, count(*) AS count_estimate FROM (
+  SELECT DISTINCT rid, regexp_replace(tok, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS keyword FROM (
+    SELECT row_number() OVER () AS rid, unnest(string_split(coalesce(keywords, ''), '|')) AS tok FROM ad_events))
+WHERE length(keyword) BETWEEN 3 AND 7 AND keyword NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)
+GROUP BY keyword ORDER BY count_estimate DESC, keyword LIMIT 50
+"""

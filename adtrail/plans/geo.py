@@ -117,6 +117,9 @@ _IN_BOX = (f"({_READS.format(c='lat')} AND {_READS.format(c='long')} AND "
            f"{_NUM.format(c='lat')} > 3 AND {_NUM.format(c='lat')} < 54 AND "
            f"{_NUM.format(c='long')} > 73 AND {_NUM.format(c='long')} < 136)")
 
+# Public name of the in-bounds test, for statements in other job modules.
+IN_BOX_SQL = _IN_BOX
+
 COORDINATE_WORK_LIST_SQL = f"SELECT DISTINCT lat, long FROM ad_events WHERE coalesce({_IN_BOX}, false)"
 
 UNGEOCODED_COORDINATES_SQL = f"""

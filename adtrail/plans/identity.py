@@ -9,7 +9,7 @@ from adtrail.operators import identity as I
 from adtrail.operators.profiles import identified_rows, user_profiles
 from adtrail.operators.tags import FAMILIES, tag_rows
 from adtrail.plans.common import materialize
-from adtrail.plans.profiles import SideTables
+from adtrail.plans.profiles import ROW_KEYS_SQL, USER_PROFILES_SQL, SideTables
 from adtrail.session import job_folder
 from adtrail.sinks import write_log, write_profiles_text
 from adtrail.sources.identities import parse_tagged_identities, read_tagged_identities
@@ -85,3 +85,85 @@ def raw_text_to_merged_profiles(spark: SparkSession, data_dir: str, output: str
     write_profiles_text(user_profiles(log, side.apps, side.stop_words, side.areas), f"{base}/user_profiles")
     _merged_profiles(spark, log, side).write.mode("errorifexists").parquet(f"{base}/merged_profiles")
     return spark.read.parquet(f"{base}/merged_profiles")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Identity lines: non-empty tab-separated tokens; names have no ':'; entries are tag:weight.
+_RECORDS = """
+records AS (
+  SELECT list_filter(tokens, lambda t: NOT contains(t, ':')) AS names,
+         list_transform(list_filter(tokens, lambda t: contains(t, ':')),
+                        lambda t: {'tag': split_part(t, ':', 1), 'w': split_part(t, ':', 2)}) AS entries
+  FROM (SELECT list_filter(string_split(value, chr(9)), lambda t: t <> '') AS tokens FROM tagged_identities)),
+parsed AS (
+  SELECT names,
+    list_transform(list_filter(entries, lambda x: regexp_full_match(x.w, '[+-]?[0-9]+')
+                                             AND TRY_CAST(x.w AS INTEGER) IS NOT NULL),
+                   lambda x: {'tag': x.tag, 'weight': CAST(x.w AS BIGINT)}) AS tags,
+    entries
+  FROM records)
+"""
+
+PARSED_TAGGED_IDENTITIES_SQL = f"""
+WITH {_RECORDS}
+SELECT names, tags, CAST(len(entries) - len(tags) AS INTEGER) AS bad_entries FROM parsed
+"""
+
+IDENTITY_EDGES_SQL = f"""
+WITH {_RECORDS}
+SELECT DISTINCT names[1] AS src, unnest(names) AS dst FROM parsed WHERE len(names) > 0
+"""
+
+_NAME_COMPONENTS = f"""
+WITH RECURSIVE {_RECORDS},
+edges AS (SELECT DISTINCT names[1] AS src, unnest(names) AS dst FROM parsed WHERE len(names) > 0),
+e AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(id, r) AS (
+  SELECT DISTINCT dst, dst FROM edges
+  UNION
+  SELECT e.b, reach.r FROM reach JOIN e ON e.a = reach.id WHERE reach.r < e.b),
+comps AS (SELECT id AS name, min(r) AS component FROM reach GROUP BY id)
+"""
+
+IDENTITY_COMPONENTS_SQL = _NAME_COMPONENTS + "SELECT name, component FROM comps"
+
+IDENTITY_TAG_MERGE_SQL = _NAME_COMPONENTS + """,
+weights AS (
+  SELECT c.component, t.tag, sum(t.weight) AS weight
+  FROM (SELECT names[1] AS first, unnest(tags) AS t FROM parsed WHERE len(names) > 0) x
+  JOIN comps c ON c.name = x.first GROUP BY c.component, t.tag),
+tag_lists AS (
+  SELECT component, list({'tag': tag, 'weight': CAST(weight AS BIGINT)} ORDER BY tag) AS tags
+  FROM weights GROUP BY component)
+SELECT n.component, n.names, coalesce(t.tags, []) AS tags
+FROM (SELECT component, string_agg(name, '-' ORDER BY name) AS names FROM comps GROUP BY component) n
+LEFT JOIN tag_lists t USING (component)
+"""
+
+_KEY_COMPONENTS = f"""
+WITH RECURSIVE ids AS (
+  SELECT keys FROM (SELECT {ROW_KEYS_SQL} AS keys FROM ad_events) WHERE len(keys) > 0),
+edges AS (SELECT DISTINCT keys[1] AS src, unnest(keys) AS dst FROM ids),
+e AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(id, r) AS (
+  SELECT DISTINCT dst, dst FROM edges
+  UNION
+  SELECT e.b, reach.r FROM reach JOIN e ON e.a = reach.id WHERE reach.r < e.b),
+comps AS (SELECT id AS key, min(r) AS component FROM reach GROUP BY id)
+"""
+
+LOG_IDENTITY_COMPONENTS_SQL = _KEY_COMPONENTS + "SELECT key, component FROM comps"
+
+OVERSIZED_IDENTITY_COMPONENTS_SQL = _KEY_COMPONENTS + """
+SELECT s.component, s.key_count, r.row_count FROM
+  (SELECT component, count(*) AS key_count FROM comps GROUP BY component HAVING count(*) > 50) s
+  JOIN (SELECT c.component, count(*) AS row_count FROM ids JOIN comps c ON c.key = ids.keys[1]
+        GROUP BY c.component) r USING (component)
+"""
+
+MERGED_USER_PROFILES_SQL = _KEY_COMPONENTS + f"""
+SELECT c.component, p.tag, CAST(sum(p.weight) AS BIGINT) AS weight
+FROM ({USER_PROFILES_SQL}) p JOIN comps c ON c.key = p.user_key
+WHERE p.weight > 0 GROUP BY c.component, p.tag
+"""

@@ -18,7 +18,7 @@ from adtrail.functions.keys import has_identity
 from adtrail.operators import profiles as P
 from adtrail.operators.tags import FAMILIES, tag_rows
 from adtrail.plans.common import materialize
-from adtrail.plans.geo import BUSINESS_AREA_TAGS_SQL, read_business_areas
+from adtrail.plans.geo import BUSINESS_AREA_TAGS_SQL, IN_BOX_SQL, read_business_areas
 from adtrail.session import job_folder
 from adtrail.sinks import write_profiles_text
 from adtrail.sources.dictionaries import app_dictionary_entries, read_app_dictionary, read_stop_words
@@ -236,6 +236,9 @@ _ROW_KEYS = """list_filter([
     CASE WHEN coalesce(openudidsha1, '') <> '' THEN 'OUS' || upper(openudidsha1) END],
   lambda k: k IS NOT NULL)"""
 
+# Public name of the key expression, for statements in other job modules.
+ROW_KEYS_SQL = _ROW_KEYS
+
 EVENT_IDENTITY_KEYS_SQL = f"""
 SELECT sessionid, requestdate, keys[1] AS user_key, keys
 FROM (SELECT sessionid, requestdate, {_ROW_KEYS} AS keys FROM ad_events) WHERE len(keys) > 0
@@ -289,3 +292,9 @@ SELECT user_key, tag, coalesce(sum(prev), 0) * 0.9 + coalesce(sum(cur), 0) AS we
   UNION ALL SELECT user_key, tag, NULL, CAST(weight AS DOUBLE) FROM ({USER_PROFILES_SQL}))
 GROUP BY user_key, tag
 """
+
+LOCATED_USERS_PREVIEW_SQL = f"""
+SELECT lat, long FROM ad_events
+WHERE len({_ROW_KEYS}) > 0 AND coalesce({IN_BOX_SQL}, false)
+ORDER BY lat, long LIMIT 20
+"""

@@ -36,3 +36,30 @@ def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     comps = materialize(spark, social_connected_components(spark, data_dir))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return sizes.groupBy("size").agg(F.count(F.lit(1)).alias("components"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Smallest-label propagation: a label only moves to larger nodes, so the component's
+# smallest id reaches every node and the recursion ends once no smaller label is new.
+_COMPONENTS = """
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM social_links UNION SELECT dst, src FROM social_links),
+nodes AS (SELECT user_id AS id FROM social_users UNION SELECT src FROM social_links UNION SELECT dst FROM social_links),
+reach(id, r) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT e.b, reach.r FROM reach JOIN e ON e.a = reach.id WHERE reach.r < e.b),
+comps AS (SELECT id, min(r) AS component FROM reach GROUP BY id)
+"""
+
+SOCIAL_CONNECTED_COMPONENTS_SQL = _COMPONENTS + "SELECT id, component FROM comps"
+
+FRIEND_GROUPS_SQL = _COMPONENTS + """
+SELECT component, list({'user_id': user_id, 'name': name, 'age': age} ORDER BY user_id) AS members
+FROM social_users JOIN comps ON comps.id = social_users.user_id GROUP BY component
+"""
+
+COMPONENT_SIZE_DISTRIBUTION_SQL = _COMPONENTS + """
+SELECT size, count(*) AS components FROM (SELECT component, count(*) AS size FROM comps GROUP BY component)
+GROUP BY size
+"""

@@ -26,11 +26,12 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
+        # A struct: Spark gives a Row, DuckDB a dict; both become sorted (field, value) pairs.
+        v = v.asDict(recursive=False)
+    if isinstance(v, dict):
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 

@@ -6,7 +6,7 @@ import pytest
 
 from adtrail.operators.apps import resolve_app_names, rows_with_app
 from adtrail.operators.funnel import funnel, order_by_region, region_counts
-from adtrail.plans import dictionary, geo, ingest, profiles, reports
+from adtrail.plans import approx, dictionary, geo, identity, ingest, profiles, reports, social
 from adtrail.plans.reports import REGION_METRICS
 from adtrail.sources.dictionaries import app_dictionary_entries
 from helpers import dictionary_lines, log_rows
@@ -109,6 +109,20 @@ CHECKED = [
     (profiles.tag_audience_sizes, profiles.TAG_AUDIENCE_SIZES_SQL, False),
     (profiles.decay_profiles, profiles.DECAY_PROFILES_SQL, False),
     (profiles.multi_day_decay_profiles, profiles.MULTI_DAY_DECAY_PROFILES_SQL, False),
+    (profiles.located_users_preview, profiles.LOCATED_USERS_PREVIEW_SQL, True),
+    (identity.parsed_tagged_identities, identity.PARSED_TAGGED_IDENTITIES_SQL, False),
+    (identity.identity_edges, identity.IDENTITY_EDGES_SQL, False),
+    (identity.identity_components, identity.IDENTITY_COMPONENTS_SQL, False),
+    (identity.identity_tag_merge, identity.IDENTITY_TAG_MERGE_SQL, False),
+    (identity.log_identity_components, identity.LOG_IDENTITY_COMPONENTS_SQL, False),
+    (identity.oversized_identity_components, identity.OVERSIZED_IDENTITY_COMPONENTS_SQL, False),
+    (identity.merged_user_profiles, identity.MERGED_USER_PROFILES_SQL, False),
+    (social.social_connected_components, social.SOCIAL_CONNECTED_COMPONENTS_SQL, False),
+    (social.friend_groups, social.FRIEND_GROUPS_SQL, False),
+    (social.component_size_distribution, social.COMPONENT_SIZE_DISTRIBUTION_SQL, False),
+    (approx.approx_users_per_app, approx.APPROX_USERS_PER_APP_SQL, False),
+    (approx.approx_users_per_region, approx.APPROX_USERS_PER_REGION_SQL, False),
+    (approx.approx_top_keywords, approx.APPROX_TOP_KEYWORDS_SQL, False),
 ]
 
 
