@@ -232,3 +232,16 @@ BUSINESS_AREA_DICTIONARY_SQL = _RUN_NAMES + """
 SELECT coalesce(run.geohash, cur.geohash) AS geohash, coalesce(run.business_area, cur.business_area) AS business_area
 FROM run FULL OUTER JOIN business_areas cur ON run.geohash = cur.geohash
 """
+
+# Every row with its resolved app name (未知 when nothing names it), cell and business area.
+ENRICHED_EVENTS_SQL = f"""
+WITH dict AS (
+  SELECT s[5] AS appid, arg_max(s[2], line_no) AS dict_name
+  FROM (SELECT line_no, string_split(line, chr(9)) AS s FROM app_dictionary)
+  WHERE len(s) >= 5 GROUP BY s[5]),
+{_cells_sql("(SELECT sessionid, requestdate, appid, appname, lat, long FROM ad_events)", _BOX)}
+SELECT sessionid, requestdate,
+  coalesce(CASE WHEN appname <> '' THEN appname END, d.dict_name, '未知') AS app_name,
+  geohash, a.area AS business_area
+FROM cells LEFT JOIN dict d ON cells.appid = d.appid LEFT JOIN {_AREAS} a ON cells.geohash = a.cell
+"""

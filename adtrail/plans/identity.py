@@ -9,6 +9,7 @@ from adtrail.operators import identity as I
 from adtrail.operators.profiles import identified_rows, user_profiles
 from adtrail.operators.tags import FAMILIES, tag_rows
 from adtrail.plans.common import materialize
+from adtrail.plans.ingest import TYPED_LOG_SQL
 from adtrail.plans.profiles import ROW_KEYS_SQL, USER_PROFILES_SQL, SideTables
 from adtrail.session import job_folder
 from adtrail.sinks import write_log, write_profiles_text
@@ -167,3 +168,5 @@ SELECT c.component, p.tag, CAST(sum(p.weight) AS BIGINT) AS weight
 FROM ({USER_PROFILES_SQL}) p JOIN comps c ON c.key = p.user_key
 WHERE p.weight > 0 GROUP BY c.component, p.tag
 """
+
+RAW_TEXT_TO_MERGED_PROFILES_SQL = f"WITH ad_events AS ({TYPED_LOG_SQL}) SELECT * FROM ({MERGED_USER_PROFILES_SQL})"

@@ -298,3 +298,8 @@ SELECT lat, long FROM ad_events
 WHERE len({_ROW_KEYS}) > 0 AND coalesce({IN_BOX_SQL}, false)
 ORDER BY lat, long LIMIT 20
 """
+
+USER_PROFILE_MAPS_SQL = f"""
+SELECT user_key, map(list(tag), list(weight)) AS tags, CAST(count(*) AS INTEGER) AS tag_count
+FROM ({USER_PROFILES_SQL}) GROUP BY user_key
+"""

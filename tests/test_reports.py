@@ -123,6 +123,11 @@ CHECKED = [
     (approx.approx_users_per_app, approx.APPROX_USERS_PER_APP_SQL, False),
     (approx.approx_users_per_region, approx.APPROX_USERS_PER_REGION_SQL, False),
     (approx.approx_top_keywords, approx.APPROX_TOP_KEYWORDS_SQL, False),
+    (ingest.log_to_parquet, ingest.LOG_TO_PARQUET_SQL, False),
+    (ingest.log_field_parse_errors, ingest.LOG_FIELD_PARSE_ERRORS_SQL, False),
+    (ingest.app_funnel_from_text, ingest.APP_FUNNEL_FROM_TEXT_SQL, False),
+    (identity.raw_text_to_merged_profiles, identity.RAW_TEXT_TO_MERGED_PROFILES_SQL, False),
+    (profiles.user_profile_maps, profiles.USER_PROFILE_MAPS_SQL, False),
 ]
 
 
@@ -147,3 +152,22 @@ def test_results_survive_repartitioning(spark, sf01):
     a = funnel(log, ["channelid"], "exclusive").collect()
     b = funnel(log.repartition(17, "sessionid"), ["channelid"], "exclusive").collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_price_quantiles_within_rank_bound(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from adtrail.operators.funnel import is_win
+    from adtrail.sources.log import read_ad_events
+    got = {r.provincename: r for r in approx.approx_price_quantiles(spark, sf01).collect()}
+    prices = (read_ad_events(spark, sf01).where(is_win("independent"))
+              .groupBy(F.coalesce("provincename", F.lit("")).alias("p"))
+              .agg(F.sort_array(F.collect_list(F.col("winprice") / 1000.0)).alias("xs")).collect())
+    for row in prices:
+        xs, r = row.xs, got[row.p]
+        assert r.wins == len(xs)
+        slack = max(1, 0.01 * len(xs))
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = -(-q * len(xs) // 1)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == v]
+            assert any(abs(k - target) <= slack for k in ranks)
