@@ -80,20 +80,25 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     itself. Ids of any orderable type work.
     """
     spark = edges.sparkSession
-    e, folder = stage_table(spark, _oriented(edges, src, dst), "components")
+    e, folder = _oriented(edges, src, dst), None
     for _ in range(max_rounds):
         e, next_folder = stage_table(spark, small_star(large_star(e)), "components")
-        drop_stage(spark, folder)
+        if folder:
+            drop_stage(spark, folder)
         folder = next_folder
         if _is_star_forest(e):
             break
     else:
         raise ComponentsDidNotConverge(f"no star form after {max_rounds} rounds")
+    # Every node with a link to another node is still on a star edge: leaves
+    # carry their centre, and centres label themselves.
     labelled = e.select(F.col("hi").alias(id_col), F.col("lo").alias("component"))
-    nodes = edges.select(F.col(src).alias(id_col)).unionByName(edges.select(F.col(dst).alias(id_col)))
+    centres = e.select(F.col("lo").alias(id_col)).distinct().select(id_col, F.col(id_col).alias("component"))
+    on_stars = labelled.unionByName(centres)
+    # Nodes seen only on self-links or only as vertices are groups of one.
+    alone = edges.where(F.col(src) == F.col(dst)).select(F.col(src).alias(id_col))
     if vertices is not None:
-        nodes = nodes.unionByName(vertices.select(F.col(id_col)))
-    nodes = nodes.where(F.col(id_col).isNotNull()).distinct()
-    # Star centres and isolated vertices have no parent: they label themselves.
-    return (nodes.join(labelled, id_col, "left")
-            .select(id_col, F.coalesce("component", F.col(id_col)).alias("component")))
+        alone = alone.unionByName(vertices.select(F.col(id_col)))
+    alone = (alone.where(F.col(id_col).isNotNull()).distinct().join(on_stars, id_col, "left_anti")
+             .select(id_col, F.col(id_col).alias("component")))
+    return on_stars.unionByName(alone)
