@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtrail.functions.text import _col
+from adtrail.functions.text import as_column
 
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z|^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 _TIME = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -22,7 +22,7 @@ def _part(c: Column, start: int, length: int) -> Column:
 
 def event_day(c: Column | str) -> Column:
     """The date named by the first 10 characters, or null if they are not a real date."""
-    d = F.substring(_col(c), 1, 10)
+    d = F.substring(as_column(c), 1, 10)
     ts = F.try_make_timestamp_ntz(_part(d, 1, 4), _part(d, 6, 2), _part(d, 9, 2),
                                   F.lit(0), F.lit(0), F.lit(0))
     return F.when(d.rlike(_DAY), ts.cast("date"))
@@ -30,7 +30,7 @@ def event_day(c: Column | str) -> Column:
 
 def event_time(c: Column | str) -> Column:
     """The whole text as a timestamp without time zone, or null if it is not a real time."""
-    c = _col(c)
+    c = as_column(c)
     ts = F.try_make_timestamp_ntz(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
                                   _part(c, 12, 2), _part(c, 15, 2), _part(c, 18, 2))
     return F.when(c.rlike(_TIME), ts)
@@ -38,7 +38,7 @@ def event_time(c: Column | str) -> Column:
 
 def event_hour(c: Column | str) -> Column:
     """Start of the hour named by the text, or null (built from the text, so no time zone is involved)."""
-    c = _col(c)
+    c = as_column(c)
     hour = F.try_make_timestamp_ntz(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
                                     _part(c, 12, 2), F.lit(0), F.lit(0))
     return F.when(event_time(c).isNotNull(), hour)
@@ -50,7 +50,7 @@ def event_instant(c: Column | str) -> Column:
     Streaming watermarks need an instant; reading the text as UTC keeps every
     hour an hour long whatever the session time zone (no daylight-saving gaps).
     """
-    c = _col(c)
+    c = as_column(c)
     instant = F.make_timestamp(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
                                _part(c, 12, 2), _part(c, 15, 2), _part(c, 18, 2), F.lit("UTC"))
     return F.when(event_time(c).isNotNull(), instant)

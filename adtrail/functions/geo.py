@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.numbers import parse_double
-from adtrail.functions.text import _col
 
 # Base-32 alphabet of the standard geohash.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtrail.functions.text import _col, control_trim
+from adtrail.functions.text import as_column, control_trim
 
 # An int field: optional sign and ASCII digits, nothing else. Patterns end in \z, the
 # very end of the text: "$" would also accept a trailing line break.
@@ -21,7 +21,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 def parse_int(c: Column | str) -> Column:
     """The field as a 32-bit int, or null when it is not one."""
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.rlike(INT_PATTERN), c.try_cast("int"))
 
 

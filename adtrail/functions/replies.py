@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adtrail.functions.text import _col
+from adtrail.functions.text import as_column
 
 _AREAS = "$.regeocode.addressComponent.businessAreas"
 # The callback wrapper some point-of-interest replies carry.
@@ -25,16 +25,16 @@ def area_list_name(status: Column | str, body: Column | str, min_areas: int = 2)
     The service's own client only trusted replies listing two or more areas,
     so min_areas defaults to 2; pass 1 to accept single-area replies.
     """
-    body = _col(body)
+    body = as_column(body)
     areas = F.get_json_object(body, _AREAS)
     name = F.get_json_object(body, _AREAS + "[0].name")
-    usable = (_col(status) == 200) & (F.json_array_length(areas) >= min_areas)
+    usable = (as_column(status) == 200) & (F.json_array_length(areas) >= min_areas)
     return F.when(usable & (name != ""), name)
 
 
 def unwrap_callback(body: Column | str) -> Column:
     """The reply without a leading callback wrapper and without a trailing ')'."""
-    return F.regexp_replace(F.regexp_replace(_col(body), _CALLBACK_PREFIX, ""), r"\)$", "")
+    return F.regexp_replace(F.regexp_replace(as_column(body), _CALLBACK_PREFIX, ""), r"\)$", "")
 
 
 def poi_fallback_name(status: Column | str, body: Column | str) -> Column:
@@ -43,4 +43,4 @@ def poi_fallback_name(status: Column | str, body: Column | str) -> Column:
     business = F.get_json_object(js, "$.result.business")
     tag = F.get_json_object(js, "$.result.pois[0].tag")
     name = F.coalesce(F.nullif(business, F.lit("")), F.nullif(tag, F.lit("")))
-    return F.when(_col(status) == 200, name)
+    return F.when(as_column(status) == 200, name)

@@ -15,25 +15,25 @@ CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 def as_text(c: Column | str) -> Column:
     """The column with null read as ""."""
-    return F.coalesce(_col(c), F.lit(""))
+    return F.coalesce(as_column(c), F.lit(""))
 
 
 def is_empty(c: Column | str) -> Column:
     """True for null or ""."""
-    c = _col(c)
+    c = as_column(c)
     return c.isNull() | (c == "")
 
 
 def non_empty(c: Column | str) -> Column:
     """True for any text other than null and ""."""
-    c = _col(c)
+    c = as_column(c)
     return c.isNotNull() & (c != "")
 
 
 def control_trim(c: Column | str) -> Column:
     """Strip leading and trailing characters up to U+0020 (spaces, tabs, CR, LF...)."""
-    return F.btrim(_col(c), F.lit(CONTROL_AND_SPACE))
+    return F.btrim(as_column(c), F.lit(CONTROL_AND_SPACE))
 
 
-def _col(c: Column | str) -> Column:
+def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
