@@ -115,3 +115,39 @@ def test_no_python_evaluation_in_expressions(spark):
     df = spark.createDataFrame([("39.9", "116.4")], "lat string, long string")
     plan = with_geohash_of_text(df).select(F.col("geohash"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def _python_int(text: str) -> int:
+    """The int rule in plain Python: optional sign and ASCII digits within 32-bit range, else 0."""
+    import re
+    if re.fullmatch(r"[+-]?[0-9]+", text) and -2**31 <= int(text) < 2**31:
+        return int(text)
+    return 0
+
+
+def _python_double(text: str) -> float:
+    """The double rule in plain Python: a finite decimal number after trimming U+0000-U+0020, else 0.0."""
+    import math
+    import re
+    t = text.strip("".join(chr(i) for i in range(0x21)))
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        v = float(t)
+        return v if math.isfinite(v) else 0.0
+    return 0.0
+
+
+def test_number_rules_match_plain_python(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    fields = st.text(alphabet="0123456789+-.eE x\t\r", max_size=14) | st.integers(-2**40, 2**40).map(str)
+
+    @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(fields, min_size=50, max_size=300))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "s string")
+        got = df.select(lenient_int("s").alias("i"), lenient_double("s").alias("d")).collect()
+        assert [r.i for r in got] == [_python_int(v) for v in values]
+        assert [r.d for r in got] == [_python_double(v) for v in values]
+
+    check()
