@@ -52,3 +52,14 @@ def test_state_carries_across_batches_and_new_files(spark, sf01, scratch_dir):
     prof = normalized(jobs.streaming_user_profiles(spark, scratch_dir, max_files_per_trigger=1).collect())
     assert region == normalized(reports.region_funnel(spark, scratch_dir).collect())
     assert prof == normalized(profiles.user_profiles(spark, scratch_dir).collect())
+
+
+def test_closed_hours_equal_batch_hours_when_nothing_is_late(spark, sf01, scratch_dir):
+    _copy_tables(sf01, scratch_dir, ["ad_events"])
+    # Rows arrive up to two days late, so a three-day allowance drops nothing.
+    stream = {r.hour: tuple(r) for r in jobs.streaming_hourly_funnel(spark, scratch_dir, lateness="3 days").collect()}
+    batch = {r.hour: tuple(r) for r in reports.hourly_funnel(spark, scratch_dir).collect() if r.hour is not None}
+    assert stream, "some hours close once the stream has passed them by three days"
+    assert set(stream) <= set(batch)
+    for hour, row in stream.items():
+        assert normalized([row]) == normalized([batch[hour]])
