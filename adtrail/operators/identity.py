@@ -59,3 +59,20 @@ def event_key_edges(identified: DataFrame) -> DataFrame:
 def key_components(identified: DataFrame) -> DataFrame:
     """(key, component) for every key seen on an identified event."""
     return connected_components(event_key_edges(identified), src="src", dst="dst", id_col="key")
+
+
+def merge_profiles(profiles: DataFrame) -> DataFrame:
+    """(component, tag, weight): user profiles merged over keys seen on one event.
+
+    `profiles` is the long form with aliases as weight-0 tags; keys and tags
+    have disjoint prefixes, so the weight-0 rows are exactly the links
+    between a user key and its aliases. Pass a staged (written) profile: it
+    is read twice, for the key graph and for the tag counts, instead of
+    scanning the log twice.
+    """
+    links = profiles.where(F.col("weight") == 0).select(F.col("user_key").alias("src"), F.col("tag").alias("dst"))
+    users = profiles.select(F.col("user_key").alias("key")).distinct()
+    comps = connected_components(links, users, src="src", dst="dst", id_col="key")
+    tagged = profiles.where(F.col("weight") != 0)
+    return (tagged.join(comps.select(F.col("key").alias("user_key"), "component"), "user_key")
+            .groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight")))

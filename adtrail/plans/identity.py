@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adtrail.operators import identity as I
 from adtrail.operators.profiles import identified_rows, user_profiles
-from adtrail.operators.tags import FAMILIES, tag_rows
 from adtrail.plans.common import materialize
 from adtrail.plans.ingest import TYPED_LOG_SQL
 from adtrail.plans.profiles import ROW_KEYS_SQL, USER_PROFILES_SQL, SideTables
@@ -57,34 +56,33 @@ def oversized_identity_components(spark: SparkSession, data_dir: str, limit: int
     return sizes.join(row_counts, "component").select("component", "key_count", "row_count")
 
 
-def _merged_profiles(spark: SparkSession, log: DataFrame, side: SideTables) -> DataFrame:
-    rows = identified_rows(log)
-    comps = I.key_components(rows)
-    counts = (tag_rows(rows, ["user_key"], FAMILIES, side.apps, side.stop_words, side.areas)
-              .groupBy("user_key", "tag").agg(F.count(F.lit(1)).alias("weight")))
-    # Counts are reduced per (user key, tag) before the join, so the join moves
-    # one row per pair rather than one per event.
-    return (counts.join(comps.select(F.col("key").alias("user_key"), "component"), "user_key")
-            .groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight")))
-
-
 def merged_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag counts per person: profiles of keys linked on one event, merged by component."""
-    return _merged_profiles(spark, read_ad_events(spark, data_dir), SideTables(spark, data_dir))
+    """Tag counts per person: profiles of keys linked on one event, merged by component.
+
+    The log is tagged once; the per-user profile is staged and serves both
+    the key graph (its alias rows) and the counts.
+    """
+    side = SideTables(spark, data_dir)
+    prof = materialize(spark, user_profiles(read_ad_events(spark, data_dir), side.apps, side.stop_words, side.areas),
+                       "user_profiles")
+    return I.merge_profiles(prof)
 
 
 def raw_text_to_merged_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """End to end: raw text -> typed Parquet -> per-user profiles -> merged profiles.
 
-    Writes typed_log/, user_profiles/ (text lines) and merged_profiles/
-    under the output folder and returns the merged profiles as written.
+    Writes typed_log/, user_profiles/ (long form), user_profile_lines/ (one
+    text line per user) and merged_profiles/ under the output folder, and
+    returns the merged profiles as written. The log is tagged once.
     """
     base = output or job_folder(spark, "raw_text_to_merged_profiles")
     write_log(parse_log_lines(read_log_lines(spark, data_dir)), f"{base}/typed_log")
     log = read_log(spark, f"{base}/typed_log")
     side = SideTables(spark, data_dir)
-    write_profiles_text(user_profiles(log, side.apps, side.stop_words, side.areas), f"{base}/user_profiles")
-    _merged_profiles(spark, log, side).write.mode("errorifexists").parquet(f"{base}/merged_profiles")
+    user_profiles(log, side.apps, side.stop_words, side.areas).write.parquet(f"{base}/user_profiles")
+    prof = spark.read.parquet(f"{base}/user_profiles")
+    write_profiles_text(prof, f"{base}/user_profile_lines")
+    I.merge_profiles(prof).write.mode("errorifexists").parquet(f"{base}/merged_profiles")
     return spark.read.parquet(f"{base}/merged_profiles")
 
 
