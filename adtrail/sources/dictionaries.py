@@ -22,9 +22,16 @@ def read_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_app_dictionary_text(spark: SparkSession, path: str) -> DataFrame:
-    """Dictionary lines from text files, numbered in file order."""
+    """Dictionary lines from text files, with line_no ordering them as the files do.
+
+    line_no is (file path, start of the file block, position in the block):
+    Spark may read blocks in any order, so a plain row counter would not follow
+    the files. It compares like a line number, which is all "last line wins" needs.
+    """
     return spark.read.text(path).select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line"))
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                 F.monotonically_increasing_id().alias("row")).alias("line_no"),
+        F.col("value").alias("line"))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

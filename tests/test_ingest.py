@@ -63,3 +63,15 @@ def test_partition_pruning_on_province(spark, scratch_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(provincename" in plan
     assert df.count() == 2
+
+
+def test_dictionary_text_files_follow_file_order(spark, scratch_dir):
+    from adtrail.sources.dictionaries import read_app_dictionary_text
+    with open(f"{scratch_dir}/a.txt", "w") as f:
+        f.write("1\tFirst\t\t\ta1\n" + "".join(f"{i}\tFiller\t\t\tz{i}\n" for i in range(2000)))
+    with open(f"{scratch_dir}/b.txt", "w") as f:
+        f.write("2\tSecond\t\t\ta1\n")
+    lines = read_app_dictionary_text(spark, f"{scratch_dir}/*.txt")
+    names = {r.appid: r.app_name for r in app_dictionary_entries(lines).collect()}
+    assert names["a1"] == "Second"
+    assert sorted(r.line for r in rejected_dictionary_lines(lines).collect()) == ["1\tFirst\t\t\ta1"]
