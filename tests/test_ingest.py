@@ -75,3 +75,16 @@ def test_dictionary_text_files_follow_file_order(spark, scratch_dir):
     names = {r.appid: r.app_name for r in app_dictionary_entries(lines).collect()}
     assert names["a1"] == "Second"
     assert sorted(r.line for r in rejected_dictionary_lines(lines).collect()) == ["1\tFirst\t\t\ta1"]
+
+
+def test_compressed_text_input(spark, scratch_dir):
+    import bz2
+
+    from adtrail.sources.log import read_log_text
+    lines = [log_line({"sessionid": f"s{i}", "requestmode": "1"}) for i in range(5)] + ["short,line"]
+    with bz2.open(f"{scratch_dir}/log.bz2", "wt", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    raw = read_log_text(spark, f"{scratch_dir}/log.bz2")
+    typed = parse_log_lines(raw)
+    assert sorted(r.sessionid for r in typed.collect()) == [f"s{i}" for i in range(5)]
+    assert [r.value for r in rejected_records(raw).collect()] == ["short,line"]
