@@ -73,6 +73,9 @@ def attach_business_area(log: DataFrame, areas: DataFrame, precision: int = CELL
     """log plus geohash (null unless in bounds) and the dictionary's business_area (exact cell).
 
     The dictionary is made unique on its cell first, so the row count never changes.
+    Unlocated rows all carry a null cell; when the dictionary is too big to
+    broadcast, adaptive execution splits that (or any other) hot partition of
+    the log side of this left join.
     """
     dictionary = areas.groupBy(F.col("geohash").alias("_cell")).agg(
         F.max("business_area").alias("business_area"))
