@@ -62,6 +62,26 @@ def decay_profiles(previous: DataFrame, current: DataFrame, factor: float) -> Da
          + F.coalesce(F.sum("_cur"), F.lit(0.0))).alias("weight"))
 
 
+def decayed_user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame, areas: DataFrame,
+                          previous: DataFrame, factor: float, **tag_options) -> DataFrame:
+    """decay_profiles(previous, user_profiles(log, ...), factor) with a single shuffle.
+
+    The log's tag rows and the previous profile rows meet in one aggregate on
+    (user_key, tag) instead of the current profile being aggregated first.
+    """
+    if factor is None or not 0.0 <= float(factor) <= 1.0:
+        raise ValueError("factor is required and must be from 0 to 1")
+    rows = identified_rows(log)
+    cur = tag_rows(rows, ["user_key"], FAMILIES, apps, stop_words, areas, weight=F.lit(1.0),
+                   zero_weight_tags=F.slice("keys", 2, 1 << 20), **tag_options)
+    both = (cur.select("user_key", "tag", F.lit(None).cast("double").alias("_prev"), F.col("weight").alias("_cur"))
+            .unionByName(previous.select("user_key", "tag", F.col("weight").cast("double").alias("_prev"),
+                                         F.lit(None).cast("double").alias("_cur"))))
+    return both.groupBy("user_key", "tag").agg(
+        (F.coalesce(F.sum("_prev"), F.lit(0.0)) * F.lit(float(factor))
+         + F.coalesce(F.sum("_cur"), F.lit(0.0))).alias("weight"))
+
+
 def profile_maps(profiles: DataFrame) -> DataFrame:
     """One row per user: tags as a map from tag to weight, and tag_count."""
     return profiles.groupBy("user_key").agg(

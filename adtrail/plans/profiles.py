@@ -125,7 +125,9 @@ def tag_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 def decay_profiles(spark: SparkSession, data_dir: str, factor: float = 0.9, output: str | None = None) -> DataFrame:
     """Stored profiles aged by factor plus this log's profiles, written as the next snapshot."""
     previous = read_table(spark, data_dir, "prior_profiles").select("user_key", "tag", "weight")
-    merged = P.decay_profiles(previous, user_profiles(spark, data_dir), factor)
+    side = SideTables(spark, data_dir)
+    merged = P.decayed_user_profiles(read_ad_events(spark, data_dir), side.apps, side.stop_words, side.areas,
+                                     previous, factor)
     target = output or job_folder(spark, "decayed_profiles")
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
