@@ -56,6 +56,21 @@ def oversized_identity_components(spark: SparkSession, data_dir: str, limit: int
     return sizes.join(row_counts, "component").select("component", "key_count", "row_count")
 
 
+def placeholder_device_ids(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """Device keys seen on events of more than `limit` distinct user keys, with their row counts.
+
+    These are the shared placeholder ids (an all-zero id, a default MAC) that
+    fuse unrelated devices into one person. Each event contributes one
+    (key, user key) pair per key it carries, so the work is linear in the log;
+    distinct user keys per key are counted exactly with map-side combining.
+    """
+    rows = identified_rows(read_ad_events(spark, data_dir))
+    pairs = rows.select(F.explode("keys").alias("key"), "user_key")
+    per_pair = pairs.groupBy("key", "user_key").agg(F.count(F.lit(1)).alias("_rows"))
+    return (per_pair.groupBy("key").agg(F.count(F.lit(1)).alias("user_keys"), F.sum("_rows").alias("rows"))
+            .where(F.col("user_keys") > limit))
+
+
 def merged_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts per person: profiles of keys linked on one event, merged by component.
 
@@ -168,3 +183,10 @@ WHERE p.weight > 0 GROUP BY c.component, p.tag
 """
 
 RAW_TEXT_TO_MERGED_PROFILES_SQL = f"WITH ad_events AS ({TYPED_LOG_SQL}) SELECT * FROM ({MERGED_USER_PROFILES_SQL})"
+
+PLACEHOLDER_DEVICE_IDS_SQL = f"""
+SELECT key, count(DISTINCT user_key) AS user_keys, count(*) AS rows FROM (
+  SELECT unnest(keys) AS key, keys[1] AS user_key
+  FROM (SELECT {ROW_KEYS_SQL} AS keys FROM ad_events) WHERE len(keys) > 0)
+GROUP BY key HAVING count(DISTINCT user_key) > 50
+"""

@@ -117,6 +117,7 @@ CHECKED = [
     (identity.log_identity_components, identity.LOG_IDENTITY_COMPONENTS_SQL, False),
     (identity.oversized_identity_components, identity.OVERSIZED_IDENTITY_COMPONENTS_SQL, False),
     (identity.merged_user_profiles, identity.MERGED_USER_PROFILES_SQL, False),
+    (identity.placeholder_device_ids, identity.PLACEHOLDER_DEVICE_IDS_SQL, False),
     (social.social_connected_components, social.SOCIAL_CONNECTED_COMPONENTS_SQL, False),
     (social.friend_groups, social.FRIEND_GROUPS_SQL, False),
     (social.component_size_distribution, social.COMPONENT_SIZE_DISTRIBUTION_SQL, False),
@@ -171,3 +172,9 @@ def test_price_quantiles_within_rank_bound(spark, sf01):
             target = -(-q * len(xs) // 1)
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+def test_placeholder_ids_with_a_low_limit(spark, sf01):
+    got = identity.placeholder_device_ids(spark, sf01, limit=3)
+    assert got.count() > 0
+    assert_same(got, sf01, identity.PLACEHOLDER_DEVICE_IDS_SQL.replace("> 50", "> 3"))
