@@ -5,10 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.mixing import with_copies, words_in
+from adtrail.llm.packing import packed
 from adtrail.llm.repeated_passages import without_repeated_passages
+from adtrail.llm.secrets import BASE_KINDS, secret_spans
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document an earlier document already holds, and a digest of what remains."""
-    kept = without_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    kept = without_repeated_passages(documents(spark, data_dir))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of sources weighted 1, 2, 3 in turn."""
+    sized = documents(spark, data_dir).select("doc_id", "source", words_in("text").alias("size"))
+    return with_copies(sized).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of each document: counts of the common kinds, a digest of their places, and the places of all kinds."""
+    found = documents(spark, data_dir).select("doc_id", secret_spans("text").alias("found"))
+    base = F.filter("found", lambda x: x["kind"].isin(*BASE_KINDS))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    kinds = F.transform("found", lambda x: x["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 1024 tokens, with a digest of its ids."""
+    return packed(documents(spark, data_dir)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
