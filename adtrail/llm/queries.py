@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.mixing import with_copies, words_in
+from adtrail.llm.near_copies import near_copies
 from adtrail.llm.packing import packed
 from adtrail.llm.repeated_passages import without_repeated_passages
 from adtrail.llm.secrets import BASE_KINDS, secret_spans
@@ -44,3 +45,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 1024 tokens, with a digest of its ids."""
     return packed(documents(spark, data_dir)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and how many documents it is linked with."""
+    return near_copies(documents(spark, data_dir))
