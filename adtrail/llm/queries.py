@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.mixing import with_copies, words_in
 from adtrail.llm.near_copies import near_copies
+from adtrail.llm.near_vectors import near_vectors
+from adtrail.llm.nearest import nearest
 from adtrail.llm.packing import packed
 from adtrail.llm.repeated_passages import without_repeated_passages
 from adtrail.llm.secrets import BASE_KINDS, secret_spans
@@ -50,3 +52,13 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies and how many documents it is linked with."""
     return near_copies(documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth vector."""
+    return nearest(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def vector_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of nearly equal vectors within each label, of which one vector is kept."""
+    return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
