@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.llm.licenses import license_notices
 from adtrail.llm.mixing import with_copies, words_in
 from adtrail.llm.near_copies import near_copies
 from adtrail.llm.near_vectors import near_vectors
@@ -12,12 +13,18 @@ from adtrail.llm.nearest import nearest
 from adtrail.llm.packing import packed
 from adtrail.llm.repeated_passages import without_repeated_passages
 from adtrail.llm.secrets import BASE_KINDS, secret_spans
+from adtrail.llm.toxicity import toxicity
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def held_out(parts: int) -> F.Column:
+    """Whether a document is kept from learning, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document an earlier document already holds, and a digest of what remains."""
     kept = without_repeated_passages(documents(spark, data_dir))
@@ -62,3 +69,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of nearly equal vectors within each label, of which one vector is kept."""
     return near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from three quarters of the labels."""
+    docs, labels = documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet")
+    scored = docs.select("doc_id", held_out(4).alias("held_out"), toxicity(docs, labels.where(~held_out(4))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known license notices in each document."""
+    return license_notices(documents(spark, data_dir))
