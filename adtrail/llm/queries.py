@@ -13,6 +13,7 @@ from adtrail.llm.nearest import nearest
 from adtrail.llm.packing import packed
 from adtrail.llm.repeated_passages import without_repeated_passages
 from adtrail.llm.secrets import BASE_KINDS, secret_spans
+from adtrail.llm.suffix_tree import scored
 from adtrail.llm.toxicity import toxicity
 
 
@@ -81,3 +82,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known license notices in each document."""
     return license_notices(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a model learned from six sevenths of the documents."""
+    scores = scored(documents(spark, data_dir), ~held_out(7))
+    return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
