@@ -33,7 +33,7 @@ def event_time(c: Column | str) -> Column:
     c = as_column(c)
     ts = F.try_make_timestamp_ntz(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
                                   _part(c, 12, 2), _part(c, 15, 2), _part(c, 18, 2))
-    return F.when(c.rlike(_TIME), ts)
+    return F.when(c.rlike(_TIME) & (_part(c, 18, 2) < 60), ts)  # a second 60 would roll over into the next minute
 
 
 def event_hour(c: Column | str) -> Column:

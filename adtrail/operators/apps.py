@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.text import as_text, non_empty
 from adtrail.operators.funnel import FUNNEL_METRICS, funnel_partials, rollup_funnel
+from adtrail.session import stage_table
 
 UNKNOWN_APP = "未知"
 
@@ -26,8 +27,13 @@ def rows_with_app(log: DataFrame) -> DataFrame:
 
 
 def resolve_app_names(log: DataFrame, entries: DataFrame, name_col: str = "app_name") -> DataFrame:
-    """log plus the resolved app name column."""
-    dictionary = entries.select(F.col("appid").alias("_dict_appid"), F.col("app_name").alias("_dict_name"))
+    """log plus the resolved app name column.
+
+    The dictionary is written out first. Adaptive execution splits the rows of a
+    popular app only if the join's other side is not aggregated on the key.
+    """
+    dictionary, _ = stage_table(log.sparkSession, entries.select(
+        F.col("appid").alias("_dict_appid"), F.col("app_name").alias("_dict_name")), "app_names")
     joined = log.join(dictionary, log["appid"] == dictionary["_dict_appid"], "left")
     return joined.withColumn(name_col, resolved_app_name(F.col("appname"), F.col("_dict_name"))).drop(
         "_dict_appid", "_dict_name")

@@ -76,22 +76,22 @@ def money_sum(amount: Column | str, condition: Column) -> Column:
     """sum(amount / 1000) over rows meeting the condition, 0.0 when none do.
 
     Amounts are added as decimal(20,6), which is exact for prices with up to
-    six decimals and independent of row order; an amount too large for that
-    type is added as a double instead of being lost.
+    six decimals and independent of row order. What that type leaves out of an
+    amount (further decimals, or all of a very large one) is added as a double.
     """
-    exact, overflow = _money_parts(amount, condition)
-    return _money_total(exact, overflow)
+    exact, rest = _money_parts(amount, condition)
+    return _money_total(exact, rest)
 
 
 def _money_parts(amount: Column | str, condition: Column) -> tuple[Column, Column]:
     x = _c(amount) if isinstance(amount, str) else amount
     exact = x.try_cast("decimal(20,6)")
     return (F.sum(F.when(condition, exact)),
-            F.sum(F.when(condition & exact.isNull() & x.isNotNull(), x)))
+            F.sum(F.when(condition, x - F.coalesce(exact.cast("double"), F.lit(0.0)))))
 
 
-def _money_total(exact: Column, overflow: Column) -> Column:
-    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(overflow, F.lit(0.0))
+def _money_total(exact: Column, rest: Column) -> Column:
+    total = F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
     return total / F.lit(1000.0)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.geo import CHINA_BOX, in_box, in_world, with_geohash_of_text
 from adtrail.functions.replies import area_list_name, poi_fallback_name
+from adtrail.session import stage_table
 
 CELL_PRECISION = 8
 
@@ -73,11 +74,11 @@ def attach_business_area(log: DataFrame, areas: DataFrame, precision: int = CELL
     """log plus geohash (null unless in bounds) and the dictionary's business_area (exact cell).
 
     The dictionary is made unique on its cell first, so the row count never changes.
-    Unlocated rows all carry a null cell; when the dictionary is too big to
-    broadcast, adaptive execution splits that (or any other) hot partition of
-    the log side of this left join.
+    Unlocated rows all carry a null cell. The dictionary is written out before the
+    join, so that adaptive execution can split that (or any other) hot partition
+    of the log when the dictionary is too big to broadcast.
     """
-    dictionary = areas.groupBy(F.col("geohash").alias("_cell")).agg(
-        F.max("business_area").alias("business_area"))
+    dictionary, _ = stage_table(log.sparkSession, areas.groupBy(F.col("geohash").alias("_cell")).agg(
+        F.max("business_area").alias("business_area")), "area_names")
     with_cell = with_located_cell(log, "lat", "long", "geohash", precision)
     return (with_cell.join(dictionary, with_cell["geohash"] == dictionary["_cell"], "left").drop("_cell"))

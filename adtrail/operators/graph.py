@@ -11,8 +11,9 @@ than from the start. A round's folder is removed once the next round has
 been written.
 
 A node with a huge degree (a placeholder id shared by many devices) costs
-one grouped minimum, combined on the map side, and one join whose large
-side adaptive execution splits.
+one grouped minimum, combined on the map side, and one join. The minimums are
+written out before the join; only then can adaptive execution split the
+node's edges.
 
 Edges are kept as (hi, lo) pairs with hi > lo. The loop stops when the
 edges form stars: every node has at most one smaller neighbour and no
@@ -27,13 +28,6 @@ from pyspark.sql import functions as F
 
 from adtrail.session import drop_stage, stage_table
 
-MAX_ROUNDS = 64
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised instead of returning partial labels."""
-
-
 def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
@@ -45,17 +39,23 @@ def _both_directions(e: DataFrame) -> DataFrame:
         e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
 
 
-def large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest id of its neighbourhood."""
+def large_star(e: DataFrame, folders: list[str]) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id of its neighbourhood.
+
+    folders: gets the folder that the result depends on.
+    """
     n = _both_directions(e)
-    mins = n.groupBy("u").agg(F.min("v").alias("mv"))
+    mins, folder = stage_table(e.sparkSession, n.groupBy("u").agg(F.min("v").alias("mv")), "minimums")
+    folders.append(folder)
     linked = n.join(mins, "u").where(F.col("v") > F.col("u"))
     return linked.select(F.col("v").alias("hi"), F.least("u", "mv").alias("lo")).distinct()
 
 
-def small_star(e: DataFrame) -> DataFrame:
+def small_star(e: DataFrame, folders: list[str]) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    e, edges = stage_table(e.sparkSession, e, "large-stars")
+    mins, folder = stage_table(e.sparkSession, e.groupBy("hi").agg(F.min("lo").alias("m")), "minimums")
+    folders += [edges, folder]
     spokes = (e.join(mins, "hi").where(F.col("lo") != F.col("m"))
               .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     centre = mins.select("hi", F.col("m").alias("lo"))
@@ -72,7 +72,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, src: str = "src", dst: str = "dst",
-                         id_col: str = "id", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         id_col: str = "id") -> DataFrame:
     """(id, component) for every endpoint of `edges` and every `vertices` id.
 
     Direction, repeated edges and self-links do not matter. component is the
@@ -80,16 +80,16 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     itself. Ids of any orderable type work.
     """
     spark = edges.sparkSession
-    e, folder = _oriented(edges, src, dst), None
-    for _ in range(max_rounds):
-        e, next_folder = stage_table(spark, small_star(large_star(e)), "components")
-        if folder:
-            drop_stage(spark, folder)
-        folder = next_folder
+    e, folder = stage_table(spark, _oriented(edges, src, dst), "edges")  # computed once, read by several joins
+    before = [folder]
+    while True:
+        folders: list[str] = []
+        e, folder = stage_table(spark, small_star(large_star(e, folders), folders), "components")
+        for done in [*folders, *before]:
+            drop_stage(spark, done)
+        before = [folder]
         if _is_star_forest(e):
             break
-    else:
-        raise ComponentsDidNotConverge(f"no star form after {max_rounds} rounds")
     # Every node with a link to another node is still on a star edge: leaves
     # carry their centre, and centres label themselves.
     labelled = e.select(F.col("hi").alias(id_col), F.col("lo").alias("component"))

@@ -33,7 +33,7 @@ def profile_weights(identified: DataFrame, apps: DataFrame, stop_words: DataFram
     # The weight becomes a column first: it may hold a scalar subquery, which
     # cannot sit inside the array functions that build the tag items.
     rows = identified.withColumn("_row_weight", weight)
-    aliases = F.slice("keys", 2, 1 << 20)
+    aliases = F.slice("keys", 2, F.size("keys"))
     tags = tag_rows(rows, ["user_key"], FAMILIES, apps, stop_words, areas, weight=F.col("_row_weight"),
                     zero_weight_tags=aliases, **tag_options)
     return tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
@@ -73,7 +73,7 @@ def decayed_user_profiles(log: DataFrame, apps: DataFrame, stop_words: DataFrame
         raise ValueError("factor is required and must be from 0 to 1")
     rows = identified_rows(log)
     cur = tag_rows(rows, ["user_key"], FAMILIES, apps, stop_words, areas, weight=F.lit(1.0),
-                   zero_weight_tags=F.slice("keys", 2, 1 << 20), **tag_options)
+                   zero_weight_tags=F.slice("keys", 2, F.size("keys")), **tag_options)
     both = (cur.select("user_key", "tag", F.lit(None).cast("double").alias("_prev"), F.col("weight").alias("_cur"))
             .unionByName(previous.select("user_key", "tag", F.col("weight").cast("double").alias("_prev"),
                                          F.lit(None).cast("double").alias("_cur"))))

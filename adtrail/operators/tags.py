@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.text import control_trim, non_empty
 from adtrail.operators.apps import resolve_app_names
 from adtrail.operators.geo import attach_business_area
+from adtrail.session import stage_table
 
 FAMILIES = ("slot", "app", "channel", "device", "region", "keyword", "business_area")
 
@@ -170,12 +171,14 @@ def tag_rows(log: DataFrame, keep: Sequence[str], families: Sequence[str] = FAMI
         field = F.col("keywords")
         items.append(F.transform(keyword_candidates(), lambda k: F.struct(
             F.concat(F.lit("K"), k).alias("tag"),
-            (control_trim(k) if stop_scope == "token" else field).alias("probe"), w.alias("weight"))))
+            control_trim(k if stop_scope == "token" else field).alias("probe"), w.alias("weight"))))
     out_cols = [*keep, "tag"] + (["weight"] if weight is not None else [])
     candidates = F.concat(*items) if len(items) > 1 else items[0]
     exploded = rows.select(*keep, F.inline(candidates))
     if "keyword" not in families:
         return exploded.select(*out_cols)
-    stop = stop_words.select(F.col("word").alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
+    # Written out first: a join splits a hot key's rows only if its other side is not aggregated on the key.
+    stop, _ = stage_table(rows.sparkSession, stop_words.select(F.col("word").alias("_stop")).where(
+        F.col("_stop").isNotNull()).distinct(), "stop_words")
     checked = exploded.join(stop, exploded["probe"] == stop["_stop"], "left")
     return checked.where(F.col("_stop").isNull()).select(*out_cols)

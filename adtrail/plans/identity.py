@@ -57,18 +57,20 @@ def oversized_identity_components(spark: SparkSession, data_dir: str, limit: int
 
 
 def placeholder_device_ids(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
-    """Device keys seen on events of more than `limit` distinct user keys, with their row counts.
+    """Device keys seen together with more than `limit` distinct other keys, with their row counts.
 
     These are the shared placeholder ids (an all-zero id, a default MAC) that
-    fuse unrelated devices into one person. Each event contributes one
-    (key, user key) pair per key it carries, so the work is linear in the log;
-    distinct user keys per key are counted exactly with map-side combining.
+    fuse unrelated devices into one person, whether they serve as user key or
+    alias. An event has at most 15 keys, so its pairs are few and the work is
+    linear in the log; pairs are combined on the map side. A key's pair with
+    itself counts its rows.
     """
     rows = identified_rows(read_ad_events(spark, data_dir))
-    pairs = rows.select(F.explode("keys").alias("key"), "user_key")
-    per_pair = pairs.groupBy("key", "user_key").agg(F.count(F.lit(1)).alias("_rows"))
-    return (per_pair.groupBy("key").agg(F.count(F.lit(1)).alias("user_keys"), F.sum("_rows").alias("rows"))
-            .where(F.col("user_keys") > limit))
+    pairs = rows.select(F.explode("keys").alias("key"), "keys").select("key", F.explode("keys").alias("other"))
+    per_pair = pairs.groupBy("key", "other").agg(F.count(F.lit(1)).alias("_rows"))
+    own = F.max(F.when(F.col("key") == F.col("other"), F.col("_rows")))
+    return (per_pair.groupBy("key").agg((F.count(F.lit(1)) - 1).alias("other_keys"), own.alias("rows"))
+            .where(F.col("other_keys") > limit))
 
 
 def merged_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,8 +187,9 @@ WHERE p.weight > 0 GROUP BY c.component, p.tag
 RAW_TEXT_TO_MERGED_PROFILES_SQL = f"WITH ad_events AS ({TYPED_LOG_SQL}) SELECT * FROM ({MERGED_USER_PROFILES_SQL})"
 
 PLACEHOLDER_DEVICE_IDS_SQL = f"""
-SELECT key, count(DISTINCT user_key) AS user_keys, count(*) AS rows FROM (
-  SELECT unnest(keys) AS key, keys[1] AS user_key
-  FROM (SELECT {ROW_KEYS_SQL} AS keys FROM ad_events) WHERE len(keys) > 0)
-GROUP BY key HAVING count(DISTINCT user_key) > 50
+SELECT key, count(DISTINCT other) - 1 AS other_keys, count(*) FILTER (key = other) AS rows FROM (
+  SELECT key, unnest(keys) AS other FROM (
+    SELECT unnest(keys) AS key, keys
+    FROM (SELECT {ROW_KEYS_SQL} AS keys FROM ad_events) WHERE len(keys) > 0))
+GROUP BY key HAVING count(DISTINCT other) - 1 > 50
 """

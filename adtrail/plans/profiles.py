@@ -117,12 +117,16 @@ def user_profile_maps(spark: SparkSession, data_dir: str, output: str | None = N
     return spark.read.parquet(target)
 
 
+#: What remains of a weight after a run, or a day, where the caller names no factor.
+USUAL_FACTOR = 0.9
+
+
 def tag_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: users carrying it and their events."""
     return P.tag_audience_sizes(user_profiles(spark, data_dir))
 
 
-def decay_profiles(spark: SparkSession, data_dir: str, factor: float = 0.9, output: str | None = None) -> DataFrame:
+def decay_profiles(spark: SparkSession, data_dir: str, factor: float, output: str | None = None) -> DataFrame:
     """Stored profiles aged by factor plus this log's profiles, written as the next snapshot."""
     previous = read_table(spark, data_dir, "prior_profiles").select("user_key", "tag", "weight")
     side = SideTables(spark, data_dir)
@@ -133,7 +137,17 @@ def decay_profiles(spark: SparkSession, data_dir: str, factor: float = 0.9, outp
     return spark.read.parquet(target)
 
 
-def multi_day_decay_profiles(spark: SparkSession, data_dir: str, factor: float = 0.9) -> DataFrame:
+def decay_profiles_by_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """decay_profiles with the usual factor."""
+    return decay_profiles(spark, data_dir, USUAL_FACTOR)
+
+
+def multi_day_decay_profiles_by_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """multi_day_decay_profiles with the usual factor per day."""
+    return multi_day_decay_profiles(spark, data_dir, USUAL_FACTOR)
+
+
+def multi_day_decay_profiles(spark: SparkSession, data_dir: str, factor: float) -> DataFrame:
     """Profiles where each row weighs factor ** (days before the log's last day).
 
     The last day is one scalar aggregate over the dated rows; Spark runs it

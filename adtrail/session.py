@@ -9,6 +9,7 @@ folder of its own.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -45,8 +46,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def stable_folder(spark: SparkSession, job: str) -> str:
-    """A folder that stays the same across runs of one application (for restartable streams)."""
-    return f"{_base(spark)}/adtrail-output/{job}"
+    """A folder that stays the same across applications that share a checkpoint folder (for restartable streams).
+
+    Spark names a subfolder of the checkpoint folder after each application;
+    this one lies beside it.
+    """
+    parent, _, own = _base(spark).rpartition("/")
+    shared = parent if re.fullmatch(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", own) else _base(spark)
+    return f"{shared}/adtrail-output/{job}"
 
 
 def local_path(path: str) -> str:

@@ -49,7 +49,8 @@ def stream_ad_events(spark: SparkSession, data_dir: str, max_files_per_trigger:
 
 def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     # One folder per job and source, stable across restarts of the job.
-    source = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    source = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{stable_folder(spark, job)}/{source}"
 
 
@@ -108,7 +109,7 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_tr
     stop, areas = read_stop_words(spark, data_dir), read_business_areas(spark, data_dir)
     rows = identified_rows(stream_ad_events(spark, data_dir, max_files_per_trigger))
     tags = tag_rows(rows, ["user_key"], FAMILIES, apps, stop, areas, weight=F.lit(1).cast("long"),
-                    zero_weight_tags=F.slice("keys", 2, 1 << 20))
+                    zero_weight_tags=F.slice("keys", 2, F.size("keys")))
     profiles = tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
     folder = _run_folder(spark, "streaming_user_profiles", data_dir)
     _run_to_end(publish_changes(profiles, folder, ["user_key", "tag"], f"{folder}/checkpoint"))

@@ -31,12 +31,13 @@ def union_find(pairs, nodes=()):
 
 
 def test_friend_graph(spark):
-    ages = {1: 20, 2: 25, 6: 30, 9: 22, 133: 32, 16: 21, 21: 23, 44: 26, 138: 18, 5: 19, 7: 20, 158: 28}
-    links = [(1, 133), (2, 133), (9, 133), (6, 133), (6, 138), (16, 138), (14, 138), (21, 138), (5, 158), (7, 158)]
-    v = spark.createDataFrame([(k,) for k in ages], "id bigint")
+    people = range(10, 22)
+    links = [(10, 15), (15, 12), (12, 20), (21, 20), (13, 14), (14, 13), (16, 16), (17, 18), (18, 19), (19, 99)]
+    v = spark.createDataFrame([(k,) for k in people], "id bigint")
     e = spark.createDataFrame(links, "src bigint, dst bigint")
     got = {r.id: r.component for r in connected_components(e, v).collect()}
-    assert got == {**{n: 1 for n in (1, 2, 6, 9, 16, 21, 133, 138, 14)}, 5: 5, 7: 5, 158: 5, 44: 44}
+    groups = [(10, 12, 15, 20, 21), (11,), (13, 14), (16,), (17, 18, 19, 99)]
+    assert got == {n: g[0] for g in groups for n in g}
 
 
 def test_random_graphs_match_union_find(spark):

@@ -107,8 +107,8 @@ CHECKED = [
     (profiles.event_identity_keys, profiles.EVENT_IDENTITY_KEYS_SQL, False),
     (profiles.user_profiles, profiles.USER_PROFILES_SQL, False),
     (profiles.tag_audience_sizes, profiles.TAG_AUDIENCE_SIZES_SQL, False),
-    (profiles.decay_profiles, profiles.DECAY_PROFILES_SQL, False),
-    (profiles.multi_day_decay_profiles, profiles.MULTI_DAY_DECAY_PROFILES_SQL, False),
+    (profiles.decay_profiles_by_default, profiles.DECAY_PROFILES_SQL, False),
+    (profiles.multi_day_decay_profiles_by_default, profiles.MULTI_DAY_DECAY_PROFILES_SQL, False),
     (profiles.located_users_preview, profiles.LOCATED_USERS_PREVIEW_SQL, True),
     (identity.parsed_tagged_identities, identity.PARSED_TAGGED_IDENTITIES_SQL, False),
     (identity.identity_edges, identity.IDENTITY_EDGES_SQL, False),
