@@ -48,7 +48,7 @@ ROUND_LIMITS = (1, 1, 2, 3)
 #: Words to each side that decide whether a cut stays: every round looks twice as far as its limit.
 CONTEXT = 2 * sum(ROUND_LIMITS)
 #: Words handled at once in a task.
-PORTION = 1 << 20
+PORTION = 1 << 18
 
 _BASE = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Names kept in a Python worker; beyond it the memory starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 
 class _Names(dict):
