@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adtrail.functions.text import as_text, non_empty
 from adtrail.operators.funnel import FUNNEL_METRICS, funnel_partials, rollup_funnel
@@ -45,7 +46,7 @@ def resolved_app_name(appname: Column, dictionary_name: Column) -> Column:
 
 def funnel_by_app(log: DataFrame, entries: DataFrame, rules: str, extra_keys: Sequence[str] = (),
                   metrics: Sequence[str] | None = None) -> DataFrame:
-    """A funnel per resolved app name (and extra text keys), aggregated before the dictionary join.
+    """A funnel per resolved app name (and extra keys, null text read as ""), aggregated before the dictionary join.
 
     The log is first reduced to one row per (appid, appname, extra keys);
     only that table meets the dictionary, and its rows are then merged by
@@ -53,6 +54,6 @@ def funnel_by_app(log: DataFrame, entries: DataFrame, rules: str, extra_keys: Se
     to broadcast costs a shuffle of distinct app pairs, not of the log.
     """
     metrics = list(metrics or FUNNEL_METRICS)
-    rows = rows_with_app(log).withColumns({k: as_text(k) for k in extra_keys})
+    rows = rows_with_app(log).withColumns({k: as_text(k) for k in extra_keys if log.schema[k].dataType == StringType()})
     parts = funnel_partials(rows, ["appid", "appname", *extra_keys], rules, metrics)
     return rollup_funnel(resolve_app_names(parts, entries), ["app_name", *extra_keys], metrics)

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.functions.text import non_empty
 from adtrail.operators.graph import connected_components
+from adtrail.schema import HASHED_ID_PREFIXES, PLAIN_ID_PREFIXES
 
 
 def record_edges(records: DataFrame) -> DataFrame:
@@ -76,3 +78,23 @@ def merge_profiles(profiles: DataFrame) -> DataFrame:
     tagged = profiles.where(F.col("weight") != 0)
     return (tagged.join(comps.select(F.col("key").alias("user_key"), "component"), "user_key")
             .groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight")))
+
+
+def _distinct_ids(log: DataFrame, prefixes: list[tuple[str, str]]) -> DataFrame:
+    """Distinct (prefix, id) of the named id columns, ids exactly as stored."""
+    ids = F.array(*[F.struct(F.lit(prefix).alias("prefix"), F.col(column).alias("id")) for column, prefix in prefixes])
+    return log.select(F.inline(ids)).where(non_empty("id")).distinct()
+
+
+def hashed_key_links(log: DataFrame) -> DataFrame:
+    """(hashed_key, plain_key): each id logged as an MD5 or SHA-1 hash, and the plain id of its kind that it stands for.
+
+    Ids are made distinct before they meet, so a placeholder id joins as one row.
+    A hash column's prefix is that of the plain column plus M or S.
+    """
+    plain = _distinct_ids(log, PLAIN_ID_PREFIXES).select(
+        F.concat("prefix", F.upper("id")).alias("plain_key"),
+        F.explode(F.array(F.concat("prefix", F.lit("M"), F.upper(F.md5("id"))),
+                          F.concat("prefix", F.lit("S"), F.upper(F.sha1("id"))))).alias("hashed_key"))
+    hashed = _distinct_ids(log, HASHED_ID_PREFIXES).select(F.concat("prefix", F.upper("id")).alias("hashed_key")).distinct()
+    return hashed.join(plain, "hashed_key").select("hashed_key", "plain_key")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.keys import has_identity, identity_keys
 from adtrail.operators.tags import FAMILIES, tag_rows
+from adtrail.session import stage_table
 
 
 def identified_rows(log: DataFrame, id_columns: list[str] | None = None) -> DataFrame:
@@ -93,3 +94,27 @@ def tag_audience_sizes(profiles: DataFrame) -> DataFrame:
     """Per tag: users carrying it and the events behind them (alias rows left out)."""
     return (profiles.where(F.col("weight") != 0).groupBy("tag")
             .agg(F.count(F.lit(1)).alias("users"), F.sum("weight").cast("long").alias("events")))
+
+
+def click_scores(profiles: DataFrame, clicked: DataFrame) -> DataFrame:
+    """(user_key, clicked, score): how much each user's tags resemble those of users who clicked.
+
+    profiles: user_key, tag, weight > 0; clicked: user_key, clicked. A tag's rate
+    is the share of clickers among its carriers, each counted by the part that
+    the tag has in their profile. A user's score is the mean rate of their tags
+    by weight. This is one step from users to tags and back, so the clickers'
+    mean score is above the others' whenever their tags differ on average. Sums
+    are exact decimals: equal profiles get equal scores in whatever order rows meet.
+    """
+    totals = profiles.groupBy("user_key").agg(F.sum("weight").alias("_total"))
+    users, _ = stage_table(profiles.sparkSession, totals.join(clicked, "user_key"), "profile_totals")
+    part = (F.col("weight") / F.col("_total")).cast("decimal(19,18)")
+    rates = profiles.join(users, "user_key").groupBy("tag").agg(
+        (F.coalesce(F.sum(F.when(F.col("clicked"), part)), F.lit(0)).cast("double") / F.sum(part).cast("double"))
+        .cast("decimal(19,18)").alias("_rate"))
+    # Written out, so that adaptive execution can split the rows of a tag that nearly all users carry.
+    rates, _ = stage_table(profiles.sparkSession, rates, "tag_click_rates")
+    points = profiles.join(rates, "tag").groupBy("user_key").agg(
+        F.sum(F.col("weight").cast("decimal(18,0)") * F.col("_rate")).alias("_points"))
+    return points.join(users, "user_key").select(
+        "user_key", "clicked", (F.col("_points").cast("double") / F.col("_total")).alias("score"))

@@ -1,10 +1,9 @@
 """Reach and distribution reports with bounded error.
 
-Distinct users are counted exactly, as a two-level aggregate: (group, user)
-pairs are de-duplicated with map-side combining, then counted per group. A
-sketch such as HyperLogLog cannot promise a 5% bound for every group (a
-group of nine users can lose one to a register collision), and the exact
-count moves at most one row per distinct (group, user) pair and task.
+Distinct users are estimated with HyperLogLog sketches, so a shuffle moves
+one small sketch per group and task instead of every user. The standard error
+is 0.8 %; groups of up to some thousand users are practically exact, because a
+sketch keeps their hashes as they are.
 Quantiles use Spark's percentile summaries, whose rank error is a fixed
 fraction of the group. Keyword counts are exact grouped counts.
 """
@@ -26,13 +25,14 @@ from adtrail.sources.log import read_ad_events
 
 # Rank accuracy of the quantile summaries: rank error about 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10000
+# Logarithm of a sketch's number of registers; the error is about 1 / sqrt(registers).
+SKETCH_BITS = 14
 
 
 def _reach(rows: DataFrame, by: list, user: str) -> DataFrame:
-    """Per group: rows, and distinct users from (group, user) pairs reduced on the map side."""
-    per_user = rows.groupBy(*by, F.col(user).alias("_user")).agg(F.count(F.lit(1)).alias("_rows"))
-    keys = [c for c in per_user.columns if c not in ("_user", "_rows")]
-    return per_user.groupBy(*keys).agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("users_estimate"))
+    """Per group: rows, and the estimated number of distinct users."""
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"),
+                                 F.hll_sketch_estimate(F.hll_sketch_agg(user, SKETCH_BITS)).alias("users_estimate"))
 
 
 def approx_users_per_app(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from adtrail.operators.profiles import identified_rows, user_profiles
 from adtrail.plans.common import materialize
 from adtrail.plans.ingest import TYPED_LOG_SQL
 from adtrail.plans.profiles import ROW_KEYS_SQL, USER_PROFILES_SQL, SideTables
+from adtrail.schema import PLAIN_ID_PREFIXES
 from adtrail.session import job_folder
 from adtrail.sinks import write_log, write_profiles_text
 from adtrail.sources.identities import parse_tagged_identities, read_tagged_identities
@@ -73,6 +74,11 @@ def placeholder_device_ids(spark: SparkSession, data_dir: str, limit: int = 50)
             .where(F.col("other_keys") > limit))
 
 
+def hashed_device_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device ids logged as MD5 or SHA-1 hashes, with the plain ids of the log that they stand for."""
+    return I.hashed_key_links(read_ad_events(spark, data_dir))
+
+
 def merged_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag counts per person: profiles of keys linked on one event, merged by component.
 
@@ -193,3 +199,9 @@ SELECT key, count(DISTINCT other) - 1 AS other_keys, count(*) FILTER (key = othe
     FROM (SELECT {ROW_KEYS_SQL} AS keys FROM ad_events) WHERE len(keys) > 0))
 GROUP BY key HAVING count(DISTINCT other) - 1 > 50
 """
+
+# Hashed ids beside the plain ids of the same kind whose hash they are.
+HASHED_DEVICE_ID_LINKS_SQL = "\nUNION ALL\n".join(f"""
+SELECT DISTINCT '{prefix}{mark}' || upper(h.{column}{name}) AS hashed_key, '{prefix}' || upper(p.{column}) AS plain_key
+FROM ad_events p JOIN ad_events h ON lower(h.{column}{name}) = {name}(p.{column}) WHERE p.{column} <> ''"""
+    for column, prefix in PLAIN_ID_PREFIXES for name, mark in (("md5", "M"), ("sha1", "S")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.dates import event_day, event_hour
 from adtrail.functions.text import as_text, is_empty, non_empty
+from adtrail.operators.apps import funnel_by_app
 from adtrail.operators.funnel import funnel, order_by_region, region_counts
 from adtrail.plans.common import app_funnel_by_name, app_rows, materialize
 from adtrail.session import job_folder, local_path
@@ -54,18 +55,21 @@ def region_counts_to_database(spark: SparkSession, data_dir: str, url: str | Non
     return report
 
 
+def funnel_by_region(log: DataFrame) -> DataFrame:
+    """Independent-rule funnel of a log per province and city, in no order."""
+    return funnel(log, [as_text("provincename").alias("provincename"), as_text("cityname").alias("cityname")],
+                  "independent", REGION_METRICS)
+
+
 def region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Independent-rule funnel per province and city, ordered by province then city."""
-    log = read_ad_events(spark, data_dir)
-    report = funnel(log, [as_text("provincename").alias("provincename"), as_text("cityname").alias("cityname")],
-                    "independent", REGION_METRICS)
-    return order_by_region(report)
+    return order_by_region(funnel_by_region(read_ad_events(spark, data_dir)))
 
 
 def region_funnel_to_database(spark: SparkSession, data_dir: str, url: str | None = None,
                               table: str = "REGION_FUNNEL", properties: dict[str, str] | None = None) -> DataFrame:
     """The regional funnel, replacing a database table (embedded Derby when no URL is given)."""
-    report = order_by_region(materialize(spark, region_funnel(spark, data_dir)))
+    report = order_by_region(materialize(spark, funnel_by_region(read_ad_events(spark, data_dir))))
     target = url or derby_url(local_path(job_folder(spark, "region_funnel_db")))
     write_report_jdbc(report, target, table, "overwrite", properties)
     return report
@@ -143,6 +147,13 @@ def app_region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_funnel_by_name(spark, data_dir, ["provincename"], "exclusive")
 
 
+def app_region_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive-rule funnel per resolved app name, province and day (undated rows form one group)."""
+    log = read_ad_events(spark, data_dir).withColumn("day", event_day("requestdate"))
+    entries = app_dictionary_entries(read_app_dictionary(spark, data_dir))
+    return funnel_by_app(log, entries, "exclusive", ["provincename", "day"])
+
+
 def app_kpi_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win rate, click-through rate and spend per win of each app (independent rules)."""
     counts = app_funnel_by_name(spark, data_dir, [], "independent",
@@ -276,9 +287,12 @@ SELECT dimension, value, {_INDEPENDENT} FROM (
 ) GROUP BY 1, 2
 """
 
+# The date in the first ten characters of the request time, if it is one.
+_DAY = """CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}')
+         THEN try_strptime(replace(substr(requestdate, 1, 10), '/', '-'), '%Y-%m-%d')::DATE END"""
+
 DAILY_REGION_FUNNEL_SQL = f"""
-SELECT CASE WHEN regexp_full_match(substr(requestdate, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}')
-         THEN try_strptime(replace(substr(requestdate, 1, 10), '/', '-'), '%Y-%m-%d')::DATE END AS day,
+SELECT {_DAY} AS day,
   coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname, {_INDEPENDENT}
 FROM ad_events GROUP BY 1, 2, 3
 """
@@ -297,6 +311,10 @@ APP_REGION_FUNNEL_SQL = f"""{_APP_NAMES}
 SELECT app_name, coalesce(provincename, '') AS provincename, {_EXCLUSIVE} FROM named GROUP BY 1, 2
 """
 
+APP_REGION_DAILY_FUNNEL_SQL = f"""{_APP_NAMES}
+SELECT app_name, coalesce(provincename, '') AS provincename, {_DAY} AS day, {_EXCLUSIVE} FROM named GROUP BY 1, 2, 3
+"""
+
 APP_KPI_RATES_SQL = f"""{_APP_NAMES}
 SELECT app_name, bids, wins, impressions, clicks, spend,
   CASE WHEN bids <> 0 THEN wins / bids END AS win_rate,

@@ -61,4 +61,7 @@ ID_KEY_PREFIXES: list[tuple[str, str]] = [
     ("imeisha1", "IMS"), ("idfasha1", "DFS"), ("macsha1", "MCS"), ("androididsha1", "ADS"), ("openudidsha1", "OUS"),
 ]
 
+# The first five columns hold ids as they are; the others hold MD5 and SHA-1 hashes of such ids.
+PLAIN_ID_PREFIXES, HASHED_ID_PREFIXES = ID_KEY_PREFIXES[:5], ID_KEY_PREFIXES[5:]
+
 ID_COLUMNS: list[str] = [c for c, _ in ID_KEY_PREFIXES]
