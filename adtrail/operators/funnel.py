@@ -32,6 +32,10 @@ RULES = ("independent", "exclusive")
 FUNNEL_METRICS = ["raw_requests", "valid_requests", "ad_requests", "bids", "wins",
                   "impressions", "clicks", "spend", "cost"]
 
+# Log columns that the metrics are computed from.
+FUNNEL_COLUMNS = ["requestmode", "processnode", "iseffective", "isbilling", "isbid", "iswin", "adorderid",
+                  "winprice", "adpayment"]
+
 
 def _c(name: str) -> Column:
     return F.col(name)

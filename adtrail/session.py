@@ -61,8 +61,6 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-
-
 def stage_table(spark: SparkSession, df: DataFrame, job: str) -> tuple[DataFrame, str]:
     """Write df once as Parquet under the shared checkpoint folder and read it back.
 
@@ -80,3 +78,10 @@ def drop_stage(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def finished_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the tables in a folder that were written to the end, in order."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().getName() for f in found or [])

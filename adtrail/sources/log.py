@@ -9,11 +9,13 @@ text is kept exactly as written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions.numbers import lenient_double, lenient_int
-from adtrail.schema import LOG_FIELDS, LOG_SCHEMA, N_LOG_FIELDS
+from adtrail.schema import LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA, N_LOG_FIELDS
 from adtrail.sources.tables import read_table
 
 
@@ -55,21 +57,26 @@ def rejected_records(lines: DataFrame) -> DataFrame:
     return lines.select("value", n.alias("field_count")).where(F.col("field_count") < N_LOG_FIELDS)
 
 
-def _typed_field(fields: Column, index: int, kind: str) -> Column:
-    raw = F.get(fields, index)
-    if kind == "int":
-        return lenient_int(raw)
-    if kind == "double":
-        return lenient_double(raw)
-    return raw
+def parsed_together(fields: Column, names: list[str], rule: Callable[[Column], Column]) -> Column:
+    """An array with `rule` applied to each of the named fields.
+
+    One rule over an array compiles to little code. Written out once per column, the
+    rules add up to a method too large for the JVM to compile.
+    """
+    return F.transform(F.array(*[F.get(fields, LOG_COLUMNS.index(n)) for n in names]), rule)
 
 
-def typed_log(records: DataFrame) -> DataFrame:
-    """The 85 named, typed columns of complete records (one select, no per-row Python)."""
-    return records.select(*[_typed_field(F.col("fields"), i, kind).alias(name)
-                            for i, (name, kind) in enumerate(LOG_FIELDS)])
+def typed_log(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The named, typed columns of complete records: all 85, or only those listed."""
+    kinds = {n: k for n, k in LOG_FIELDS if columns is None or n in columns}
+    ints, doubles = ([n for n, k in kinds.items() if k == kind] for kind in ("int", "double"))
+    fields = F.col("fields")
+    parsed = records.select("fields", parsed_together(fields, ints, lenient_int).alias("ints"),
+                            parsed_together(fields, doubles, lenient_double).alias("doubles"))
+    places = {n: F.get("ints", i) for i, n in enumerate(ints)} | {n: F.get("doubles", i) for i, n in enumerate(doubles)}
+    return parsed.select(*[places.get(n, F.get("fields", LOG_COLUMNS.index(n))).alias(n) for n in kinds])
 
 
-def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Raw lines straight to the typed log."""
-    return typed_log(complete_records(lines))
+def parse_log_lines(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw lines straight to the typed log, or to the listed columns of it."""
+    return typed_log(complete_records(lines), columns)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from adtrail.plans import geo, profiles, reports
+from adtrail.plans import geo, ingest, profiles, reports
+from adtrail.sources.log import parse_log_lines, read_log_lines
 
 
 def _plan(df) -> str:
@@ -30,3 +33,12 @@ def test_side_tables_are_broadcast(spark, sf01):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert plan.count("BroadcastHashJoin") >= 3 or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("job", [ingest.log_field_parse_errors, lambda spark, folder: parse_log_lines(read_log_lines(spark, folder))])
+def test_ingest_code_is_small_enough_to_compile(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()  # plans are final, and their code known, once they have run
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", df._jdf.queryExecution().explainString(mode))]
+    assert sizes and max(sizes) < 8000  # the JVM leaves larger methods to its interpreter

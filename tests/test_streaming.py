@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import shutil
+import subprocess
+import sys
+from pathlib import Path
 
 from adtrail.plans import reports
 from adtrail.streaming import jobs
+from helpers import log_rows
 from oracle import normalized
 
 
@@ -63,3 +68,45 @@ def test_closed_hours_equal_batch_hours_when_nothing_is_late(spark, sf01, scratc
     assert set(stream) <= set(batch)
     for hour, row in stream.items():
         assert normalized([row]) == normalized([batch[hour]])
+
+
+def test_app_funnel_stream_equals_batch(spark, sf001, scratch_dir):
+    _copy_tables(sf001, scratch_dir, ["ad_events", "app_dictionary"])
+    stream = jobs.streaming_app_funnel(spark, scratch_dir, folder=f"{scratch_dir}/job")
+    assert normalized(stream.collect()) == normalized(reports.app_funnel(spark, scratch_dir).select(*stream.columns).collect())
+
+
+def test_a_row_later_than_allowed_is_dropped(spark, scratch_dir):
+    for hour, name in ((10, "a"), (15, "b"), (15, "c"), (10, "late"), (20, "d")):  # one file each, in this order
+        event = {"sessionid": name, "requestdate": f"2026-03-07 {hour}:30:00", "requestmode": 1, "processnode": 3}
+        log_rows(spark, [event]).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/ad_events.parquet")
+    for place, file in enumerate(sorted(Path(scratch_dir, "ad_events.parquet").glob("part-*"), key=lambda f: f.stat().st_mtime_ns)):
+        os.utime(file, (1_700_000_000 + 60 * place,) * 2)
+    hours = jobs.streaming_hourly_funnel(spark, scratch_dir, "1 hour", max_files_per_trigger=1, folder=f"{scratch_dir}/job")
+    assert sorted(r.ad_requests for r in hours.collect()) == [1, 2]
+
+
+APPLICATION = """
+import sys
+from pyspark.sql import SparkSession
+from adtrail.streaming.jobs import streaming_region_funnel
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.checkpoint.dir", sys.argv[1] + "/checkpoints").getOrCreate())
+streaming_region_funnel(spark, sys.argv[1], max_files_per_trigger=1, folder=sys.argv[1] + "/job").count()
+"""
+
+
+def test_a_new_application_reads_only_new_files(spark, sf001, scratch_dir):
+    first, second, third = _split_log(spark, sf001, scratch_dir, 3)
+
+    def batches_after(*landed) -> int:
+        for rows in landed:
+            rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/ad_events.parquet")
+        root = str(Path(__file__).resolve().parents[1])
+        subprocess.run([sys.executable, "-c", APPLICATION, scratch_dir], check=True, cwd=root, env=os.environ | {"PYTHONPATH": root})
+        return len(list(Path(scratch_dir, "job/changed").iterdir()))
+
+    assert batches_after(first, second) == 2
+    assert batches_after(third) == 3
+    report = jobs.current_rows(spark, f"{scratch_dir}/job", ["provincename", "cityname"]).drop("batch_id")
+    assert normalized(report.collect()) == normalized(reports.region_funnel(spark, scratch_dir).select(*report.columns).collect())
