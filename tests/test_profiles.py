@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from adtrail.operators.profiles import decay_profiles, profile_maps, tag_audience_sizes, user_profiles
 from adtrail.operators.tags import FAMILIES, tag_rows
+from adtrail.plans import profiles as jobs
 from adtrail.sources.dictionaries import app_dictionary_entries
 from helpers import areas, dictionary_lines, log_rows, words
+from oracle import assert_same
 
 # A made-up event, fed twice.
 EVENT = dict(imei="ab1", mac="cd2", adspacetype=3, adspacetypename="banner", appname="Alpha", channelid="7",
@@ -75,3 +77,15 @@ def test_tag_rows_counts_each_tag_once_per_row(spark):
     rows = tag_rows(log_rows(spark, [EVENT]), ["imei"], FAMILIES, apps, stop, area).collect()
     tags = [r.tag for r in rows]
     assert sorted(tags) == sorted(EXPECTED_TAGS)
+
+
+def test_rules_of_the_caller_join_the_tags(spark):
+    rule = F.array(F.concat(F.lit("PRICE"), F.col("winprice").cast("int").cast("string")), F.lit("LC03"))
+    rows = tag_rows(log_rows(spark, [EVENT | {"winprice": 5.0}]), ["imei"], ["slot"], extra_rules=[rule]).collect()
+    assert sorted(r.tag for r in rows) == ["LC03", "LNbanner", "PRICE5"]
+
+
+def test_profile_job_writes_one_line_for_each_user(spark, sf001, scratch_dir):
+    rows = jobs.user_profiles_job(spark, sf001, f"{scratch_dir}/lines")
+    assert_same(rows, sf001, jobs.USER_PROFILES_SQL)
+    assert spark.read.text(f"{scratch_dir}/lines").count() == rows.select("user_key").distinct().count()
