@@ -10,7 +10,8 @@ Kinds, in the order in which they are listed where spans begin together:
 assign (a value of 8 or more characters assigned to a password, secret, token or
 API key), access (cloud access key ids), hex (32 or more lower-case hexadecimal
 digits), github and npm (access tokens whose last six characters are the CRC-32
-of the rest in base 62), pem (private key blocks).
+of the rest in base 62), pem (private key blocks, also PGP's, those with header lines
+and those whose line ends are escaped, as in JSON).
 
 Defined cases: a null text is an empty one; spans of one kind don't overlap, those
 of different kinds may; positions count code points, ends are exclusive. Other
@@ -44,7 +45,9 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]+"),
     "github": re.compile(r"gh[pousr]_([A-Za-z0-9]{36})(?![A-Za-z0-9])"),
     "npm": re.compile(r"npm_([A-Za-z0-9]{36})(?![A-Za-z0-9])"),
-    "pem": re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----[A-Za-z0-9+/=\s]+-----END \1-----"),
+    "pem": re.compile(r"""-----BEGIN\x20([A-Z0-9\x20]*PRIVATE\x20KEY(?:\x20BLOCK)?)-----(?:\s|\\+[nr])*+
+                          (?:[A-Za-z][A-Za-z0-9-]*+:(?:[^\r\n\\]|\\(?![\\nr]))*+(?:\s|\\+[nr])++)*+  # header lines
+                          [A-Za-z0-9+/=\s\\]*+-----END\x20\1-----""", re.VERBOSE),
 }
 HEX = re.compile(r"[0-9a-f]{32,}")
 BASE62 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
