@@ -18,6 +18,7 @@ from adtrail.llm.near_copies import near_copies
 from adtrail.llm.packing import packed
 from adtrail.llm.secrets import redacted
 from adtrail.llm.toxicity import toxicity
+from adtrail.llm.words import WORD
 from adtrail.session import stage_table
 
 #: Documents at least this likely to be toxic are dropped.
@@ -31,9 +32,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near copies, and all that have none."""
-    copies, _ = stage_table(spark, near_copies(docs).where("doc_id <> class_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near copies, and all that have none.
+
+    Rows are told apart by numbers of their own, since ids can repeat or be null. Texts
+    without words are copies of each other only under the same id.
+    """
+    rows, _ = stage_table(spark, docs.withColumn("_row", F.monotonically_increasing_id())
+                          .withColumn("_words", F.coalesce(F.col("text").rlike(WORD), F.lit(False))), "numbered-documents")
+    found = near_copies(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    judged, _ = stage_table(spark, rows.select("_row", "doc_id", "_words").join(found, "_row"), "near-copies")
+    group = F.when(F.col("_words"), F.col("class_id")), F.when(~F.col("_words"), F.col("doc_id"))
+    first = judged.groupBy(*group).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")).select("first._row")
+    copies, _ = stage_table(spark, judged.select("_row").join(first, "_row", "left_anti"), "later-copies")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
