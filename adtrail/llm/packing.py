@@ -10,7 +10,8 @@ does not grow with the corpus.
 
 Tokenising repeats little work: between words parted by single spaces, a byte
 pair encoding never crosses a space, so each word's ids are looked up once in a
-Python worker. Texts with other spacing are encoded whole.
+Python worker. Texts with other spacing are encoded whole, and so are those that hold
+one of the vocabulary's added tokens, such as an end-of-text mark, which is a single id.
 
 Defined cases: a null or empty text is just the end id; repeated rows are packed
 as often as they occur; other columns are ignored.
@@ -19,6 +20,7 @@ as often as they occur; other columns are ignored.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 
@@ -52,7 +54,9 @@ class WordTokens(dict):
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+            self.added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
 
     def plain(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
@@ -67,6 +71,8 @@ class WordTokens(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, the same as encoding it whole."""
+        if any(token in text for token in self.added):
+            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         first, *rest = text.split(" ")
         if rest and (not first or first[-1].isspace()):
             return self.plain(text)
@@ -124,7 +130,8 @@ def packed(docs: DataFrame, ranks_file: str | None = None, length: int = LENGTH)
     """Pieces of documents with their place: sequence_id and offset beside the columns of `pieces`.
 
     ranks_file: the byte pair vocabulary, by default byte_bpe_50k.tiktoken in
-    the folder that TOKENIZER_DIR names. A sequence's unfilled end is padding.
+    the folder that TOKENIZER_DIR names. The .json file of the same name beside it
+    lists the added tokens. A sequence's unfilled end is padding.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     groups = docs.count() // GROUP + 1
