@@ -158,6 +158,16 @@ def insults(counts: pd.DataFrame, halves: tuple[int, ...], sizes: np.ndarray) ->
     return dict(zip(counts["stem"][chosen], np.log(ratio[chosen]).round(4).tolist(), strict=True))
 
 
+def _possible(sizes: np.ndarray) -> F.Column:
+    """Whether `insults` could choose a stem by either half of the sample or by both, so that only such stems are fetched."""
+    frequent = F.lit(False)
+    for halves in ((0,), (1,), (0, 1)):
+        clean, toxic = sizes[list(halves)].sum(0).tolist()
+        uses = [sum(F.col(f"uses{h}{t}") for h in halves) for t in (0, 1)]
+        frequent |= uses[1] * clean >= uses[0] * (RATIO * toxic)
+    return (F.col("docs01") + F.col("docs11") >= LEAST) & frequent
+
+
 def logistic(x: np.ndarray, y: np.ndarray, rounds: int = 30, ridge: float = 1e-2) -> np.ndarray:
     """Weights (the last is the constant) of a logistic regression, by Newton's method."""
     x, w = np.c_[x, np.ones(len(x))], np.zeros(x.shape[1] + 1)
@@ -175,13 +185,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarra
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
     sample, _ = stage_table(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "text", "toxic", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)).cast("int").alias("half")), "labelled-sample")
-    counts = (sample.mapInArrow(_counts, "stem string, " + ", ".join(f"{c} long" for c in COUNTS)).groupBy("stem")
-              .agg(*[F.sum(c).alias(c) for c in COUNTS])
-              .where((F.col("docs01") + F.col("docs11") >= LEAST) & (F.col("uses01") + F.col("uses11") > F.col("uses00") / 20 + F.col("uses10") / 20))
-              .toPandas())
     sizes = np.zeros((2, 2))
     for r in sample.groupBy("half", "toxic").count().collect():
         sizes[r["half"], r["toxic"]] = r["count"]
+    if not sizes.sum(0).all():
+        return {}, np.array([0, 0, 0, -np.inf])
+    counts = (sample.mapInArrow(_counts, "stem string, " + ", ".join(f"{c} long" for c in COUNTS)).groupBy("stem")
+              .agg(*[F.sum(c).alias(c) for c in COUNTS]).where(_possible(sizes)).toPandas())
     others = [insults(counts, (1 - half,), sizes) for half in (0, 1)]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +202,6 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], np.ndarra
                                              names=["a", "b", "c", "toxic"])
 
     seen = sample.mapInArrow(measured, "a double, b double, c double, toxic int").toPandas().to_numpy(float)
-    if not sizes.sum(0).all():
-        return {}, np.array([0, 0, 0, -np.inf])
     return insults(counts, (0, 1), sizes), logistic(seen[:, :3], seen[:, 3])
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
-from adtrail.llm.toxicity import Lexicon, features, toxicity
+from adtrail.llm.toxicity import Lexicon, features, fit, toxicity
 
 
 @pytest.mark.parametrize(("milder", "harsher"), [
@@ -35,3 +36,11 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert 0 <= scores[5000] == scores[5001] < 0.3
     nothing = docs.select(toxicity(docs, labels.limit(0)).alias("s")).agg(F.max("s")).first()[0]
     assert nothing == 0 and docs.limit(0).select(toxicity(docs.limit(0), labels)).count() == 0
+
+
+def test_rare_toxicity_keeps_every_insult_of_the_ratio(spark):
+    """With one toxic document in 250, a word ten times as frequent in toxic text is still an insult."""
+    rows = [(i, "plain words here" + " blorf" * (i % 250 == 0 or i % 10 == 1), int(i % 250 == 0)) for i in range(15_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    learned, _ = fit(docs, docs)
+    assert learned["blorf"] == pytest.approx(log(10), abs=0.1)
