@@ -1,21 +1,20 @@
 """Language-model scores by a probabilistic suffix tree.
 
-Symbols. A word that makes up at least FREQUENT of all tokens is a symbol of its own;
-any other word is the class of its first letters, followed by the word's own
-probability within that class. So there are at most 1 / FREQUENT + 256 symbols,
-however large the vocabulary grows.
-
-Tree. A context is one or two symbols, and a candidate if it makes up at least
-FREQUENT of all text. It is retained if its next symbols diverge from those of its
-shorter suffix by more than their number explains (the likelihood ratio must pay for
-its parameters, as in the Bayesian information criterion). A retained context's
-distribution is smoothed with its suffix's. Each token is scored in the state of the longest
-retained suffix of what stands before it. The tree's size is bounded by FREQUENT, so it can be
-sent to every task.
-
-Word counts do grow with the corpus and are never sent whole. Documents are dealt into
-buckets, as many as spark.sql.shuffle.partitions; each bucket asks for the counts of
-its own words, packed by ranges of their hashes, and gets them back.
+Tree. A context is the last one to DEPTH words before a token. It is a candidate from LEAST
+uses in training documents on, so the tree grows with the corpus. It is retained if
+its next words diverge from those of its shorter suffix: left out in turn, each of its uses must be
+foretold better by the context's other uses than by the suffix, on the whole. A retained
+context's distribution is smoothed with that of its longest retained suffix, by as much as its next
+words vary. Each token is scored in the longest retained context of what stands before it.
+
+Kinds. Words with the same first letters are of one kind, and a tree of its own learns which kind
+follows which. It gives the probabilities of words after contexts that are too rare to be learned:
+that of the word's kind, times the word's share in its kind.
+
+Neither counts nor tree are ever sent whole. Documents are dealt into buckets, SHARE for each of
+spark.sql.shuffle.partitions. Each bucket asks for the sums of its own words, phrases and
+contexts, packed by ranges of their hashes, and gets them back. A phrase is only asked for if
+all but its last word is a candidate, so phrases are counted from short to long.
 
 Defined cases: a null or empty text is only its end, which is a token; a table without training documents gives
 every token the same probability; repeated rows are scored alike and counted each; other columns are ignored.
@@ -24,7 +23,7 @@ every token the same probability; repeated rows are scored alike and counted eac
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,22 +31,29 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.words import REMEMBERED, in_portions, texts_of
+from adtrail.llm.words import REMEMBERED, in_portions, mix, texts_of
 from adtrail.session import stage_table
 
-FREQUENT = 1e-3
-CLASSES = 256
+#: Words of the longest contexts.
+DEPTH = 4
+#: Kinds in the longest contexts of kinds.
+KIND_DEPTH = 2
+#: Uses in training documents that make a context a candidate.
+LEAST = 8
+#: Buckets for each partition; a Python worker holds one bucket at a time.
+SHARE = 4
+KINDS = 256
 PREFIX = 3
-END = np.uint64(CLASSES - 1)  # no word has this name, as the last class is its alone
+END = np.uint64(KINDS - 1)  # no word has this name, as the last kind is its alone
 
 
 class _Tokens(dict):
-    """A word's name: a hash whose lowest byte is the class of its first letters."""
+    """A word's name: a hash whose lowest byte is its kind, by its first letters."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        name = self[word] = xxhash.xxh3_64_intdigest(word) & ~0xFF | zlib.crc32(word[:PREFIX]) % (CLASSES - 1)
+        name = self[word] = xxhash.xxh3_64_intdigest(word) & ~0xFF | zlib.crc32(word[:PREFIX]) % (KINDS - 1)
         return name
 
 
@@ -65,119 +71,164 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return out, ends
 
 
-def _asked(bucket: pa.Table) -> pa.Table:
-    """The bucket's distinct tokens with their uses in training documents, a row for each range of hashes."""
-    names, uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    texts, learn, ranges = texts_of(bucket), np.asarray(bucket.column("learn")), bucket.column("buckets")[0].as_py()
+BUCKET = "bucket long, ranges long, ids array<long>, learn binary, ends binary, words binary, tokens binary"
+
+
+def _tokenised(docs: pa.Table) -> pa.Table:
+    """A bucket's documents in one row: their distinct words' names, and their tokens as places among these."""
+    texts, words, parts, ends = texts_of(docs), np.zeros(0, np.uint64), [], []
     for part in in_portions((len(t) // 6 for t in texts), 1 << 19):
-        found, ends = tokens(texts[part])
-        weight = np.repeat(learn[part].astype(np.int64), np.diff(ends, prepend=0))
-        names, at = np.unique(np.concatenate([names, found]), return_inverse=True)
-        uses = np.bincount(at, np.concatenate([uses, weight]), len(names)).astype(np.int64)
-    piece = (names >> np.uint64(8)) % np.uint64(ranges)
-    order = np.argsort(piece, kind="stable")
-    cuts = np.searchsorted(piece[order], np.arange(ranges + 1))
-    rows = [(names[order[a:b]].tobytes(), uses[order[a:b]].tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    return pa.table({"bucket": pa.array([bucket.column("bucket")[0].as_py()] * ranges, pa.int64()), "range": pa.array(range(ranges), pa.int64()),
-                     "names": [r[0] for r in rows], "uses": [r[1] for r in rows]})
-
-
-def _answered(asked: pa.Table) -> pa.Table:
-    """Total uses for every bucket's tokens of one range; bucket -1 gets each token of the range once."""
-    names, uses = ([np.frombuffer(x, t) for x in asked.column(c).to_pylist()] for c, t in (("names", np.uint64), ("uses", np.int64)))
-    known, at = np.unique(np.concatenate(names), return_inverse=True)
-    total = np.bincount(at, np.concatenate(uses), len(known)).astype(np.int64)
-    answers = np.split(total[at], np.cumsum([len(n) for n in names])[:-1])
-    return pa.table({"bucket": pa.array([*asked.column("bucket").to_pylist(), -1], pa.int64()),
-                     "names": [*(n.tobytes() for n in names), known.tobytes()], "uses": [*(a.tobytes() for a in answers), total.tobytes()]})
-
-
-COUNTED = "bucket long, names binary, uses binary"
-
-
-def _summary(least: float):
-    """Per class: uses and types of its tokens; and each token used at least `least` times by itself."""
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for names, uses in zip(batch.column("names").to_pylist(), batch.column("uses").to_pylist(), strict=True):
-                names, uses = np.frombuffer(names, np.uint64), np.frombuffer(uses, np.int64)
-                own = uses >= least
-                kind = (names & np.uint64(0xFF)).astype(np.int64)
-                sums = np.bincount(kind[~own], uses[~own], CLASSES), np.bincount(kind[~own], uses[~own] > 0, CLASSES)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.r_[np.arange(CLASSES), names[own].view(np.int64)]), pa.array(np.r_[np.zeros(CLASSES, bool), np.ones(own.sum(), bool)]),
-                     pa.array(np.r_[sums[0], uses[own]].astype(np.int64)), pa.array(np.r_[sums[1], np.ones(own.sum())].astype(np.int64))],
-                    names=["name", "own", "uses", "types"])
-
-    return summarise
-
-
-class Alphabet:
-    """Symbols: the frequent tokens in order of their names, then the classes."""
-
-    def __init__(self, frequent: np.ndarray):
-        self.frequent = np.sort(frequent.astype(np.uint64))
-        self.size = len(frequent) + CLASSES
-
-    def symbols(self, names: np.ndarray) -> np.ndarray:
-        kind = (names & np.uint64(0xFF)).astype(np.int64) + len(self.frequent)
-        if not len(self.frequent):
-            return kind
-        at = np.minimum(np.searchsorted(self.frequent, names), len(self.frequent) - 1)
-        return np.where(self.frequent[at] == names, at, kind)
-
-
-def before(symbols: np.ndarray, ends: np.ndarray, back: int) -> np.ndarray:
-    """The symbol `back` places before each token; a text begins as if after another one's end."""
-    out = np.roll(symbols, back)
-    starts = np.r_[0, ends[:-1]]
-    for k in range(back):
-        inside = starts + k < ends
-        out[(starts + k)[inside]] = symbols[ends[0] - 1]
+        found, stops = tokens(texts[part])
+        own, at = np.unique(found, return_inverse=True)
+        parts.append((own, at.astype(np.int32)))
+        ends.append(np.diff(stops, prepend=0))
+        words = np.union1d(words, own)
+    places = [np.searchsorted(words, own).astype(np.int32)[at].tobytes() for own, at in parts]
+    return pa.table({"bucket": docs.column("bucket")[:1], "ranges": docs.column("ranges")[:1],
+                     "ids": pa.array([docs.column("doc_id").to_pylist()], pa.list_(pa.int64())), "learn": [np.asarray(docs.column("learn")).tobytes()],
+                     "ends": [np.cumsum(np.concatenate(ends)).tobytes()], "words": [words.tobytes()], "tokens": [b"".join(places)]})
+
+
+def _sums(names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names in order, and the sums of their values."""
+    known, at = np.unique(names, return_inverse=True)
+    return known, np.stack([np.bincount(at, v, len(known)) for v in values], 1)
+
+
+ASKED = "bucket long, range long, names binary, sums binary"
+
+
+def _asked(bucket: int, ranges: int, names: np.ndarray, sums: np.ndarray, part: int = 0) -> pa.Table:
+    """A bucket's own sums for its names, a row for each range of hashes. Each part has ranges of its own."""
+    cuts = [0, *np.searchsorted(names, np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)), len(names)]
+    return pa.table({"bucket": pa.array([bucket] * ranges, pa.int64()), "range": pa.array(range(part * ranges, (part + 1) * ranges), pa.int64()),
+                     "names": [names[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                     "sums": [sums[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
+
+
+ANSWERED = "bucket long, range long, sums binary"
+
+
+def _answered(width: int) -> Callable[[pa.Table], pa.Table]:
+    """Total sums for every bucket's names of one range, in the order asked; bucket -1 gets the uses and types by kind."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        asked = asked.sort_by("bucket")
+        names = [np.frombuffer(x, np.uint64) for x in asked.column("names").to_pylist()]
+        sums = np.concatenate([np.frombuffer(x).reshape(-1, width) for x in asked.column("sums").to_pylist()])
+        known, at = np.unique(np.concatenate(names), return_inverse=True)
+        total = np.stack([np.bincount(at, column, len(known)) for column in sums.T], 1)
+        answers = np.split(total[at], np.cumsum([len(n) for n in names])[:-1])
+        kind = (known & np.uint64(0xFF)).astype(np.int64)
+        whole = np.stack([np.bincount(kind, x, KINDS) for x in (total[:, 0], total[:, 0] > 0)])
+        return pa.table({"bucket": pa.array([*asked.column("bucket").to_pylist(), -1], pa.int64()),
+                         "range": pa.array([asked.column("range")[0].as_py()] * (len(names) + 1), pa.int64()),
+                         "sums": [*(a.tobytes() for a in answers), whole.tobytes()]})
+
+    return answer
+
+
+class Bucket:
+    """The tokens of a bucket's documents and what is known of the contexts before them."""
+
+    def __init__(self, row: pa.Table, answers: pa.Table | None = None):
+        first = row.to_pylist()[0]
+        self.number, self.ranges, self.ids = first["bucket"], first["ranges"], first["ids"]
+        self.words, self.at = np.frombuffer(first["words"], np.uint64), np.frombuffer(first["tokens"], np.int32)
+        self.ends = np.frombuffer(first["ends"], np.int64)
+        self.starts = np.r_[0, self.ends[:-1]]
+        sizes = self.ends - self.starts
+        self.place = np.arange(len(self.at)) - np.repeat(self.starts, sizes)
+        self.learn = np.repeat(np.frombuffer(first["learn"], bool), sizes)
+        parts: dict[tuple[int, int], list[bytes]] = {}
+        for x in answers.sort_by([("step", "ascending"), ("range", "ascending")]).to_pylist() if answers is not None else []:
+            parts.setdefault((x["step"], x["range"] // self.ranges), []).append(x["sums"])
+        self.answers = {key: np.frombuffer(b"".join(x)) for key, x in parts.items()}
+        if answers is not None:
+            self.kind = (self.words & np.uint64(0xFF)).astype(np.int64)[self.at]
+            self.kind_uses, self.kind_types = self.answers[-1, 0].reshape(2, KINDS)
+            self.uses = self.answers[0, 0][self.at]
+
+    def levels(self, kinds: bool) -> Iterator[tuple[np.ndarray, ...]]:
+        """For contexts of one word, two words and so on: tokens that have a candidate before them, its name
+        and uses, and the names of the phrases that end with these tokens, with their uses if they are known.
+        With kinds, all this is about the words' kinds.
+        """
+        names = mix(np.arange(KINDS, dtype=np.uint64))[self.kind] if kinds else mix(self.words)[self.at]
+        phrase, uses = names, self.kind_uses[self.kind] if kinds else self.uses
+        for depth in range(1, (KIND_DEPTH if kinds else DEPTH) + 1):
+            # The last token is an end, which also stands before the first text.
+            here = np.flatnonzero((np.roll(uses, 1) >= LEAST) & (self.place >= depth - 1))
+            context, n = phrase[here - 1], uses[here - 1]
+            ending = mix(context * np.uint64(3) + names[here] + np.uint64(depth))
+            found = self.answers.get((depth, kinds))
+            if found is not None:
+                found = found[np.unique(ending, return_inverse=True)[1]]
+            yield here, context, n, ending, found
+            if found is None:
+                return
+            phrase, uses = np.zeros_like(names), np.zeros(len(names))
+            phrase[here], uses[here] = ending, found
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(len(batch)):
+            b = Bucket(pa.table(batch.slice(i, 1)))
+            yield from _asked(b.number, b.ranges, b.words, np.bincount(b.at, b.learn, len(b.words)).astype(float)).to_batches()
+
+
+def _ask_phrases(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """Ask for the uses of phrases one word longer than those known."""
+    b = Bucket(row, answers)
+    out = []
+    for kinds in (False, True):
+        for here, _, _, ending, found in b.levels(kinds):
+            if found is None:
+                out.append(_asked(b.number, b.ranges, *_sums(ending, b.learn[here]), int(kinds)))
+    return pa.concat_tables(out)
+
+
+def _ask_contexts(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """Ask for each context's number of different next words, its next words used once, and how the others diverge.
+
+    Divergence is the sum, over uses of next words used again, of the logarithm of their other
+    uses less that of the word's probability after the suffix.
+    """
+    b = Bucket(row, answers)
+    out = []
+    for kinds in (False, True):
+        before = (b.kind_uses[b.kind] if kinds else b.uses) / max(1.0, b.kind_uses.sum())
+        for level, (here, context, n, _, uses) in enumerate(b.levels(kinds)):
+            learned, c = b.learn[here], np.maximum(uses, 1)
+            diverging = np.log(np.maximum(c - 1, 1)) - np.log(np.where(learned, before[here], 1))
+            sums = _sums(context, learned / c, learned & (c == 1), np.where(learned & (c > 1), diverging, 0))
+            out.append(_asked(b.number, b.ranges, *sums, 2 * level + kinds))
+            before[here] = uses / n
+    return pa.concat_tables(out)
+
+
+def _smoothed(b: Bucket, kinds: bool, plain: np.ndarray) -> np.ndarray:
+    """Each token's (or its kind's) probability in its longest retained context; plain: that without context."""
+    out = plain.copy()
+    for level, (here, context, n, _, c) in enumerate(b.levels(kinds)):
+        facts = b.answers[DEPTH + 1, 2 * level + kinds].reshape(-1, 3)
+        types, once, diverging = facts[np.unique(context, return_inverse=True)[1]].T
+        types = np.maximum(np.round(types), 1)
+        kept = diverging + once * np.log(types) > n * np.log(n - 1 + types)
+        out[here] = np.where(kept, (c + types * out[here]) / (n + types), out[here])
     return out
 
 
-def _next_counts(alphabet: Alphabet, contexts: np.ndarray | None):
-    """Counts of (context, next symbol). contexts: pairs of symbols as one number, sorted; None for single symbols."""
-    rows = alphabet.size if contexts is None else len(contexts)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(rows * alphabet.size, np.int64)
-        for batch in batches:
-            texts = texts_of(batch)
-            for part in in_portions((len(t) // 6 for t in texts), 1 << 19):
-                names, ends = tokens(texts[part])
-                symbols = alphabet.symbols(names)
-                state = before(symbols, ends, 1)
-                if contexts is not None:
-                    pair = before(symbols, ends, 2) * alphabet.size + state
-                    state = np.minimum(np.searchsorted(contexts, pair), rows - 1)
-                    known = contexts[state] == pair
-                    state, symbols = state[known], symbols[known]
-                total += np.bincount(state * alphabet.size + symbols, minlength=len(total))
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["at", "n"])
-
-    return count
-
-
-def _table(learning: DataFrame, alphabet: Alphabet, contexts: np.ndarray | None = None) -> np.ndarray:
-    """The counts of `_next_counts` over all training texts, as a matrix whose size the alphabet bounds."""
-    rows = alphabet.size if contexts is None else len(contexts)
-    out = np.zeros(rows * alphabet.size)
-    if rows:
-        sums = learning.mapInArrow(_next_counts(alphabet, contexts), "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
-        out[np.asarray(sums.column("at"))] = np.asarray(sums.column("n"))
-    return out.reshape(rows, alphabet.size)
-
-
-def smoothed(counts: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Next-symbol distributions mixed with those of the suffix, and which contexts diverge enough to be retained."""
-    n, types = counts.sum(1, keepdims=True), (counts > 0).sum(1, keepdims=True)
-    mixed = np.where(n > 0, (counts + types * suffix) / np.maximum(n + types, 1), suffix)
-    gain = (counts * np.log(mixed / suffix)).sum(1)
-    return mixed, gain > 0.5 * types[:, 0] * np.log(np.maximum(n[:, 0], 2))
+def _score(row: pa.Table, answers: pa.Table) -> pa.Table:
+    b = Bucket(row, answers)
+    train_tokens, room = b.kind_uses.sum(), b.kind_uses + b.kind_types + 1  # one for all words of a kind never seen
+    base = (b.uses + 1) / (train_tokens + b.kind_types.sum() + 1)
+    tree = _smoothed(b, False, _smoothed(b, True, (room / room.sum())[b.kind]) * (b.uses + 1) / room[b.kind])
+    base, tree = (np.add.reduceat(np.log10(x), b.starts) for x in (base, tree))
+    return pa.table([pa.array(b.ids, pa.int64()), pa.array(b.ends - b.starts), pa.array(np.add.reduceat((b.uses > 0).astype(np.int64), b.starts)),
+                     pa.array(np.full(len(base), int(train_tokens), np.int64)), pa.array(base), pa.array(tree)],
+                    names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
@@ -187,59 +238,23 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
     one added to each count, score that of the tree; both are sums of base-10 logarithms.
     """
     spark = docs.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("bucket"), F.lit(buckets).alias("buckets"))
-    counts, _ = stage_table(spark, texts.groupBy("bucket").applyInArrow(_asked, "bucket long, range long, names binary, uses binary")
-                            .groupBy("range").applyInArrow(_answered, COUNTED), "token-counts")
-
-    vocabulary = counts.where("bucket = -1")
-    totals = vocabulary.mapInArrow(_summary(np.inf), "name long, own boolean, uses long, types long").agg(F.sum("uses"), F.sum("types")).first()
-    train_tokens, types = (x or 0 for x in totals)
-    kinds = (vocabulary.mapInArrow(_summary(max(1, FREQUENT * train_tokens)), "name long, own boolean, uses long, types long")
-             .groupBy("own", "name").agg(F.sum("uses").alias("uses"), F.sum("types").alias("types")).toPandas())
-    alphabet = Alphabet(kinds["name"][kinds["own"]].to_numpy(np.int64).view(np.uint64))
-    room = np.ones(CLASSES)  # uses and types of a class, and one for all words never seen
-    rest = kinds[~kinds["own"]]
-    room[rest["name"].to_numpy(int)] += (rest["uses"] + rest["types"]).to_numpy(float)
-
-    learning = texts.where("learn").select("text")
-    single = _table(learning, alphabet)
-    plain = (single.sum(0) + 1) / (single.sum() + alphabet.size)
-    after_one, keep = smoothed(single, plain)
-    after_one[~keep] = plain
-    pairs = np.flatnonzero(single.ravel() >= max(1, FREQUENT * train_tokens))
-    after_two, keep = smoothed(_table(learning, alphabet, pairs), after_one[pairs % alphabet.size])
-    pairs, after_two = pairs[keep], np.log10(after_two[keep]).astype(np.float32)
-    after_one = np.log10(after_one).astype(np.float32)
-    frequent = len(alphabet.frequent)
-
-    def score(bucket: pa.Table, known: pa.Table) -> pa.Table:
-        names, uses = (np.concatenate([np.frombuffer(x, t) for x in known.column(c).to_pylist()] or [np.zeros(0, t)])
-                       for c, t in (("names", np.uint64), ("uses", np.int64)))
-        order = np.argsort(names)
-        names, uses, out = names[order], uses[order], []
-        all_texts = texts_of(bucket)
-        for part in in_portions((len(t) // 6 for t in all_texts), 1 << 18):
-            found, ends = tokens(all_texts[part])
-            c = uses[np.searchsorted(names, found)]
-            symbols = alphabet.symbols(found)
-            state = before(symbols, ends, 1)
-            logs = after_one[state, symbols].astype(float)
-            if len(pairs):
-                pair = before(symbols, ends, 2) * alphabet.size + state
-                at = np.minimum(np.searchsorted(pairs, pair), len(pairs) - 1)
-                logs = np.where(pairs[at] == pair, after_two[at, symbols], logs)
-            common = symbols < frequent
-            logs += np.where(common, 0, np.log10((c + 1) / room[np.where(common, 0, symbols - frequent)]))
-            starts = np.r_[0, ends[:-1]]
-            base = np.log10((c + 1) / (train_tokens + types + 1))
-            out.append((ends - starts, np.add.reduceat((c > 0).astype(np.int64), starts), np.add.reduceat(base, starts), np.add.reduceat(logs, starts)))
-        n, seen, base, tree = map(np.concatenate, zip(*out, strict=True)) if out else [np.zeros(0)] * 4
-        return pa.table([bucket.column("doc_id"), pa.array(n.astype(np.int64)), pa.array(seen.astype(np.int64)),
-                         pa.array(np.full(len(n), train_tokens, np.int64)), pa.array(base), pa.array(tree)],
-                        names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    asked = texts.select("bucket", "doc_id", "text").groupBy("bucket")
-    return asked.cogroup(counts.where("bucket >= 0").groupBy("bucket")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+                        F.pmod(F.xxhash64("doc_id"), F.lit(SHARE * ranges)).alias("bucket"), F.lit(ranges).cast("long").alias("ranges"))
+    dealt, _ = stage_table(spark, texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
+
+    def answered(asked: DataFrame, step: int, width: int = 1) -> DataFrame:
+        totals, _ = stage_table(spark, asked.groupBy("range").applyInArrow(_answered(width), ANSWERED), "token-sums")
+        return totals.withColumn("step", F.lit(step))
+
+    def with_answers(function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        return dealt.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(function, schema)
+
+    words = answered(dealt.mapInArrow(_ask_words, ASKED), 0)
+    whole = np.sum([np.frombuffer(r.sums) for r in words.where("bucket = -1").select("sums").collect()] or [np.zeros(2 * KINDS)], 0).tobytes()
+    known = words.where("bucket >= 0").unionByName(dealt.select(
+        "bucket", F.lit(0).cast("long").alias("range"), F.lit(bytearray(whole)).alias("sums"), F.lit(-1).alias("step")))
+    for depth in range(1, DEPTH + 1):
+        known = known.unionByName(answered(with_answers(_ask_phrases, ASKED), depth).where("bucket >= 0"))
+    known = known.unionByName(answered(with_answers(_ask_contexts, ASKED), DEPTH + 1, 3).where("bucket >= 0"))
+    return with_answers(_score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

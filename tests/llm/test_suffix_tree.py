@@ -42,3 +42,14 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     assert scored(docs.limit(0), F.lit(True)).count() == 0
     alone = scored(docs, F.lit(False)).first()
     assert (alone.n_tokens, alone.n_known, alone.train_tokens, alone.base_score) == (3, 0, 0, 0)
+
+
+def test_rare_phrases_are_learned(spark):
+    """Each phrase makes up far less than a thousandth of the text; only all words before its last one tell that one."""
+    r = random.Random(5)
+    phrases = [f"p{i % 40} q{i // 40} r s{r.randrange(400)}x" for i in range(1600)]
+    rows = [(i, " ".join(r.choice(phrases) if r.random() < 0.5 else f"n{r.randrange(3000)}" for _ in range(60))) for i in range(1500)]
+    rows += [(10_000 + i, phrase) for i, phrase in enumerate(phrases)] + [(20_000 + i, phrase.rsplit(" ", 1)[0] + " s7x") for i, phrase in enumerate(phrases)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {x.doc_id: x.score for x in scored(docs, F.col("doc_id") < 10_000).collect()}
+    assert sum(got[10_000 + i] > got[20_000 + i] + 1 for i in range(1600)) > 1500
