@@ -14,7 +14,9 @@ from adtrail.llm.packing import packed
 from adtrail.llm.repeated_passages import without_repeated_passages
 from adtrail.llm.secrets import BASE_KINDS, secret_spans
 from adtrail.llm.suffix_tree import scored
+from adtrail.llm.token_counts import token_count
 from adtrail.llm.toxicity import toxicity
+from adtrail.llm.whitening import whitened
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +90,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is under a model learned from six sevenths of the documents."""
     scores = scored(documents(spark, data_dir), ~held_out(7))
     return scores.select("doc_id", held_out(7).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it exceeds a context of 2048 tokens."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    counted = documents(spark, data_dir).select("doc_id", size.alias("n_bytes"), token_count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def vector_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of each vector along the 16 main axes of spread, with variance 1 each."""
+    return whitened(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
