@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.linking import classes, links_in_groups
-from adtrail.llm.words import in_portions, key_and_text, mix, texts_of, word_names
+from adtrail.llm.words import give_back, in_portions, key_and_text, mix, texts_of, word_names
 from adtrail.operators.graph import connected_components
 from adtrail.session import stage_table
 
@@ -92,6 +92,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(ids[part][used]), pa.array(text[:, 0]), pa.array(text[:, 1]),
                  pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()))],
                 names=["doc_id", "one", "two", "bands"])
+    give_back()
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +107,7 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([max(LEAST, len(s)) for s in sets], pa.int64()),
                  pa.array([s.tobytes() for s in sets]), pa.array([v.tobytes() for v in values])],
                 names=["id", "group", "copies", "weight", "shingles", "sketch"])
+    give_back()
 
 
 def least_matches(compared: int) -> int:

@@ -8,10 +8,12 @@ room finds that sequence in logarithmic time. Random groups have alike mixtures
 of lengths, so each fills its sequences almost completely, and a group's size
 does not grow with the corpus.
 
+Ids are those of the tokenizers library; tiktoken, which is faster, finds the same ones for almost all texts.
 Tokenising repeats little work: between words parted by single spaces, a byte
 pair encoding never crosses a space, so each word's ids are looked up once in a
 Python worker. Texts with other spacing are encoded whole, and so are those that hold
-one of the vocabulary's added tokens, such as an end-of-text mark, which is a single id.
+one of the vocabulary's added tokens, such as an end-of-text mark, which is a single id. Texts with very
+long white space, on which tiktoken runs out of stack, are encoded by tokenizers.
 
 Defined cases: a null or empty text is just the end id; repeated rows are packed
 as often as they occur; other columns are ignored.
@@ -22,24 +24,30 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from adtrail.llm.words import in_portions, key_and_text
+from adtrail.llm.words import give_back, in_portions, key_and_text
 
 LENGTH = 1024
 END = 0
 #: Documents packed together, on average.
 GROUP = 4096
 #: Words whose ids a Python worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: How this vocabulary splits text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space too long for tiktoken.
+TOO_LONG = 100_000
+LONG_SPACE = re.compile(rf"(?<!\s)\s{{{TOO_LONG}}}")
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -54,10 +62,15 @@ class WordTokens(dict):
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as f:
+        self.whole_file = os.path.splitext(ranks_file)[0] + ".json"
+        with open(self.whole_file, encoding="utf-8") as f:
             self.added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_file(self.whole_file)
+
     def plain(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
@@ -71,6 +84,8 @@ class WordTokens(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, the same as encoding it whole."""
+        if len(text) >= TOO_LONG and LONG_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if any(token in text for token in self.added):
             return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
         first, *rest = text.split(" ")
@@ -82,16 +97,17 @@ class WordTokens(dict):
             return self.plain(text)
 
 
-_encoders: dict[str, WordTokens] = {}
+@lru_cache(maxsize=1)
+def encoder(ranks_file: str) -> WordTokens:
+    """The encoder that a Python worker uses for all its tasks."""
+    return WordTokens(ranks_file)
 
 
 def pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
     """(doc_id, start, length, doc_tokens, ids): each document's ids cut after every `length`-th."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if ranks_file not in _encoders:
-            _encoders[ranks_file] = WordTokens(ranks_file)
-        encode, end = _encoders[ranks_file].encode, np.array([END], "<u4").tobytes()
+        encode, end = encoder(ranks_file).encode, np.array([END], "<u4").tobytes()
         for batch in batches:
             keys, texts = batch.column("doc_id").to_pylist(), batch.column("text")
             for part in in_portions((len(t) for t in texts.cast(pa.binary()).fill_null(b"").to_pylist()), 1 << 22):
@@ -103,6 +119,7 @@ def pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
                              for s in range(0, total, length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                                  names=["doc_id", "start", "length", "doc_tokens", "ids"])
+        give_back()
 
     return key_and_text(docs).mapInArrow(cut, PIECE)
 

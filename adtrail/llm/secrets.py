@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.llm.words import give_back
+
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "github", "npm", "pem")
 
@@ -124,6 +126,7 @@ def redacted(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
                     at = max(at, end)
                 out.append("".join([*parts, text[at:]]) if parts else text)
             yield pd.Series(out, dtype=object)
+        give_back()
 
     cleaned = docs.withColumn("text", clean("text"))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned

@@ -3,9 +3,10 @@
 Three transducers are composed into one machine. The lexicon turns words into
 classes: insult, threat, target, negation, reported speech. The second softens an
 insult or threat that stands behind a negation or in reported speech. The third
-strengthens what is aimed at a target. A clause's score is the sum of the weights
-along its path, so "not an idiot" counts less than "you idiot", and a threat counts
-only with a target in its clause.
+strengthens what is aimed at a target. A clause is read twice, first only for its targets and
+reports, because these may also follow what they bear on. Its score is the sum of the weights
+along the second path, so "not an idiot" counts less than "you idiot", and a threat counts
+only with a target in its clause, before or after it.
 
 Insults differ by language and community, so they are learned: words and word
 beginnings that are much more frequent in toxic documents than in others, with the
@@ -16,7 +17,8 @@ half of the sample, because a document's own words would flatter it. Only texts
 
 Defined cases: null and empty texts get the score of a document without any match;
 documents without labels are scored alike; null labels are not learned from; without
-labels of both kinds every score is 0. Very long texts are read whole.
+labels of both kinds every score is 0. Very long texts are read whole. Repeated rows are scored alike,
+and learned from as often as they occur. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtrail.llm.words import texts_of
+from adtrail.llm.words import give_back, texts_of
 from adtrail.session import stage_table
 
 SAMPLE = 20_000
@@ -43,11 +45,17 @@ RATIO, LEAST = 4.0, 4
 CERTAIN = 5.0
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
-#: Words of the fixed classes in English, German, French and Spanish.
+#: Words of the fixed classes in English, German, French and Spanish; threats as stems, each with the endings it takes.
+THREATS = {
+    "kill hurt destroy burn shoot stabb beat murder": ("", "s", "ed", "en", "ing"),
+    "töt umbring verletz verprügel": ("e", "en", "est", "et", "st", "t", "ete", "eten"),
+    "tu frapp brûl massacr": ("er", "e", "es", "ons", "ez", "ent", "erai", "é"),
+    "mat golpe quem destroz": ("ar", "o", "as", "a", "amos", "an", "aré", "ado"),
+}
 CLASSES = {
-    THREAT: "kill hurt destroy burn shoot stab beat töten umbringen verletzen tuer frapper brûler matar golpear quemar",
-    TARGET: "you your yourself he she they them du dich dein ihr euch tu te toi ton vous tú ti usted ustedes",
-    NEGATION: "not never no isn't aren't don't nicht kein keine nie pas jamais aucun nunca jamás ningún",
+    THREAT: "stab stabs shot burnt umgebracht " + " ".join(stem + end for stems, ends in THREATS.items() for stem in stems.split() for end in ends),
+    TARGET: "you your yourself he she they them him her du dich dein ihr euch tu te toi ton vous tú ti usted ustedes",
+    NEGATION: "not never no isn't aren't don't won't nicht kein keine nie pas jamais aucun nunca jamás ningún",
     REPORT: "said says called wrote quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
@@ -96,7 +104,7 @@ class Lexicon(dict):
         self.fixed = {w: (c, 1.0) for c, words in CLASSES.items() for w in words.split()}
 
     def __missing__(self, word: str) -> tuple[int, float] | None:
-        if len(self) > 500_000:
+        if len(self) > 250_000:
             self.clear()
         weight = max((self.insults.get(s, 0.0) for s in stems(word)), default=0.0)
         out = self[word] = self.fixed.get(word) or ((INSULT, weight) if weight else None)
@@ -116,7 +124,11 @@ def features(text: str, lexicon: Lexicon) -> tuple[float, float, float]:
     scores = []
     for clause in CLAUSE.split(text):
         state, score = START, 0.0
-        for found in filter(None, map(lexicon.__getitem__, WORD.findall(clause))):
+        read = [x for x in map(lexicon.__getitem__, WORD.findall(clause)) if x]
+        for kind, _ in read:
+            if kind in (TARGET, REPORT):
+                state = GRAMMAR[state, kind][0]
+        for found in read:
             state, out, factor = GRAMMAR[state, found[0]]
             if out in (INSULT, THREAT):
                 score += factor * found[1]
@@ -137,7 +149,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for stem, n in uses.items():
                 counts = found[stem]
                 counts[4 * half + 2 * toxic] += 1
-                counts[4 * half + 2 * toxic + 1] += min(n, 5)
+                counts[4 * half + 2 * toxic + 1] += n
         if found:
             table = np.array(list(found.values()))
             yield pa.RecordBatch.from_arrays([pa.array(list(found)), *map(pa.array, table.T)], names=["stem", *COUNTS])
@@ -215,5 +227,6 @@ def toxicity(docs: DataFrame, labels: DataFrame, text: str = "text") -> F.Column
         for texts in batches:
             x = np.array([features(t or "", lexicon) for t in texts]).reshape(-1, 3)
             yield pd.Series(1 / (1 + np.exp(-(x @ weights[:3] + weights[3]))))
+        give_back()
 
     return score(text)

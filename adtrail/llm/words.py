@@ -8,6 +8,7 @@ dictionary has to travel.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -63,6 +64,14 @@ def in_portions(sizes: Iterable[int], limit: int) -> Iterator[slice]:
         yield slice(start, i)
 
 
+def give_back() -> None:
+    """Return freed memory to the system at the end of a task; a Python worker would keep it for its later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries hold freed memory back
+    if trim:
+        trim(0)
+
+
 def key_and_text(docs: DataFrame) -> DataFrame:
     """(doc_id, text) of a table of documents; other columns are left behind at the scan."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -17,6 +17,7 @@ def test_round_trip(spark):
     texts = [" ".join("".join(r.choices("abcdeé", k=r.randrange(1, 9))) for _ in range(r.randrange(0, 900))) for _ in range(150)]
     texts += [None, "", " ", "a  b", " a b\n c", "x  y", "it's 3 o'clock\r\n\r\n  ok ", "\t a", "日本 語 ", "word " * 3000, texts[0], texts[0]]
     texts += ["<|endoftext|>", "one<|endoftext|>two", "a  <|endoftext|> \n b <|endoftext|><|endoftext|>", "<|endoftext|", "it <|endoftext|>'s"]
+    texts += [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b c", "x" * 1_000_000, "a b" + " " * 99_999 + "c"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS start", "'x' AS ids")
     rows = packed(docs).collect()
 

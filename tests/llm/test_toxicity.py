@@ -13,7 +13,9 @@ from adtrail.llm.toxicity import Lexicon, features, fit, toxicity
 
 @pytest.mark.parametrize(("milder", "harsher"), [
     ("not a blorf at all", "such a blorf at all"), ("someone said blorf", "see this blorf"), ("what a blorf", "you blorf"),
-    ("we want to destroy", "I will find you and destroy"), ("destroy the old files", "blorf"), ("you. destroy it", "you must burn")])
+    ("we want to destroy", "I will find you and destroy"), ("destroy the old files", "blorf"), ("you. destroy it", "you must burn"),
+    ("we want to kill time", "I will kill you"), ("I will not kill you", "I will kill you"), ("kill time", "they killed him"),
+    ("he is a blorf, she said", "he is a blorf, she knows"), ("he is a blorf", "a blorf you are, blorf")])
 def test_clauses(milder, harsher):
     lexicon = Lexicon({"blorf": 2.0})
     assert features(milder, lexicon)[1] < features(harsher, lexicon)[1]
