@@ -9,6 +9,7 @@ folder of its own.
 
 from __future__ import annotations
 
+import gc
 import re
 import tempfile
 import uuid
@@ -80,6 +81,15 @@ def drop_stage(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of jobs that are done.
+
+    It does so once the driver's JVM has collected their plans, which can take many jobs.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def finished_tables(spark: SparkSession, folder: str) -> list[str]:
     """Names of the tables in a folder that were written to the end, in order."""
     marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/*/_SUCCESS")
