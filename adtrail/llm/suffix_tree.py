@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.words import REMEMBERED, in_portions, mix, texts_of
-from adtrail.session import stage_table
+from adtrail.session import drop_stage, free_shuffles, stage_table
 
 #: Words of the longest contexts.
 DEPTH = 4
@@ -241,11 +241,18 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(SHARE * ranges)).alias("bucket"), F.lit(ranges).cast("long").alias("ranges"))
-    dealt, _ = stage_table(spark, texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
+    folders = []
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        table, folder = stage_table(spark, rows, name)
+        folders.append(folder)
+        free_shuffles(spark)
+        return table
+
+    dealt = staged(texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
 
     def answered(asked: DataFrame, step: int, width: int = 1) -> DataFrame:
-        totals, _ = stage_table(spark, asked.groupBy("range").applyInArrow(_answered(width), ANSWERED), "token-sums")
-        return totals.withColumn("step", F.lit(step))
+        return staged(asked.groupBy("range").applyInArrow(_answered(width), ANSWERED), "token-sums").withColumn("step", F.lit(step))
 
     def with_answers(function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         return dealt.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(function, schema)
@@ -257,4 +264,7 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
     for depth in range(1, DEPTH + 1):
         known = known.unionByName(answered(with_answers(_ask_phrases, ASKED), depth).where("bucket >= 0"))
     known = known.unionByName(answered(with_answers(_ask_contexts, ASKED), DEPTH + 1, 3).where("bucket >= 0"))
-    return with_answers(_score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    scores, _ = stage_table(spark, with_answers(_score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
+    for folder in folders:
+        drop_stage(spark, folder)
+    return scores
