@@ -10,6 +10,9 @@ and lets a lost executor's work be recomputed from the last round rather
 than from the start. A round's folder is removed once the next round has
 been written.
 
+Before the first round, each task joins the edges it holds by itself, which
+solves small graphs and shrinks large ones.
+
 A node with a huge degree (a placeholder id shared by many devices) costs
 one grouped minimum, combined on the map side, and one join. The minimums are
 written out before the join; only then can adaptive execution split the
@@ -23,32 +26,73 @@ its centre, the smallest id of its component.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.session import drop_stage, stage_table
 
+#: Edges that a task joins in memory at a time.
+PORTION = 1_000_000
+
 def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     return e.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
 
 
-def _both_directions(e: DataFrame) -> DataFrame:
-    return e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+def contracted(e: DataFrame) -> DataFrame:
+    """Edges with the same components, but only one for each node and portion of PORTION edges.
+
+    A task joins the edges it holds by union-find and passes on stars. What fits one task is
+    solved here; of a larger graph, fewer edges and rounds remain. A node that is only linked with itself keeps that link.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent: dict = {}
+
+        def root(x):
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent[up]
+            return x
+
+        def stars(schema: pa.Schema) -> pa.RecordBatch:
+            found = [(x, root(x)) for x in parent]
+            inner = {b for a, b in found if a != b}
+            hi, lo = zip(*((a, b) for a, b in found if a != b or a not in inner), strict=True)
+            parent.clear()
+            return pa.RecordBatch.from_arrays([pa.array(hi, schema.types[0]), pa.array(lo, schema.types[1])], names=schema.names)
 
+        held = 0
+        for batch in batches:
+            for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                a, b = root(a), root(b)
+                parent[max(a, b)] = min(a, b)
+            held += batch.num_rows
+            if held >= PORTION:
+                yield stars(batch.schema)
+                held = 0
+        if held:
+            yield stars(batch.schema)
 
-def large_star(e: DataFrame, folders: list[str]) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest id of its neighbourhood.
+    return e.mapInArrow(join, e.schema)
 
-    folders: gets the folder that the result depends on.
+
+def neighbourhoods(e: DataFrame) -> DataFrame:
+    """Per node u: mv, its smallest neighbour, and whether it breaks the stars.
+
+    It does if it has two smaller neighbours, or both a smaller and a larger one.
     """
-    n = _both_directions(e)
-    mins, folder = stage_table(e.sparkSession, n.groupBy("u").agg(F.min("v").alias("mv")), "minimums")
-    folders.append(folder)
-    linked = n.join(mins, "u").where(F.col("v") > F.col("u"))
-    return linked.select(F.col("v").alias("hi"), F.least("u", "mv").alias("lo")).distinct()
+    n = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(e.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    up, down = F.count_if(F.col("v") < F.col("u")), F.count_if(F.col("v") > F.col("u"))
+    return n.groupBy("u").agg(F.min("v").alias("mv"), ((up > 1) | ((up > 0) & (down > 0))).alias("unfinished"))
+
+
+def large_star(e: DataFrame, mins: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest id of its neighbourhood (mins: the stored neighbourhoods)."""
+    linked = e.join(mins, e["lo"] == mins["u"])
+    return linked.select("hi", F.least("lo", "mv").alias("lo")).distinct()
 
 
 def small_star(e: DataFrame, folders: list[str]) -> DataFrame:
@@ -62,15 +106,6 @@ def small_star(e: DataFrame, folders: list[str]) -> DataFrame:
     return spokes.unionByName(centre).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    roles = (e.select(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo"))
-             .unionByName(e.select(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo"))))
-    per_node = roles.groupBy("node").agg(F.sum("as_hi").alias("parents"), F.max("as_lo").alias("is_centre"))
-    # After small_star and distinct, a node with two edges up has two parents.
-    bad = per_node.where((F.col("parents") > 1) | ((F.col("parents") > 0) & (F.col("is_centre") == 1)))
-    return bad.limit(1).count() == 0
-
-
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None, src: str = "src", dst: str = "dst",
                          id_col: str = "id") -> DataFrame:
     """(id, component) for every endpoint of `edges` and every `vertices` id.
@@ -80,23 +115,25 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     itself. Ids of any orderable type work.
     """
     spark = edges.sparkSession
-    e, folder = stage_table(spark, _oriented(edges, src, dst), "edges")  # computed once, read by several joins
-    before = [folder]
+    every, _ = stage_table(spark, contracted(_oriented(edges, src, dst)), "edges")  # the only reading of `edges`
+    e, before = every.where(F.col("hi") != F.col("lo")), []
     while True:
-        folders: list[str] = []
-        e, folder = stage_table(spark, small_star(large_star(e, folders), folders), "components")
+        mins, folder = stage_table(spark, neighbourhoods(e), "minimums")
+        if mins.where("unfinished").limit(1).count() == 0:
+            drop_stage(spark, folder)
+            break
+        folders = [folder]
+        e, folder = stage_table(spark, small_star(large_star(e, mins), folders), "components")
         for done in [*folders, *before]:
             drop_stage(spark, done)
         before = [folder]
-        if _is_star_forest(e):
-            break
     # Every node with a link to another node is still on a star edge: leaves
     # carry their centre, and centres label themselves.
     labelled = e.select(F.col("hi").alias(id_col), F.col("lo").alias("component"))
     centres = e.select(F.col("lo").alias(id_col)).distinct().select(id_col, F.col(id_col).alias("component"))
     on_stars = labelled.unionByName(centres)
     # Nodes seen only on self-links or only as vertices are groups of one.
-    alone = edges.where(F.col(src) == F.col(dst)).select(F.col(src).alias(id_col))
+    alone = every.where(F.col("hi") == F.col("lo")).select(F.col("hi").alias(id_col))
     if vertices is not None:
         alone = alone.unionByName(vertices.select(F.col(id_col)))
     alone = (alone.where(F.col(id_col).isNotNull()).distinct().join(on_stars, id_col, "left_anti")

@@ -68,8 +68,12 @@ def region_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_funnel_to_database(spark: SparkSession, data_dir: str, url: str | None = None,
                               table: str = "REGION_FUNNEL", properties: dict[str, str] | None = None) -> DataFrame:
-    """The regional funnel, replacing a database table (embedded Derby when no URL is given)."""
-    report = order_by_region(materialize(spark, funnel_by_region(read_ad_events(spark, data_dir))))
+    """The regional funnel, replacing a database table (embedded Derby when no URL is given).
+
+    The table's last columns are cost and spend, in this order.
+    """
+    rows = funnel_by_region(read_ad_events(spark, data_dir))
+    report = order_by_region(materialize(spark, rows.select(*[c for c in rows.columns if c != "spend"], "spend")))
     target = url or derby_url(local_path(job_folder(spark, "region_funnel_db")))
     write_report_jdbc(report, target, table, "overwrite", properties)
     return report
@@ -272,6 +276,8 @@ SELECT provincename, cityname, valid_requests, ad_requests, bids, wins, impressi
   FROM ad_events GROUP BY 1, 2) ORDER BY 1, 2
 """
 
+REGION_FUNNEL_TABLE_SQL = f"SELECT * EXCLUDE (spend), spend FROM ({REGION_FUNNEL_SQL}) ORDER BY 1, 2"
+
 CHANNEL_FUNNEL_SQL = f"SELECT coalesce(channelid, '') AS channelid, {_INDEPENDENT} FROM ad_events GROUP BY 1"
 DEVICE_TYPE_FUNNEL_SQL = f"SELECT devicetype, {_INDEPENDENT} FROM ad_events GROUP BY 1"
 NETWORK_FUNNEL_SQL = f"SELECT upper(coalesce(networkmannername, '')) AS network, {_INDEPENDENT} FROM ad_events GROUP BY 1"

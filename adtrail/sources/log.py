@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.numbers import lenient_double, lenient_int
 from adtrail.schema import LOG_COLUMNS, LOG_FIELDS, LOG_SCHEMA, N_LOG_FIELDS
+from adtrail.sinks.writers import LOG_PARTITION_COLUMNS
 from adtrail.sources.tables import read_table
 
 
@@ -30,8 +31,16 @@ def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The typed log from Parquet, with its schema enforced."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+    """The typed log from Parquet, with its schema enforced.
+
+    A log stored in one folder per province and city names an empty one by
+    a mark that Spark reads as null; it becomes empty text again.
+    """
+    log = spark.read.schema(LOG_SCHEMA).parquet(path)
+    if log.columns == LOG_COLUMNS:
+        return log
+    in_folders = set(log.columns[-2:]) & set(LOG_PARTITION_COLUMNS)  # Spark puts them last
+    return log.fillna("", subset=sorted(in_folders)).select(*LOG_COLUMNS)
 
 
 def read_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from adtrail.operators import graph
 from adtrail.operators.graph import connected_components
 from adtrail.operators.identity import merge_records, name_components
 from adtrail.sources.identities import parse_tagged_identities
@@ -40,7 +42,10 @@ def test_friend_graph(spark):
     assert got == {n: g[0] for g in groups for n in g}
 
 
-def test_random_graphs_match_union_find(spark):
+@pytest.mark.parametrize("portion", [1_000_000, 1])
+def test_random_graphs_match_union_find(spark, monkeypatch, portion):
+    monkeypatch.setattr(graph, "PORTION", portion)  # at 1, edges are left to the rounds
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", min(portion, 10_000))
     rng = random.Random(3)
     for trial in range(3):
         n = 300
@@ -52,6 +57,7 @@ def test_random_graphs_match_union_find(spark):
         v = spark.createDataFrame([(x,) for x in nodes], "id bigint")
         got = {r.id: r.component for r in connected_components(e, v).collect()}
         assert got == union_find(pairs, nodes)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_string_ids(spark):
