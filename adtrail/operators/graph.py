@@ -37,6 +37,7 @@ from adtrail.session import drop_stage, stage_table
 #: Edges that a task joins in memory at a time.
 PORTION = 1_000_000
 
+
 def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     return e.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import identity as I
+from adtrail.operators.people import keep_people
 from adtrail.operators.profiles import identified_rows, user_profiles
 from adtrail.plans.common import materialize
 from adtrail.plans.ingest import TYPED_LOG_SQL
@@ -15,6 +16,7 @@ from adtrail.session import job_folder
 from adtrail.sinks import write_log, write_profiles_text
 from adtrail.sources.identities import parse_tagged_identities, read_tagged_identities
 from adtrail.sources.log import parse_log_lines, read_ad_events, read_log, read_log_lines
+from adtrail.sources.tables import read_table
 
 
 def parsed_tagged_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +47,15 @@ def log_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.key_components(identified_rows(read_ad_events(spark, data_dir)))
 
 
+def person_ids_by_day(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every device key of the landed log with its person id, kept current day by day.
+
+    folder: where the ids are kept between runs; a run reads only the log of days that it hasn't finished.
+    """
+    landed = identified_rows(read_table(spark, data_dir, "landed_events"))
+    return keep_people(landed, "landed_at", folder or job_folder(spark, "person_ids"))
+
+
 def oversized_identity_components(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Person ids with more than `limit` keys, with their key and row counts."""
     rows = identified_rows(read_ad_events(spark, data_dir))
@@ -177,6 +188,8 @@ comps AS (SELECT id AS key, min(r) AS component FROM reach GROUP BY id)
 
 LOG_IDENTITY_COMPONENTS_SQL = _KEY_COMPONENTS + "SELECT key, component FROM comps"
 
+PERSON_IDS_BY_DAY_SQL = LOG_IDENTITY_COMPONENTS_SQL.replace("ad_events", "landed_events")
+
 OVERSIZED_IDENTITY_COMPONENTS_SQL = _KEY_COMPONENTS + """
 SELECT s.component, s.key_count, r.row_count FROM
   (SELECT component, count(*) AS key_count FROM comps GROUP BY component HAVING count(*) > 50) s

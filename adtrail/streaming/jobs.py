@@ -52,7 +52,7 @@ def stream_ad_events(spark: SparkSession, data_dir: str, max_files_per_trigger:
     return reader.parquet(table)
 
 
-def _run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     # One folder per job and source, stable across restarts of the job.
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
     source = hashlib.sha1(source.encode()).hexdigest()[:12]
@@ -110,7 +110,7 @@ def streaming_region_funnel(spark: SparkSession, data_dir: str, max_files_per_tr
     keys = ["provincename", "cityname"]
     report = funnel(log, [as_text("provincename").alias("provincename"), as_text("cityname").alias("cityname")],
                     "independent", REGION_METRICS)
-    return catch_up(report, folder or _run_folder(spark, "streaming_region_funnel", data_dir), keys)
+    return catch_up(report, folder or run_folder(spark, "streaming_region_funnel", data_dir), keys)
 
 
 def streaming_app_funnel(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -119,7 +119,7 @@ def streaming_app_funnel(spark: SparkSession, data_dir: str, max_files_per_trigg
     entries = app_dictionary_entries(read_app_dictionary(spark, data_dir))
     rows = resolve_app_names(rows_with_app(stream_ad_events(spark, data_dir, max_files_per_trigger)), entries)
     report = funnel(rows, ["app_name"], "exclusive")
-    return catch_up(report, folder or _run_folder(spark, "streaming_app_funnel", data_dir), ["app_name"])
+    return catch_up(report, folder or run_folder(spark, "streaming_app_funnel", data_dir), ["app_name"])
 
 
 def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -131,7 +131,7 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str, max_files_per_tr
     tags = tag_rows(rows, ["user_key"], FAMILIES, apps, stop, areas, weight=F.lit(1).cast("long"),
                     zero_weight_tags=F.slice("keys", 2, F.size("keys")))
     profiles = tags.groupBy("user_key", "tag").agg(F.sum("weight").alias("weight"))
-    return catch_up(profiles, folder or _run_folder(spark, "streaming_user_profiles", data_dir), ["user_key", "tag"])
+    return catch_up(profiles, folder or run_folder(spark, "streaming_user_profiles", data_dir), ["user_key", "tag"])
 
 
 def streaming_event_enrichment(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -141,7 +141,7 @@ def streaming_event_enrichment(spark: SparkSession, data_dir: str, max_files_per
     log = stream_ad_events(spark, data_dir, max_files_per_trigger).select("sessionid", "requestdate", "appid", "appname", "lat", "long")
     enriched = attach_business_area(resolve_app_names(log, entries), read_business_areas(spark, data_dir))
     out = enriched.select("sessionid", "requestdate", "app_name", "geohash", "business_area")
-    folder = folder or _run_folder(spark, "streaming_event_enrichment", data_dir)
+    folder = folder or run_folder(spark, "streaming_event_enrichment", data_dir)
     query = (out.writeStream.format("parquet").option("path", f"{folder}/rows")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)
@@ -160,7 +160,7 @@ def streaming_hourly_funnel(spark: SparkSession, data_dir: str, lateness: str =
                      [F.window("event_time", "1 hour").alias("w")], "independent")
     out = windows.select(instant_to_wall_clock(F.col("w.start")).alias("hour"),
                          *[c for c in windows.columns if c != "w"])
-    folder = folder or _run_folder(spark, "streaming_hourly_funnel", data_dir)
+    folder = folder or run_folder(spark, "streaming_hourly_funnel", data_dir)
     query = (out.writeStream.outputMode("append").format("parquet").option("path", f"{folder}/hours")
              .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     _run_to_end(query)

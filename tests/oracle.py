@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["ad_events", "log_lines", "app_dictionary", "stop_words", "geo_responses", "business_areas",
-          "tagged_identities", "social_users", "social_links", "prior_profiles"]
+          "tagged_identities", "social_users", "social_links", "prior_profiles", "landed_events"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

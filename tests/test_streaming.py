@@ -8,8 +8,9 @@ import subprocess
 import sys
 from pathlib import Path
 
-from adtrail.plans import reports
+from adtrail.plans import audience, reports
 from adtrail.streaming import jobs
+from adtrail.streaming.attribution import streaming_click_attribution
 from helpers import log_rows
 from oracle import normalized
 
@@ -110,3 +111,25 @@ def test_a_new_application_reads_only_new_files(spark, sf001, scratch_dir):
     assert batches_after(third) == 3
     report = jobs.current_rows(spark, f"{scratch_dir}/job", ["provincename", "cityname"]).drop("batch_id")
     assert normalized(report.collect()) == normalized(reports.region_funnel(spark, scratch_dir).select(*report.columns).collect())
+
+
+def test_clicks_meet_impressions_of_earlier_and_later_files(spark, scratch_dir):
+    def land(*events):
+        rows = [{"requestmode": m, "iseffective": 1, "sessionid": s, "requestdate": f"2026-03-07 {t}"} for m, s, t in events]
+        log_rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/ad_events.parquet")
+        return {(r.sessionid, r.requestdate[11:], r.delay_seconds) for r in streaming_click_attribution(
+            spark, scratch_dir, "1 hour", "1 hour", folder=f"{scratch_dir}/job").collect()}
+
+    first = land((2, "a", "10:00:00"), (3, "a", "10:00:05"), (3, "b", "10:00:05"), (2, "c", "10:00:00"), (3, "", "10:00:00"))
+    assert first == {("a", "10:00:05", 5), ("b", "10:00:05", None), ("", "10:00:00", None)}
+    # A later file holds a nearer impression, a click on an earlier one, and one more than an hour after its impression.
+    second = land((2, "a", "10:00:04"), (2, "a", "10:00:06"), (3, "c", "10:30:00"), (2, "b", "09:55:00"), (2, "d", "10:00:00"), (3, "d", "11:30:00"))
+    assert second == {("a", "10:00:05", 1), ("b", "10:00:05", 305), ("", "10:00:00", None), ("c", "10:30:00", 1800), ("d", "11:30:00", None)}
+
+
+def test_streamed_attribution_equals_the_batch_job(spark, sf01, scratch_dir):
+    chunks = _split_log(spark, sf01, scratch_dir, 3)
+    for rows in chunks:
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/ad_events.parquet")
+    streamed = streaming_click_attribution(spark, scratch_dir, "10 days", "10 days", max_files_per_trigger=1)
+    assert normalized(streamed.collect()) == normalized(audience.click_attribution(spark, scratch_dir).collect())
