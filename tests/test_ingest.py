@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from adtrail.schema import LOG_COLUMNS
 from adtrail.sinks import write_log, write_log_partitioned
 from adtrail.sources.dictionaries import app_dictionary_entries, rejected_dictionary_lines
@@ -61,7 +63,8 @@ def test_partition_pruning_on_province(spark, scratch_dir):
     write_log_partitioned(parse_log_lines(_lines(spark, rows)), f"{scratch_dir}/parts")
     df = read_log(spark, f"{scratch_dir}/parts").where("provincename = 'A'")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(provincename" in plan
+    # The condition on the folder's province is decided before any file is opened.
+    assert re.search(r"PartitionFilters: \[[^\]]*provincename#\d+[^\]]* = A\)", plan)
     assert df.count() == 2
 
 
