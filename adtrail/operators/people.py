@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.operators.graph import connected_components
@@ -55,3 +55,59 @@ def keep_people(identified: DataFrame, arrived: str, folder: str) -> DataFrame:
         people.write.parquet(f"{folder}/{day}")
         people = spark.read.parquet(f"{folder}/{day}")
     return people if people is not None else spark.createDataFrame([], "key string, component string")
+
+
+#: Length of a time written with microseconds, with which the names of aged keys begin.
+TIME_LENGTH = 26
+
+
+def aged(key: str, since: str) -> Column:
+    """A key's name with the time since when it is known in front, so that older keys sort first."""
+    time = F.col(since).cast("string")
+    return F.concat(F.rpad(F.when(F.length(time) < 20, F.concat(time, F.lit("."))).otherwise(time), TIME_LENGTH, "0"), F.col(key))
+
+
+def with_known_ages(links: DataFrame, people: DataFrame | None) -> DataFrame:
+    """(src, dst) as aged keys, from links (user_key, key, at). Known keys keep the age they have in `people`."""
+    spark = links.sparkSession
+    links, _ = stage_table(spark, links, "timed-links")
+    names = links.groupBy("key").agg(F.min("at").alias("at")).withColumn("name", aged("key", "at"))
+    if people is not None:
+        known = people.select(F.substr("key", F.lit(TIME_LENGTH + 1)).alias("key"), F.col("key").alias("known"))
+        names = names.join(known, "key", "left").withColumn("name", F.coalesce("known", "name"))
+    names, _ = stage_table(spark, names.select("key", "name"), "aged-keys")
+    return (links.join(names.withColumnRenamed("name", "dst"), "key")
+            .join(names.select(F.col("key").alias("user_key"), F.col("name").alias("src")), "user_key").select("src", "dst"))
+
+
+def keep_oldest_ids(identified: DataFrame, arrived: str, folder: str, files: int = 4) -> DataFrame:
+    """(key, person_id, first_landed) of every key, kept under `folder` as log files land.
+
+    A person's id is its oldest key, so it stays when a newer person turns out to be the same. Rows that arrived at the
+    same time are one file. A run reads the stored ids and the files that landed since, `files` of them at a time;
+    how many makes no difference to the ids. Each update is a table of its own, named for the last file in it.
+    """
+    spark = identified.sparkSession
+    done = finished_tables(spark, folder)
+    people = spark.read.parquet(f"{folder}/{done[-1]}") if done else None
+    landed = F.col(arrived).cast("timestamp_ntz")
+
+    def time(name: str) -> Column:
+        return F.to_timestamp_ntz(F.lit(name), F.lit("yyyy-MM-dd'T'HH-mm-ss.SSSSSS"))
+
+    later = identified.where(landed > time(done[-1])) if done else identified
+    times = sorted(r.at for r in later.select(landed.alias("at")).where("at IS NOT NULL").distinct().collect())  # one for each file
+    names = [f"{t:%Y-%m-%dT%H-%M-%S.%f}" for t in times]
+    for start in range(0, len(names), files):
+        first, last = names[start], names[start:start + files][-1]
+        rows = identified.where(landed.between(time(first), time(last)))
+        links = rows.select("user_key", F.explode("keys").alias("key"), landed.alias("at")).groupBy("user_key", "key").agg(F.min("at").alias("at"))
+        edges = with_known_ages(links, people)
+        people = updated_people(people, edges) if people is not None else connected_components(edges, id_col="key")
+        people.write.parquet(f"{folder}/{last}")
+        people = spark.read.parquet(f"{folder}/{last}")
+    if people is None:
+        return spark.createDataFrame([], "key string, person_id string, first_landed timestamp_ntz")
+    bare = F.lit(TIME_LENGTH + 1)
+    return people.select(F.substr("key", bare).alias("key"), F.substr("component", bare).alias("person_id"),
+                         F.left("key", F.lit(TIME_LENGTH)).cast("timestamp_ntz").alias("first_landed"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators import identity as I
-from adtrail.operators.people import keep_people
+from adtrail.operators.fused import split_people
+from adtrail.operators.people import keep_oldest_ids, keep_people
 from adtrail.operators.profiles import identified_rows, user_profiles
 from adtrail.plans.common import materialize
 from adtrail.plans.ingest import TYPED_LOG_SQL
@@ -56,6 +57,20 @@ def person_ids_by_day(spark: SparkSession, data_dir: str, folder: str | None = N
     return keep_people(landed, "landed_at", folder or job_folder(spark, "person_ids"))
 
 
+def stable_person_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Every device key of the landed log with its person id, which known people keep as files land.
+
+    folder: where the ids are kept between runs; a run reads only files that landed since the last.
+    """
+    landed = identified_rows(read_table(spark, data_dir, "landed_events"))
+    return keep_oldest_ids(landed, "landed_at", folder or job_folder(spark, "stable_person_ids"))
+
+
+def split_fused_persons(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
+    """Every device key with its person before and after links through shared placeholder ids are cut."""
+    return split_people(identified_rows(read_ad_events(spark, data_dir)), share)
+
+
 def oversized_identity_components(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Person ids with more than `limit` keys, with their key and row counts."""
     rows = identified_rows(read_ad_events(spark, data_dir))
@@ -190,6 +205,31 @@ LOG_IDENTITY_COMPONENTS_SQL = _KEY_COMPONENTS + "SELECT key, component FROM comp
 
 PERSON_IDS_BY_DAY_SQL = LOG_IDENTITY_COMPONENTS_SQL.replace("ad_events", "landed_events")
 
+# The oldest key of each component, and the first file that each key was in.
+STABLE_PERSON_IDS_SQL = _KEY_COMPONENTS.replace("ad_events", "landed_events") + f""",
+first AS (SELECT key, min(landed_at) AS first_landed FROM (
+  SELECT unnest({ROW_KEYS_SQL}) AS key, landed_at FROM landed_events) GROUP BY key)
+SELECT key, first_value(key) OVER (PARTITION BY component ORDER BY first_landed, key) AS person_id, first_landed
+FROM comps JOIN first USING (key)
+"""
+
+# Links hold where the circles of both keys have a fifth of their keys in common.
+SPLIT_FUSED_PERSONS_SQL = _KEY_COMPONENTS + """,
+circles AS (SELECT DISTINCT key, unnest(keys) AS other FROM (SELECT unnest(keys) AS key, keys FROM ids)),
+sizes AS (SELECT key, count(*) AS size FROM circles GROUP BY key),
+common AS (
+  SELECT l.key, l.other, count(*) AS n FROM circles l JOIN circles x ON x.key = l.key
+  JOIN circles y ON y.key = l.other AND y.other = x.other GROUP BY ALL),
+held AS (
+  SELECT c.key, c.other FROM common c JOIN sizes a ON a.key = c.key JOIN sizes b ON b.key = c.other
+  WHERE 5 * n >= a.size + b.size - n),
+known(id, r) AS (
+  SELECT key, key FROM held
+  UNION
+  SELECT held.other, known.r FROM known JOIN held ON held.key = known.id WHERE known.r < held.other)
+SELECT key, component, person FROM comps JOIN (SELECT id AS key, min(r) AS person FROM known GROUP BY id) USING (key)
+"""
+
 OVERSIZED_IDENTITY_COMPONENTS_SQL = _KEY_COMPONENTS + """
 SELECT s.component, s.key_count, r.row_count FROM
   (SELECT component, count(*) AS key_count FROM comps GROUP BY component HAVING count(*) > 50) s
