@@ -9,6 +9,7 @@ from adtrail.functions.dates import event_instant, instant_to_wall_clock
 from adtrail.functions.text import non_empty
 from adtrail.operators.funnel import is_click, is_impression
 from adtrail.operators.profiles import click_scores, identified_rows
+from adtrail.operators.reach import daily_reach, reach_of_spans
 from adtrail.plans.common import materialize
 from adtrail.plans.profiles import ROW_KEYS_SQL, user_profiles
 from adtrail.sources.log import read_ad_events
@@ -21,6 +22,11 @@ def advertiser_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.groupBy("advertisersid", "frequency").agg(F.count(F.lit(1)).alias("users"))
 
 
+def reach_by_day_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per advertiser and span of days: impressions, and how many users they reached (estimated), from stored summaries."""
+    return reach_of_spans(materialize(spark, daily_reach(read_ad_events(spark, data_dir)), "daily_reach"))
+
+
 def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click with the latest impression of its session that is not after it, and the delay between them.
 
@@ -64,6 +70,36 @@ SELECT advertisersid, frequency, count(*) AS users FROM (
 GROUP BY ALL
 """
 
+# The exact number of users, which the job estimates.
+REACH_BY_DAY_SPAN_SQL = f"""
+WITH seen AS (
+  SELECT advertisersid, ({ROW_KEYS_SQL})[1] AS user_key,
+    CASE WHEN regexp_full_match(requestdate[:10], '[0-9]{{4}}(-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}}')
+      THEN CAST(try_strptime(replace(requestdate[:10], '/', '-'), '%Y-%m-%d') AS DATE) END AS day
+  FROM ad_events WHERE requestmode = 2 AND iseffective = 1),
+known AS (SELECT * FROM seen WHERE user_key IS NOT NULL AND day IS NOT NULL),
+days AS (SELECT DISTINCT advertisersid, day FROM known)
+SELECT f.advertisersid, f.day AS first_day, l.day AS last_day, count(*) AS impressions, count(DISTINCT user_key) AS users_estimate
+FROM days f JOIN days l ON f.advertisersid = l.advertisersid AND f.day <= l.day
+JOIN known k ON k.advertisersid = f.advertisersid AND k.day BETWEEN f.day AND l.day
+GROUP BY ALL
+"""
+
+# For each impression, those of its user and advertiser in the day before it that had landed by then.
+FREQUENCY_CAP_BREACHES_SQL = f"""
+WITH seen AS (
+  SELECT row_number() OVER () AS rid, landed_at, sessionid, requestdate, ({ROW_KEYS_SQL})[1] AS user_key, advertisersid,
+    CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}(-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime(replace(requestdate, '/', '-'), '%Y-%m-%d %H:%M:%S') END AS seen_at
+  FROM landed_events WHERE requestmode = 2 AND iseffective = 1),
+timely AS (SELECT * FROM seen WHERE user_key IS NOT NULL AND seen_at BETWEEN landed_at - INTERVAL 72 HOURS AND landed_at),
+counted AS (
+  SELECT a.rid, count(*) AS earlier FROM timely a JOIN timely b ON a.user_key = b.user_key AND a.advertisersid = b.advertisersid
+    AND b.landed_at <= a.landed_at AND b.seen_at < a.seen_at AND b.seen_at >= a.seen_at - INTERVAL 24 HOURS GROUP BY a.rid)
+SELECT landed_at, sessionid, requestdate, user_key, advertisersid, coalesce(earlier, 0) AS earlier, coalesce(earlier, 0) >= 3 AS over_cap
+FROM timely LEFT JOIN counted USING (rid)
+"""
+
 # Each click with the latest earlier or simultaneous impression of its session.
 CLICK_ATTRIBUTION_SQL = """
 WITH timed AS (

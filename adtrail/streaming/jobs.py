@@ -24,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from adtrail.functions.dates import event_instant, instant_to_wall_clock
 from adtrail.functions.text import as_text
@@ -39,19 +40,30 @@ from adtrail.session import finished_tables, stable_folder
 from adtrail.sources.dictionaries import app_dictionary_entries, read_app_dictionary, read_stop_words
 
 
-def stream_ad_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """ad_events as a stream: new files of the table are picked up as they land."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str | StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream: new files of the table are picked up as they land."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = f"{data_dir.rstrip('/')}/ad_events.parquet"
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
     local = table[len("file:"):] if table.startswith("file:") else table
     if "://" not in table and not os.path.isdir(local):
         # A table stored as one file: watch its folder for that file name.
-        return reader.option("pathGlobFilter", "ad_events.parquet").parquet(data_dir)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(table)
 
 
+def stream_ad_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The typed log as a stream."""
+    return stream_table(spark, data_dir, "ad_events", LOG_SCHEMA, max_files_per_trigger)
+
+
+def stream_landed_events(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log as it landed, with the time landed_at of each file, as a stream."""
+    schema = StructType([StructField("landed_at", TimestampNTZType()), *LOG_SCHEMA.fields])
+    return stream_table(spark, data_dir, "landed_events", schema, max_files_per_trigger)
+
+
 def run_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     # One folder per job and source, stable across restarts of the job.
     source = data_dir if "://" in data_dir else os.path.abspath(data_dir)
