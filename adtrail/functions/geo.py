@@ -115,3 +115,20 @@ def with_geohash_of_text(df: DataFrame, lat: str = "lat", long: str = "long", ou
     df = df.withColumn(la, coordinate(lat)).withColumn(lo, coordinate(long))
     only_if = None if box is None else in_box_numbers(F.col(la), F.col(lo), box)
     return with_geohash(df, F.col(la), F.col(lo), out, precision, only_if).drop(la, lo)
+
+
+def _every_second_bit(code: Column) -> Column:
+    return code.bitwiseAND(F.lit(_SPREAD_STEPS[-1][1]))
+
+
+def with_cell_centre(df: DataFrame, geohash: str, lat: str, long: str) -> DataFrame:
+    """df plus the latitude and longitude of the centres of its 8-character cells."""
+    digits = F.translate(F.col(geohash), GEOHASH_ALPHABET, "0123456789abcdefghijklmnopqrstuv")  # usual digits of base 32
+    code = F.conv(digits, 32, 10).cast("long")
+    df = df.withColumn(lat, _every_second_bit(code)).withColumn(long, _every_second_bit(F.shiftright(code, 1)))
+    masks = [mask for _, mask in _SPREAD_STEPS]
+    for (shift, _), mask in zip(reversed(_SPREAD_STEPS), reversed([0x00000000FFFFFFFF, *masks[:-1]]), strict=True):
+        for c in (lat, long):
+            df = df.withColumn(c, F.col(c).bitwiseOR(F.shiftright(c, shift)).bitwiseAND(F.lit(mask)))
+    cells = float(1 << 20)
+    return df.withColumn(lat, (F.col(lat) + 0.5) * (180 / cells) - 90).withColumn(long, (F.col(long) + 0.5) * (360 / cells) - 180)

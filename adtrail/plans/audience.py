@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.dates import event_instant, instant_to_wall_clock
+from adtrail.functions.keys import identity_keys
 from adtrail.functions.text import non_empty
+from adtrail.operators.bursts import click_peaks, sources
 from adtrail.operators.funnel import is_click, is_impression
+from adtrail.operators.inventory import tag_combinations
 from adtrail.operators.profiles import click_scores, identified_rows
 from adtrail.operators.reach import daily_reach, reach_of_spans
+from adtrail.operators.tags import tag_rows
 from adtrail.plans.common import materialize
-from adtrail.plans.profiles import ROW_KEYS_SQL, user_profiles
+from adtrail.plans.profiles import ROW_KEYS_SQL, SideTables, user_profiles
 from adtrail.sources.log import read_ad_events
 
 
@@ -52,6 +56,21 @@ def click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.unionByName(unmatched)
 
 
+def click_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and address that clicks: its clicks, and the most within 60 minutes. A replayed row is one click."""
+    log = read_ad_events(spark, data_dir).where(is_click()).distinct()
+    timed = log.select(F.unix_seconds(event_instant("requestdate")).alias("at"), F.inline(sources(F.get(identity_keys(), 0), F.col("ip"))))
+    peaks = click_peaks(timed.where("at IS NOT NULL"))
+    return peaks.withColumn("peak_start", instant_to_wall_clock(F.timestamp_seconds("peak_start")))
+
+
+def targeting_inventory(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Sets of tags that at least min_share of all events carry together, with their number and lift."""
+    side = SideTables(spark, data_dir)
+    log = read_ad_events(spark, data_dir).withColumn("event", F.monotonically_increasing_id())
+    return tag_combinations(tag_rows(log, ["event"], apps=side.apps, stop_words=side.stop_words, areas=side.areas), min_share)
+
+
 def click_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: whether they clicked, and how much their tags resemble those of users who did (0 to 1)."""
     clicked = identified_rows(read_ad_events(spark, data_dir)).groupBy("user_key").agg(
@@ -85,6 +104,23 @@ JOIN known k ON k.advertisersid = f.advertisersid AND k.day BETWEEN f.day AND l.
 GROUP BY ALL
 """
 
+# At each click, the clicks of its source in the 60 minutes from then on.
+CLICK_BURSTS_SQL = f"""
+WITH clicked AS (
+  SELECT ({ROW_KEYS_SQL})[1] AS user_key, ip,
+    CASE WHEN regexp_full_match(requestdate, '[0-9]{{4}}(-[0-9]{{2}}-|/[0-9]{{2}}/)[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+      THEN try_strptime(replace(requestdate, '/', '-'), '%Y-%m-%d %H:%M:%S') END AS seen_at
+  FROM (SELECT DISTINCT * FROM ad_events WHERE requestmode = 3 AND iseffective = 1)),
+by_source AS (
+  SELECT 'device' AS kind, user_key AS source, seen_at FROM clicked UNION ALL SELECT 'address', ip, seen_at FROM clicked),
+ahead AS (
+  SELECT *, count(*) OVER (PARTITION BY kind, source ORDER BY seen_at RANGE BETWEEN CURRENT ROW AND INTERVAL 3599 SECONDS FOLLOWING) AS n
+  FROM by_source WHERE source <> '' AND seen_at IS NOT NULL)
+SELECT kind, source, clicks, n AS peak_clicks, seen_at AS peak_start
+FROM (SELECT *, count(*) OVER (PARTITION BY kind, source) AS clicks FROM ahead)
+QUALIFY row_number() OVER (PARTITION BY kind, source ORDER BY n DESC, seen_at) = 1
+"""
+
 # For each impression, those of its user and advertiser in the day before it that had landed by then.
 FREQUENCY_CAP_BREACHES_SQL = f"""
 WITH seen AS (

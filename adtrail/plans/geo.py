@@ -13,6 +13,7 @@ from adtrail.functions.geo import in_box
 from adtrail.functions.replies import area_list_name, poi_fallback_name
 from adtrail.functions.text import as_text, non_empty
 from adtrail.operators import geo as G
+from adtrail.operators.nearest_cells import nearest_known_cells
 from adtrail.session import job_folder
 from adtrail.sinks import write_snapshot
 from adtrail.sources.log import read_ad_events
@@ -76,6 +77,12 @@ def events_with_business_area(spark: SparkSession, data_dir: str) -> DataFrame:
         "sessionid", "requestdate", "lat", "long", "geohash", "business_area")
 
 
+def nearest_business_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the log with the nearest cell that the area dictionary names."""
+    cells = G.with_located_cell(read_ad_events(spark, data_dir).select("lat", "long")).select("geohash")
+    return nearest_known_cells(cells, read_business_areas(spark, data_dir))
+
+
 def ungeocoded_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-bounds coordinates with no successful stored reply, with their row counts."""
     counts = (read_ad_events(spark, data_dir).where(in_box("lat", "long"))
@@ -245,3 +252,24 @@ SELECT sessionid, requestdate,
   geohash, a.area AS business_area
 FROM cells LEFT JOIN dict d ON cells.appid = d.appid LEFT JOIN {_AREAS} a ON cells.geohash = a.cell
 """
+
+# Every cell against every known cell, by the haversine formula.
+NEAREST_BUSINESS_AREAS_SQL = f"""
+WITH {_cells_sql("(SELECT lat, long FROM ad_events)", _BOX)},
+centres AS (
+  SELECT geohash,
+    radians((list_sum(list_transform(range(20), lambda i: ((code >> (2 * i)) & 1) << i)) + 0.5) * 180 / 1048576 - 90) AS la,
+    radians((list_sum(list_transform(range(20), lambda i: ((code >> (2 * i + 1)) & 1) << i)) + 0.5) * 360 / 1048576 - 180) AS lo
+  FROM (SELECT geohash, list_sum(list_transform(range(8), lambda k: CAST(
+          instr('0123456789bcdefghjkmnpqrstuvwxyz', geohash[k + 1]) - 1 AS BIGINT) << (35 - 5 * k)))::BIGINT AS code
+        FROM (SELECT geohash FROM cells WHERE geohash IS NOT NULL UNION SELECT geohash FROM business_areas
+              WHERE regexp_full_match(geohash, '[0123456789bcdefghjkmnpqrstuvwxyz]{{8}}')))),
+known AS (SELECT c.*, a.area FROM centres c JOIN {_AREAS} a ON a.cell = c.geohash WHERE a.area <> ''),
+wanted AS (SELECT * FROM centres WHERE geohash IN (SELECT geohash FROM cells)),
+distances AS (
+  SELECT w.geohash, k.geohash AS known_cell, k.area AS business_area, CAST(round(2 * 6371000 * asin(least(1, sqrt(
+    sin((k.la - w.la) / 2) ** 2 + cos(k.la) * cos(w.la) * sin((k.lo - w.lo) / 2) ** 2)))) AS BIGINT) AS distance_m
+  FROM wanted w LEFT JOIN known k ON true)
+SELECT geohash, known_cell, business_area, distance_m FROM distances
+QUALIFY row_number() OVER (PARTITION BY geohash ORDER BY distance_m, known_cell) = 1
+"""
