@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.text import non_empty
 from adtrail.operators.graph import connected_components
 from adtrail.schema import HASHED_ID_PREFIXES, PLAIN_ID_PREFIXES
+from adtrail.session import stage_table
 
 
 def record_edges(records: DataFrame) -> DataFrame:
@@ -53,6 +54,21 @@ def merge_records(records: DataFrame, components: DataFrame | None = None) -> Da
             .select("component", "names", F.coalesce("tags", empty).alias("tags")))
 
 
+def person_profiles(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """(person, tag, weight): the tags of a person's identity records and of the stored profiles of all its keys.
+
+    A profile whose key is in no record is a person of its own. Rows of weight 0 only name other keys, and are left out.
+    Weights are summed per key first, so a key shared by many devices meets its person as one row for each tag.
+    """
+    components, _ = stage_table(records.sparkSession, name_components(records), "name-components")
+    tagged = (records.where(F.size("names") > 0).select(F.get("names", F.lit(0)).alias("name"), F.explode("tags").alias("t"))
+              .select("name", "t.tag", F.col("t.weight").cast("double").alias("weight")))
+    stored = profiles.where(F.col("weight") != 0).select(F.col("user_key").alias("name"), "tag", F.col("weight").cast("double").alias("weight"))
+    per_key = tagged.unionByName(stored).groupBy("name", "tag").agg(F.sum("weight").alias("weight"))
+    return (per_key.join(components, "name", "left").groupBy(F.coalesce("component", "name").alias("person"), "tag")
+            .agg(F.sum("weight").alias("weight")))
+
+
 def event_key_edges(identified: DataFrame) -> DataFrame:
     """(src, dst): each event's user key linked to each of its keys."""
     return identified.select(F.col("user_key").alias("src"), F.explode("keys").alias("dst")).distinct()

@@ -15,7 +15,7 @@ from adtrail.plans.profiles import ROW_KEYS_SQL, USER_PROFILES_SQL, SideTables
 from adtrail.schema import PLAIN_ID_PREFIXES
 from adtrail.session import job_folder
 from adtrail.sinks import write_log, write_profiles_text
-from adtrail.sources.identities import parse_tagged_identities, read_tagged_identities
+from adtrail.sources.identities import parse_tagged_identities, read_tagged_identities, read_tagged_identities_text
 from adtrail.sources.log import parse_log_lines, read_ad_events, read_log, read_log_lines
 from adtrail.sources.tables import read_table
 
@@ -43,6 +43,16 @@ def identity_tag_merge(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.parquet(target)
 
 
+def merge_identity_file(spark: SparkSession, identities: str, profiles: DataFrame, output: str) -> DataFrame:
+    """Merge the people of an identity text file with stored tag profiles, and write one profile per person to `output`.
+
+    identities: path of text with one record per line. profiles: (user_key, tag, weight).
+    """
+    records = parse_tagged_identities(read_tagged_identities_text(spark, identities))
+    I.person_profiles(records, profiles).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 def log_identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device key of the log with its person id, linking keys seen on one event."""
     return I.key_components(identified_rows(read_ad_events(spark, data_dir)))
@@ -189,6 +199,16 @@ FROM (SELECT component, string_agg(name, '-' ORDER BY name) AS names FROM comps
 LEFT JOIN tag_lists t USING (component)
 """
 
+# Tags of a person's lines and of the stored profiles of all its names.
+PERSON_PROFILES_SQL = _NAME_COMPONENTS + """,
+entries AS (
+  SELECT first AS name, t.tag AS tag, CAST(t.weight AS DOUBLE) AS weight
+  FROM (SELECT names[1] AS first, unnest(tags) AS t FROM parsed WHERE len(names) > 0)
+  UNION ALL SELECT user_key, tag, weight FROM prior_profiles WHERE weight <> 0)
+SELECT coalesce(component, name) AS person, tag, sum(weight) AS weight
+FROM entries LEFT JOIN comps USING (name) GROUP BY ALL
+"""
+
 _KEY_COMPONENTS = f"""
 WITH RECURSIVE ids AS (
   SELECT keys FROM (SELECT {ROW_KEYS_SQL} AS keys FROM ad_events) WHERE len(keys) > 0),
