@@ -14,7 +14,9 @@ that of the word's kind, times the word's share in its kind.
 Neither counts nor tree are ever sent whole. Documents are dealt into buckets, SHARE for each of
 spark.sql.shuffle.partitions. Each bucket asks for the sums of its own words, phrases and
 contexts, packed by ranges of their hashes, and gets them back. A phrase is only asked for if
-all but its last word is a candidate, so phrases are counted from short to long.
+all but its last word is a candidate, so phrases are counted from short to long. Nor is it asked for if
+all but its first word occurs in no other bucket, in documents to learn from or others, or is never
+used in those to learn from: its own bucket then has all its uses.
 
 Defined cases: a null or empty text is only its end, which is a token; a table without training documents gives
 every token the same probability; repeated rows are scored alike and counted each; other columns are ignored.
@@ -44,9 +46,32 @@ LEAST = 8
 SHARE = 4
 KINDS = 256
 PREFIX = 3
+CONTEXT_SUMS = 4
 END = np.uint64(KINDS - 1)  # no word has this name, as the last kind is its alone
 
 
+def squeezed(values: np.ndarray) -> bytes:
+    """An array's bytes, compressed with bytes of the same rank together: those of small numbers are mostly zero."""
+    raw = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + (pa.compress(raw, "zstd", asbytes=True) if raw else b"")
+
+
+def restored(data: bytes, kind: type) -> np.ndarray:
+    """The array that was squeezed, in one dimension."""
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    raw = pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, size // width).T).reshape(-1).view(kind)
+
+
+def squeezed_names(names: np.ndarray) -> bytes:
+    """Names in ascending order, as the steps between them."""
+    return squeezed(np.diff(names, prepend=np.uint64(0)))
+
+
+def restored_names(data: bytes) -> np.ndarray:
+    return np.cumsum(restored(data, np.uint64), dtype=np.uint64)
+
+
 class _Tokens(dict):
     """A word's name: a hash whose lowest byte is its kind, by its first letters."""
 
@@ -83,10 +108,10 @@ def _tokenised(docs: pa.Table) -> pa.Table:
         parts.append((own, at.astype(np.int32)))
         ends.append(np.diff(stops, prepend=0))
         words = np.union1d(words, own)
-    places = [np.searchsorted(words, own).astype(np.int32)[at].tobytes() for own, at in parts]
+    places = np.concatenate([np.searchsorted(words, own).astype(np.int32)[at] for own, at in parts])
     return pa.table({"bucket": docs.column("bucket")[:1], "ranges": docs.column("ranges")[:1],
                      "ids": pa.array([docs.column("doc_id").to_pylist()], pa.list_(pa.int64())), "learn": [np.asarray(docs.column("learn")).tobytes()],
-                     "ends": [np.cumsum(np.concatenate(ends)).tobytes()], "words": [words.tobytes()], "tokens": [b"".join(places)]})
+                     "ends": [np.cumsum(np.concatenate(ends)).tobytes()], "words": [squeezed_names(words)], "tokens": [squeezed(places)]})
 
 
 def _sums(names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,28 +127,38 @@ def _asked(bucket: int, ranges: int, names: np.ndarray, sums: np.ndarray, part:
     """A bucket's own sums for its names, a row for each range of hashes. Each part has ranges of its own."""
     cuts = [0, *np.searchsorted(names, np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)), len(names)]
     return pa.table({"bucket": pa.array([bucket] * ranges, pa.int64()), "range": pa.array(range(part * ranges, (part + 1) * ranges), pa.int64()),
-                     "names": [names[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                     "sums": [sums[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
+                     "names": [squeezed_names(names[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
+                     "sums": [squeezed(sums[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
 
 
 ANSWERED = "bucket long, range long, sums binary"
 
 
+def _retained(sums: np.ndarray) -> np.ndarray:
+    """Each context's number of different next words if it is retained, else 0, from the sums of _ask_contexts."""
+    types, once, diverging, n = sums.T
+    types = np.maximum(np.round(types), 1)
+    return np.where(diverging + once * np.log(types) > n * np.log(n - 1 + types), types, 0)
+
+
 def _answered(width: int) -> Callable[[pa.Table], pa.Table]:
-    """Total sums for every bucket's names of one range, in the order asked; bucket -1 gets the uses and types by kind."""
+    """Total sums for every bucket's names of one range, in the order asked; bucket -1 gets the uses and types by kind.
+
+    Sums of contexts are answered by what _retained makes of them.
+    """
 
     def answer(asked: pa.Table) -> pa.Table:
         asked = asked.sort_by("bucket")
-        names = [np.frombuffer(x, np.uint64) for x in asked.column("names").to_pylist()]
-        sums = np.concatenate([np.frombuffer(x).reshape(-1, width) for x in asked.column("sums").to_pylist()])
+        names = [restored_names(x) for x in asked.column("names").to_pylist()]
+        sums = np.concatenate([restored(x, np.float64).reshape(-1, width) for x in asked.column("sums").to_pylist()])
         known, at = np.unique(np.concatenate(names), return_inverse=True)
         total = np.stack([np.bincount(at, column, len(known)) for column in sums.T], 1)
-        answers = np.split(total[at], np.cumsum([len(n) for n in names])[:-1])
+        answers = np.split((_retained(total) if width == CONTEXT_SUMS else total)[at], np.cumsum([len(n) for n in names])[:-1])
         kind = (known & np.uint64(0xFF)).astype(np.int64)
         whole = np.stack([np.bincount(kind, x, KINDS) for x in (total[:, 0], total[:, 0] > 0)])
         return pa.table({"bucket": pa.array([*asked.column("bucket").to_pylist(), -1], pa.int64()),
                          "range": pa.array([asked.column("range")[0].as_py()] * (len(names) + 1), pa.int64()),
-                         "sums": [*(a.tobytes() for a in answers), whole.tobytes()]})
+                         "sums": [*map(squeezed, answers), squeezed(whole)]})
 
     return answer
 
@@ -134,48 +169,65 @@ class Bucket:
     def __init__(self, row: pa.Table, answers: pa.Table | None = None):
         first = row.to_pylist()[0]
         self.number, self.ranges, self.ids = first["bucket"], first["ranges"], first["ids"]
-        self.words, self.at = np.frombuffer(first["words"], np.uint64), np.frombuffer(first["tokens"], np.int32)
+        self.words, self.at = restored_names(first["words"]), restored(first["tokens"], np.int32)
         self.ends = np.frombuffer(first["ends"], np.int64)
         self.starts = np.r_[0, self.ends[:-1]]
         sizes = self.ends - self.starts
         self.place = np.arange(len(self.at)) - np.repeat(self.starts, sizes)
         self.learn = np.repeat(np.frombuffer(first["learn"], bool), sizes)
-        parts: dict[tuple[int, int], list[bytes]] = {}
+        parts: dict[tuple[int, int], list[np.ndarray]] = {}
         for x in answers.sort_by([("step", "ascending"), ("range", "ascending")]).to_pylist() if answers is not None else []:
-            parts.setdefault((x["step"], x["range"] // self.ranges), []).append(x["sums"])
-        self.answers = {key: np.frombuffer(b"".join(x)) for key, x in parts.items()}
+            parts.setdefault((x["step"], x["range"] // self.ranges), []).append(restored(x["sums"], np.float64))
+        self.answers = {key: np.concatenate(x) for key, x in parts.items()}
         if answers is not None:
             self.kind = (self.words & np.uint64(0xFF)).astype(np.int64)[self.at]
             self.kind_uses, self.kind_types = self.answers[-1, 0].reshape(2, KINDS)
-            self.uses = self.answers[0, 0][self.at]
+            self.uses, self.occurrences = self.answers[0, 0].reshape(-1, 2)[self.at].T
 
     def levels(self, kinds: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """For contexts of one word, two words and so on: tokens that have a candidate before them, its name
-        and uses, and the names of the phrases that end with these tokens, with their uses if they are known.
-        With kinds, all this is about the words' kinds.
+        and uses, and the uses of the phrases that end with these tokens. The last level is that to ask for: it has the
+        names of phrases that may occur in other buckets, with their counts in this one. With kinds, all this is about the words' kinds.
         """
-        names = mix(np.arange(KINDS, dtype=np.uint64))[self.kind] if kinds else mix(self.words)[self.at]
-        phrase, uses = names, self.kind_uses[self.kind] if kinds else self.uses
+        word = self.kind if kinds else self.at
+        names = mix(np.arange(KINDS, dtype=np.uint64))[word] if kinds else mix(self.words)[word]
+        phrase, uses = names, self.kind_uses[word] if kinds else self.uses
+        settled = uses == 0  # no other bucket has uses of what ends here, or asks for them
+        if not kinds:
+            settled |= self.occurrences == np.bincount(word)[word]
         for depth in range(1, (KIND_DEPTH if kinds else DEPTH) + 1):
             # The last token is an end, which also stands before the first text.
             here = np.flatnonzero((np.roll(uses, 1) >= LEAST) & (self.place >= depth - 1))
             context, n = phrase[here - 1], uses[here - 1]
             ending = mix(context * np.uint64(3) + names[here] + np.uint64(depth))
+            known, at = np.unique(ending, return_inverse=True)
+            counts = _counts(at, self.learn[here], len(known))
+            elsewhere = np.zeros(len(known), bool)
+            elsewhere[at[~settled[here]]] = True
             found = self.answers.get((depth, kinds))
-            if found is not None:
-                found = found[np.unique(ending, return_inverse=True)[1]]
-            yield here, context, n, ending, found
             if found is None:
+                yield here, context, n, (known[elsewhere], counts[elsewhere]), None
                 return
-            phrase, uses = np.zeros_like(names), np.zeros(len(names))
-            phrase[here], uses[here] = ending, found
+            alone = ~elsewhere
+            found = found.reshape(-1, 2)
+            alone[elsewhere] = (found[:, 1] == counts[elsewhere, 1]) | (found[:, 0] == 0)
+            counts[elsewhere] = found
+            total = counts[at, 0]
+            yield here, context, n, None, total
+            phrase, uses, settled = np.zeros_like(names), np.zeros(len(names)), np.zeros(len(names), bool)
+            phrase[here], uses[here], settled[here] = ending, total, alone[at]
+
+
+def _counts(at: np.ndarray, learn: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` names: its uses in documents to learn from, and its occurrences in all."""
+    return np.stack([np.bincount(at, learn, size), np.bincount(at, minlength=size)], 1).astype(float)
 
 
 def _ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(len(batch)):
             b = Bucket(pa.table(batch.slice(i, 1)))
-            yield from _asked(b.number, b.ranges, b.words, np.bincount(b.at, b.learn, len(b.words)).astype(float)).to_batches()
+            yield from _asked(b.number, b.ranges, b.words, _counts(b.at, b.learn, len(b.words))).to_batches()
 
 
 def _ask_phrases(row: pa.Table, answers: pa.Table) -> pa.Table:
@@ -183,14 +235,14 @@ def _ask_phrases(row: pa.Table, answers: pa.Table) -> pa.Table:
     b = Bucket(row, answers)
     out = []
     for kinds in (False, True):
-        for here, _, _, ending, found in b.levels(kinds):
-            if found is None:
-                out.append(_asked(b.number, b.ranges, *_sums(ending, b.learn[here]), int(kinds)))
+        for _, _, _, phrases, _ in b.levels(kinds):
+            if phrases is not None:
+                out.append(_asked(b.number, b.ranges, *phrases, int(kinds)))
     return pa.concat_tables(out)
 
 
 def _ask_contexts(row: pa.Table, answers: pa.Table) -> pa.Table:
-    """Ask for each context's number of different next words, its next words used once, and how the others diverge.
+    """Ask for each context's number of different next words, its next words used once, how the others diverge, and its uses.
 
     Divergence is the sum, over uses of next words used again, of the logarithm of their other
     uses less that of the word's probability after the suffix.
@@ -202,7 +254,7 @@ def _ask_contexts(row: pa.Table, answers: pa.Table) -> pa.Table:
         for level, (here, context, n, _, uses) in enumerate(b.levels(kinds)):
             learned, c = b.learn[here], np.maximum(uses, 1)
             diverging = np.log(np.maximum(c - 1, 1)) - np.log(np.where(learned, before[here], 1))
-            sums = _sums(context, learned / c, learned & (c == 1), np.where(learned & (c > 1), diverging, 0))
+            sums = _sums(context, learned / c, learned & (c == 1), np.where(learned & (c > 1), diverging, 0), learned)
             out.append(_asked(b.number, b.ranges, *sums, 2 * level + kinds))
             before[here] = uses / n
     return pa.concat_tables(out)
@@ -212,11 +264,8 @@ def _smoothed(b: Bucket, kinds: bool, plain: np.ndarray) -> np.ndarray:
     """Each token's (or its kind's) probability in its longest retained context; plain: that without context."""
     out = plain.copy()
     for level, (here, context, n, _, c) in enumerate(b.levels(kinds)):
-        facts = b.answers[DEPTH + 1, 2 * level + kinds].reshape(-1, 3)
-        types, once, diverging = facts[np.unique(context, return_inverse=True)[1]].T
-        types = np.maximum(np.round(types), 1)
-        kept = diverging + once * np.log(types) > n * np.log(n - 1 + types)
-        out[here] = np.where(kept, (c + types * out[here]) / (n + types), out[here])
+        types = b.answers[DEPTH + 1, 2 * level + kinds][np.unique(context, return_inverse=True)[1]]
+        out[here] = np.where(types > 0, (c + types * out[here]) / (n + types), out[here])
     return out
 
 
@@ -251,19 +300,19 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
 
     dealt = staged(texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
 
-    def answered(asked: DataFrame, step: int, width: int = 1) -> DataFrame:
+    def answered(asked: DataFrame, step: int, width: int = 2) -> DataFrame:
         return staged(asked.groupBy("range").applyInArrow(_answered(width), ANSWERED), "token-sums").withColumn("step", F.lit(step))
 
     def with_answers(function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         return dealt.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(function, schema)
 
     words = answered(dealt.mapInArrow(_ask_words, ASKED), 0)
-    whole = np.sum([np.frombuffer(r.sums) for r in words.where("bucket = -1").select("sums").collect()] or [np.zeros(2 * KINDS)], 0).tobytes()
+    whole = squeezed(np.sum([restored(r.sums, np.float64) for r in words.where("bucket = -1").select("sums").collect()] or [np.zeros(2 * KINDS)], 0))
     known = words.where("bucket >= 0").unionByName(dealt.select(
         "bucket", F.lit(0).cast("long").alias("range"), F.lit(bytearray(whole)).alias("sums"), F.lit(-1).alias("step")))
     for depth in range(1, DEPTH + 1):
         known = known.unionByName(answered(with_answers(_ask_phrases, ASKED), depth).where("bucket >= 0"))
-    known = known.unionByName(answered(with_answers(_ask_contexts, ASKED), DEPTH + 1, 3).where("bucket >= 0"))
+    known = known.unionByName(answered(with_answers(_ask_contexts, ASKED), DEPTH + 1, CONTEXT_SUMS).where("bucket >= 0"))
     scores, _ = stage_table(spark, with_answers(_score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
     for folder in folders:
         drop_stage(spark, folder)

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 from math import log10
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from adtrail.llm import suffix_tree
 from adtrail.llm.suffix_tree import scored
 
 
@@ -53,3 +55,34 @@ def test_rare_phrases_are_learned(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {x.doc_id: x.score for x in scored(docs, F.col("doc_id") < 10_000).collect()}
     assert sum(got[10_000 + i] > got[20_000 + i] + 1 for i in range(1600)) > 1500
+
+
+def test_phrases_of_a_single_bucket_are_not_exchanged():
+    """Words that no other bucket has are asked for once; their phrases, longer and more in number, never are."""
+    r = random.Random(3)
+    texts = [" ".join(f"w{r.randrange(300)}" for _ in range(400)) for _ in range(100)]
+    docs = pa.table({"bucket": [0] * 100, "ranges": [2] * 100, "doc_id": range(100), "text": texts, "learn": [True] * 100})
+    row = suffix_tree._tokenised(docs)
+    asked = pa.Table.from_batches(suffix_tree._ask_words(iter(row.to_batches())))
+
+    def answers(asked: pa.Table, step: int) -> pa.Table:
+        parts = [suffix_tree._answered(2)(asked.slice(i, 1)) for i in range(len(asked))]
+        return pa.concat_tables(parts).append_column("step", pa.array([step] * 2 * len(asked)))
+
+    words = answers(asked, 0).to_pylist()
+    whole = next(x for x in words if x["bucket"] == -1)
+    halves = [suffix_tree.restored(x["sums"], float) for x in words if x["bucket"] == -1]
+    known = [x for x in words if x["bucket"] >= 0] + [whole | {"bucket": 0, "range": 0, "step": -1, "sums": suffix_tree.squeezed(sum(halves))}]
+    phrases = suffix_tree._ask_phrases(row, pa.Table.from_pylist(known))
+    of_words = [x["names"] for x in phrases.to_pylist() if x["range"] < 2]  # the other ranges are for kinds
+    assert len(of_words) == 2 and not any(len(suffix_tree.restored_names(x)) for x in of_words)
+
+
+def test_held_out_texts_find_phrases_that_one_document_has(spark):
+    """Each held-out text repeats a phrase of a single other document, whose last two words are together nowhere else."""
+    filler = [(i, "a b c d e " * 5) for i in range(40)]
+    phrases = [(100 + i, f"a b x{i}") for i in range(60)]
+    again, others = [(200 + i, t) for i, (_, t) in enumerate(phrases)], [(300 + i, f"a b y{i}") for i in range(60)]
+    docs = spark.createDataFrame(filler + phrases + again + others, "doc_id long, text string")
+    got = {x.doc_id: x.score for x in scored(docs, F.col("doc_id") < 200).collect()}
+    assert all(got[200 + i] == pytest.approx(got[100 + i]) and got[200 + i] > got[300 + i] for i in range(60))
