@@ -16,7 +16,8 @@ solves small graphs and shrinks large ones.
 A node with a huge degree (a placeholder id shared by many devices) costs
 one grouped minimum, combined on the map side, and one join. The minimums are
 written out before the join; only then can adaptive execution split the
-node's edges.
+node's edges. All joins are merge joins: both sides grow with the graph, and a
+broadcast would pass one of them whole through Spark's driver in every round.
 
 Edges are kept as (hi, lo) pairs with hi > lo. The loop stops when the
 edges form stars: every node has at most one smaller neighbour and no
@@ -92,7 +93,7 @@ def neighbourhoods(e: DataFrame) -> DataFrame:
 
 def large_star(e: DataFrame, mins: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest id of its neighbourhood (mins: the stored neighbourhoods)."""
-    linked = e.join(mins, e["lo"] == mins["u"])
+    linked = e.join(mins.hint("merge"), e["lo"] == mins["u"])
     return linked.select("hi", F.least("lo", "mv").alias("lo")).distinct()
 
 
@@ -101,7 +102,7 @@ def small_star(e: DataFrame, folders: list[str]) -> DataFrame:
     e, edges = stage_table(e.sparkSession, e, "large-stars")
     mins, folder = stage_table(e.sparkSession, e.groupBy("hi").agg(F.min("lo").alias("m")), "minimums")
     folders += [edges, folder]
-    spokes = (e.join(mins, "hi").where(F.col("lo") != F.col("m"))
+    spokes = (e.join(mins.hint("merge"), "hi").where(F.col("lo") != F.col("m"))
               .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
     centre = mins.select("hi", F.col("m").alias("lo"))
     return spokes.unionByName(centre).distinct()
@@ -137,6 +138,6 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
     alone = every.where(F.col("hi") == F.col("lo")).select(F.col("hi").alias(id_col))
     if vertices is not None:
         alone = alone.unionByName(vertices.select(F.col(id_col)))
-    alone = (alone.where(F.col(id_col).isNotNull()).distinct().join(on_stars, id_col, "left_anti")
+    alone = (alone.where(F.col(id_col).isNotNull()).distinct().join(on_stars.hint("merge"), id_col, "left_anti")
              .select(id_col, F.col(id_col).alias("component")))
     return on_stars.unionByName(alone)

@@ -93,3 +93,12 @@ def test_total_weight_is_conserved(spark, sf01):
     named = records.where(F.size("names") > 0).select(F.explode("tags").alias("t")).agg(F.sum("t.weight")).first()[0]
     merged = merge_records(records).select(F.explode("tags").alias("t")).agg(F.sum("t.weight")).first()[0]
     assert named == merged
+
+
+def test_no_table_of_nodes_is_broadcast(spark):
+    """A broadcast passes through Spark's driver, so none may grow with the graph, however small this one is."""
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60) if i % 6], "src long, dst long")
+    stars = edges.select(F.col("dst").alias("hi"), F.col("src").alias("lo"))
+    labelled = connected_components(edges, spark.range(70))
+    for rows in (labelled, graph.large_star(stars, graph.neighbourhoods(stars))):
+        assert rows.count() and "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
