@@ -26,7 +26,7 @@ def friend_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per component with declared users: their (user_id, name, age) in user_id order."""
     users, links = _graph(spark, data_dir)
     comps = connected_components(links, users.select(F.col("user_id").alias("id")))
-    members = users.join(comps.withColumnRenamed("id", "user_id"), "user_id")
+    members = users.join(comps.withColumnRenamed("id", "user_id").hint("merge"), "user_id")
     return members.groupBy("component").agg(
         F.sort_array(F.collect_list(F.struct("user_id", "name", "age"))).alias("members"))
 
