@@ -3,6 +3,7 @@
 Stored ids already say which keys belong together, so it is enough to link each known key of the new log
 with its person. The graph to solve is then as small as the new log, however much has been
 stored. Stored ids are only looked up, and read once more to rename persons that have grown together.
+They are looked up by merge joins, so that no table of keys passes through Spark's driver.
 """
 
 from __future__ import annotations
@@ -27,13 +28,13 @@ def updated_people(people: DataFrame, edges: DataFrame) -> DataFrame:
     spark = people.sparkSession
     edges, _ = stage_table(spark, edges.select("src", "dst"), "new-links")
     keys = edges.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
-    met, _ = stage_table(spark, keys.join(people.withColumnRenamed("component", "person"), "key", "left"), "met-keys")
+    met, _ = stage_table(spark, keys.join(people.withColumnRenamed("component", "person").hint("merge"), "key", "left"), "met-keys")
     links = edges.unionByName(met.where("person IS NOT NULL").select(F.col("key").alias("src"), F.col("person").alias("dst")))
     merged, _ = stage_table(spark, connected_components(links, id_col="key"), "merged-people")
 
     renamed = merged.where("key <> component").select(F.col("key").alias("component"), F.col("component").alias("now"))
-    known = people.join(renamed, "component", "left").select("key", F.coalesce("now", "component").alias("component"))
-    new = met.where("person IS NULL").select("key").join(merged, "key")
+    known = people.join(renamed.hint("merge"), "component", "left").select("key", F.coalesce("now", "component").alias("component"))
+    new = met.where("person IS NULL").select("key").join(merged.hint("merge"), "key")
     return known.unionByName(new)
 
 
@@ -74,10 +75,10 @@ def with_known_ages(links: DataFrame, people: DataFrame | None) -> DataFrame:
     names = links.groupBy("key").agg(F.min("at").alias("at")).withColumn("name", aged("key", "at"))
     if people is not None:
         known = people.select(F.substr("key", F.lit(TIME_LENGTH + 1)).alias("key"), F.col("key").alias("known"))
-        names = names.join(known, "key", "left").withColumn("name", F.coalesce("known", "name"))
+        names = names.join(known.hint("merge"), "key", "left").withColumn("name", F.coalesce("known", "name"))
     names, _ = stage_table(spark, names.select("key", "name"), "aged-keys")
-    return (links.join(names.withColumnRenamed("name", "dst"), "key")
-            .join(names.select(F.col("key").alias("user_key"), F.col("name").alias("src")), "user_key").select("src", "dst"))
+    return (links.join(names.withColumnRenamed("name", "dst").hint("merge"), "key")
+            .join(names.select(F.col("key").alias("user_key"), F.col("name").alias("src")).hint("merge"), "user_key").select("src", "dst"))
 
 
 def keep_oldest_ids(identified: DataFrame, arrived: str, folder: str, files: int = 4) -> DataFrame:

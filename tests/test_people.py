@@ -84,3 +84,11 @@ def test_landed_and_split_people_match_reference_sql(spark, data_root, folder, j
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, data_root, folder):
     assert_same(identity.person_ids_by_day(spark, str(data_root / folder)), str(data_root / folder), identity.PERSON_IDS_BY_DAY_SQL)
+
+
+def test_stored_people_are_not_broadcast(spark):
+    """A broadcast passes through Spark's driver, so stored ids may not travel by one, however few they are here."""
+    people = spark.createDataFrame([("a", "a"), ("b", "a"), ("c", "c")], "key string, component string")
+    updated = updated_people(people, spark.createDataFrame([("c", "b"), ("d", "c")], "src string, dst string"))
+    assert {tuple(r) for r in updated.collect()} == {(k, "a") for k in "abcd"}
+    assert "Broadcast" not in updated._jdf.queryExecution().executedPlan().toString()
