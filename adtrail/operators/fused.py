@@ -47,6 +47,8 @@ def split_people(identified: DataFrame, share: float = 0.2) -> DataFrame:
     Both are named for their smallest key. A key without close links is a person of its own.
     """
     circles, _ = stage_table(identified.sparkSession, key_circles(identified), "key-circles")
-    fused = connected_components(circles.where("key <= other"), src="key", dst="other", id_col="key")
+    # An event's first key links all its keys; their pairs would only add to what is exchanged.
+    links = identified.select(F.get("keys", F.lit(0)).alias("src"), F.explode("keys").alias("dst"))
+    fused = connected_components(links, id_col="key")
     people = connected_components(close_links(circles, share), circles.select("key"), id_col="key")
     return fused.join(people.withColumnRenamed("component", "person"), "key")

@@ -92,3 +92,18 @@ def test_stored_people_are_not_broadcast(spark):
     updated = updated_people(people, spark.createDataFrame([("c", "b"), ("d", "c")], "src string, dst string"))
     assert {tuple(r) for r in updated.collect()} == {(k, "a") for k in "abcd"}
     assert "Broadcast" not in updated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_people_of_one_event_are_linked_by_its_first_key(spark, monkeypatch):
+    """An event's n keys take n links, not one for each of their pairs."""
+    links = []
+
+    def counted(edges, *args, **kwargs):
+        links.append(edges.count())
+        return connected_components(edges, *args, **kwargs)
+
+    monkeypatch.setattr("adtrail.operators.fused.connected_components", counted)
+    keys = [f"k{i}" for i in range(10)]
+    people = split_people(spark.createDataFrame([(keys,)], "keys array<string>"))
+    assert {tuple(r) for r in people.collect()} == {(k, "k0", "k0") for k in keys}
+    assert links[0] == 10
