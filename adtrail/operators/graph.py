@@ -130,14 +130,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None, sr
             drop_stage(spark, done)
         before = [folder]
     # Every node with a link to another node is still on a star edge: leaves
-    # carry their centre, and centres label themselves.
-    labelled = e.select(F.col("hi").alias(id_col), F.col("lo").alias("component"))
-    centres = e.select(F.col("lo").alias(id_col)).distinct().select(id_col, F.col(id_col).alias("component"))
-    on_stars = labelled.unionByName(centres)
-    # Nodes seen only on self-links or only as vertices are groups of one.
-    alone = every.where(F.col("hi") == F.col("lo")).select(F.col("hi").alias(id_col))
+    # carry their centre, the smallest id. All other labels are a node's own id,
+    # which is never smaller, so the least label of each node is its component.
+    own = e.select(F.col("lo").alias(id_col)).unionByName(every.where(F.col("hi") == F.col("lo")).select(F.col("hi").alias(id_col)))
     if vertices is not None:
-        alone = alone.unionByName(vertices.select(F.col(id_col)))
-    alone = (alone.where(F.col(id_col).isNotNull()).distinct().join(on_stars.hint("merge"), id_col, "left_anti")
-             .select(id_col, F.col(id_col).alias("component")))
-    return on_stars.unionByName(alone)
+        own = own.unionByName(vertices.select(F.col(id_col)).where(F.col(id_col).isNotNull()))
+    labels = e.select(F.col("hi").alias(id_col), F.col("lo").alias("component")).unionByName(own.withColumn("component", F.col(id_col)))
+    return labels.groupBy(id_col).agg(F.min("component").alias("component"))

@@ -67,6 +67,16 @@ def test_string_ids(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "x": "Z", "y": "Z", "Z": "Z"}
 
 
+def test_labels_are_one_grouping(spark):
+    """Joining nodes with labels they have anyway takes hundreds of tasks on large graphs, each of which reports to the driver."""
+    e = spark.createDataFrame([(1, 2), (2, 3), (5, 5)], "src bigint, dst bigint")
+    v = spark.createDataFrame([(3,), (5,), (8,), (8,), (None,)], "id bigint")
+    labels = connected_components(e, v)
+    assert sorted(map(tuple, labels.collect())) == [(1, 1), (2, 1), (3, 1), (5, 5), (8, 8)]
+    plan = labels._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1
+
+
 def test_identity_merge(spark):
     # Made-up identity lines; tabs separate tokens.
     lines = ["a\tb\tnews:2\tsport:1", "b\tc\tnews:3", "d\tgame:1\tgame:4", "Aa\tx:1", "BB\ty:1", "orphan:9",
