@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from adtrail.operators import inventory
 from adtrail.operators.bursts import click_peaks
 from adtrail.operators.inventory import tag_combinations
 from adtrail.operators.nearest_cells import nearest_known_cells
@@ -74,6 +75,20 @@ def test_combinations_equal_a_plain_search(spark):
     assert tag_combinations(spark.createDataFrame([], "event long, tag string"), 0.01).count() == 0
 
 
+def test_combinations_in_portions(spark, monkeypatch):
+    """Sets are counted in all events, also where few of a portion carry them; tags a and b meet in the first tenth only."""
+    monkeypatch.setattr(inventory, "PORTION", 1000)
+    monkeypatch.setattr(inventory, "CARRIERS", 2)
+    monkeypatch.setattr(inventory, "SETS", 5)
+    r = random.Random(5)
+    tagged = [(e, t) for e in range(600) for t in {*r.sample("cdefgh", 3), *("ab" if e < 60 else r.choice("ab"))}]
+    tagged += [(e, f"rare {e}") for e in range(600)]
+    got = tag_combinations(spark.createDataFrame(tagged, "event long, tag string").repartition(3), 0.05)
+    found = all_combinations(tagged, 30)
+    assert {tuple(x.tags): x.events for x in got.collect()} == {tags: n for tags, n in found.items() if len(tags) > 1}
+    assert found["a", "b"] == 60
+
+
 def test_inventory_of_the_log(spark, sf001):
     rows = {tuple(r.tags): r.events for r in audience.targeting_inventory(spark, sf001, min_share=0.03).collect()}
     total = spark.read.parquet(f"{sf001}/ad_events.parquet").count()
