@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.words import REMEMBERED, in_portions, mix, texts_of
-from adtrail.session import drop_stage, free_shuffles, stage_table
+from adtrail.session import drop_stage, free_shuffles, stage_buckets, stage_table
 
 #: Words of the longest contexts.
 DEPTH = 4
@@ -47,12 +47,21 @@ SHARE = 4
 KINDS = 256
 PREFIX = 3
 CONTEXT_SUMS = 4
+#: Each sum is exchanged in whole steps, so many to one. Counts stay exact, and so do numbers of next words, which are
+#: rounded, up to a million buckets; divergence decides which contexts are retained and has finer steps.
+STEPS = np.array([[1 << 20], [1 << 20], [1 << 32], [1 << 20]], float)
+#: Phrases of kinds are named by their kinds as digits, times this: spread evenly, in as many leading bits as they need.
+KIND_STEP = np.uint64((0x9E3779B1 << 8 * (7 - KIND_DEPTH)) % (1 << 64))
 END = np.uint64(KINDS - 1)  # no word has this name, as the last kind is its alone
 
 
 def squeezed(values: np.ndarray) -> bytes:
     """An array's bytes, compressed with bytes of the same rank together: those of small numbers are mostly zero."""
-    raw = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    by_value = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize)
+    by_rank = np.empty(by_value.shape[::-1], np.uint8)
+    for rank, row in enumerate(by_rank):
+        row[:] = by_value[:, rank]
+    raw = by_rank.tobytes()
     return len(raw).to_bytes(8, "little") + (pa.compress(raw, "zstd", asbytes=True) if raw else b"")
 
 
@@ -60,7 +69,10 @@ def restored(data: bytes, kind: type) -> np.ndarray:
     """The array that was squeezed, in one dimension."""
     size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
     raw = pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, size // width).T).reshape(-1).view(kind)
+    by_value = np.empty((size // width, width), np.uint8)
+    for rank, row in enumerate(np.frombuffer(raw, np.uint8).reshape(width, size // width)):
+        by_value[:, rank] = row
+    return by_value.reshape(-1).view(kind)
 
 
 def squeezed_names(names: np.ndarray) -> bytes:
@@ -72,6 +84,15 @@ def restored_names(data: bytes) -> np.ndarray:
     return np.cumsum(restored(data, np.uint64), dtype=np.uint64)
 
 
+def squeezed_sums(sums: np.ndarray) -> bytes:
+    """A row of sums for each name, column by column and in whole steps."""
+    return squeezed(np.rint(sums.T * STEPS[:sums.shape[1]]).astype(np.int64))
+
+
+def restored_sums(data: bytes, width: int) -> np.ndarray:
+    return (restored(data, np.int64).reshape(width, -1) / STEPS[:width]).T
+
+
 class _Tokens(dict):
     """A word's name: a hash whose lowest byte is its kind, by its first letters."""
 
@@ -104,7 +125,7 @@ def _tokenised(docs: pa.Table) -> pa.Table:
     texts, words, parts, ends = texts_of(docs), np.zeros(0, np.uint64), [], []
     for part in in_portions((len(t) // 6 for t in texts), 1 << 19):
         found, stops = tokens(texts[part])
-        own, at = np.unique(found, return_inverse=True)
+        own, at = distinct(found)
         parts.append((own, at.astype(np.int32)))
         ends.append(np.diff(stops, prepend=0))
         words = np.union1d(words, own)
@@ -114,9 +135,26 @@ def _tokenised(docs: pa.Table) -> pa.Table:
                      "ends": [np.cumsum(np.concatenate(ends)).tobytes()], "words": [squeezed_names(words)], "tokens": [squeezed(places)]})
 
 
+def distinct(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct names in order, and the place of each name among them.
+
+    Leading bits are sorted together with the names' positions, which is faster than sorting positions by name.
+    """
+    low = np.uint64((1 << len(names).bit_length()) - 1)
+    order = (np.sort(names & ~low | np.arange(len(names), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = names[order]
+    if (ordered[1:] < ordered[:-1]).any():  # different names with the same leading bits
+        return np.unique(names, return_inverse=True)
+    first = np.ones(len(names), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    at = np.empty(len(names), np.int64)
+    at[order] = np.cumsum(first) - 1
+    return ordered[first], at
+
+
 def _sums(names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct names in order, and the sums of their values."""
-    known, at = np.unique(names, return_inverse=True)
+    known, at = distinct(names)
     return known, np.stack([np.bincount(at, v, len(known)) for v in values], 1)
 
 
@@ -128,37 +166,42 @@ def _asked(bucket: int, ranges: int, names: np.ndarray, sums: np.ndarray, part:
     cuts = [0, *np.searchsorted(names, np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)), len(names)]
     return pa.table({"bucket": pa.array([bucket] * ranges, pa.int64()), "range": pa.array(range(part * ranges, (part + 1) * ranges), pa.int64()),
                      "names": [squeezed_names(names[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
-                     "sums": [squeezed(sums[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
+                     "sums": [squeezed_sums(sums[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
 
 
 ANSWERED = "bucket long, range long, sums binary"
 
 
 def _retained(sums: np.ndarray) -> np.ndarray:
-    """Each context's number of different next words if it is retained, else 0, from the sums of _ask_contexts."""
+    """Each context's number of different next words if it is retained, else 0, from the sums of _ask_contexts.
+
+    A context that foretells its next words exactly as well as its suffix isn't retained, however its sums were rounded.
+    """
     types, once, diverging, n = sums.T
     types = np.maximum(np.round(types), 1)
-    return np.where(diverging + once * np.log(types) > n * np.log(n - 1 + types), types, 0)
+    return np.where(diverging + once * np.log(types) > n * (np.log(n - 1 + types) + 1e-9), types, 0)
 
 
 def _answered(width: int) -> Callable[[pa.Table], pa.Table]:
     """Total sums for every bucket's names of one range, in the order asked; bucket -1 gets the uses and types by kind.
 
-    Sums of contexts are answered by what _retained makes of them.
+    Counts are answered by the uses and whether other buckets have the name too, column by column;
+    sums of contexts by what _retained makes of them.
     """
 
     def answer(asked: pa.Table) -> pa.Table:
         asked = asked.sort_by("bucket")
         names = [restored_names(x) for x in asked.column("names").to_pylist()]
-        sums = np.concatenate([restored(x, np.float64).reshape(-1, width) for x in asked.column("sums").to_pylist()])
-        known, at = np.unique(np.concatenate(names), return_inverse=True)
+        sums = np.concatenate([restored_sums(x, width) for x in asked.column("sums").to_pylist()])
+        known, at = distinct(np.concatenate(names))
         total = np.stack([np.bincount(at, column, len(known)) for column in sums.T], 1)
-        answers = np.split((_retained(total) if width == CONTEXT_SUMS else total)[at], np.cumsum([len(n) for n in names])[:-1])
+        answers = _retained(total)[at] if width == CONTEXT_SUMS else np.stack([total[at, 0], total[at, 1] > sums[:, 1]], 1)
+        answers = np.split(answers, np.cumsum([len(n) for n in names])[:-1])
         kind = (known & np.uint64(0xFF)).astype(np.int64)
         whole = np.stack([np.bincount(kind, x, KINDS) for x in (total[:, 0], total[:, 0] > 0)])
         return pa.table({"bucket": pa.array([*asked.column("bucket").to_pylist(), -1], pa.int64()),
                          "range": pa.array([asked.column("range")[0].as_py()] * (len(names) + 1), pa.int64()),
-                         "sums": [*map(squeezed, answers), squeezed(whole)]})
+                         "sums": [*(squeezed(x.T) for x in answers), squeezed(whole)]})
 
     return answer
 
@@ -177,12 +220,13 @@ class Bucket:
         self.learn = np.repeat(np.frombuffer(first["learn"], bool), sizes)
         parts: dict[tuple[int, int], list[np.ndarray]] = {}
         for x in answers.sort_by([("step", "ascending"), ("range", "ascending")]).to_pylist() if answers is not None else []:
-            parts.setdefault((x["step"], x["range"] // self.ranges), []).append(restored(x["sums"], np.float64))
-        self.answers = {key: np.concatenate(x) for key, x in parts.items()}
+            parts.setdefault((x["step"], x["range"] // self.ranges), []).append(
+                restored(x["sums"], np.float64).reshape(2 if 0 <= x["step"] <= DEPTH else 1, -1))
+        self.answers = {key: np.concatenate(x, 1) for key, x in parts.items()}
         if answers is not None:
             self.kind = (self.words & np.uint64(0xFF)).astype(np.int64)[self.at]
             self.kind_uses, self.kind_types = self.answers[-1, 0].reshape(2, KINDS)
-            self.uses, self.occurrences = self.answers[0, 0].reshape(-1, 2)[self.at].T
+            self.uses, self.shared = self.answers[0, 0][:, self.at]
 
     def levels(self, kinds: bool) -> Iterator[tuple[np.ndarray, ...]]:
         """For contexts of one word, two words and so on: tokens that have a candidate before them, its name
@@ -190,17 +234,17 @@ class Bucket:
         names of phrases that may occur in other buckets, with their counts in this one. With kinds, all this is about the words' kinds.
         """
         word = self.kind if kinds else self.at
-        names = mix(np.arange(KINDS, dtype=np.uint64))[word] if kinds else mix(self.words)[word]
+        names = (np.arange(KINDS, dtype=np.uint64) * KIND_STEP)[word] if kinds else mix(self.words)[word]
         phrase, uses = names, self.kind_uses[word] if kinds else self.uses
         settled = uses == 0  # no other bucket has uses of what ends here, or asks for them
         if not kinds:
-            settled |= self.occurrences == np.bincount(word)[word]
+            settled |= self.shared == 0
         for depth in range(1, (KIND_DEPTH if kinds else DEPTH) + 1):
             # The last token is an end, which also stands before the first text.
             here = np.flatnonzero((np.roll(uses, 1) >= LEAST) & (self.place >= depth - 1))
             context, n = phrase[here - 1], uses[here - 1]
-            ending = mix(context * np.uint64(3) + names[here] + np.uint64(depth))
-            known, at = np.unique(ending, return_inverse=True)
+            ending = context * np.uint64(KINDS) + names[here] if kinds else mix(context * np.uint64(3) + names[here] + np.uint64(depth))
+            known, at = distinct(ending)
             counts = _counts(at, self.learn[here], len(known))
             elsewhere = np.zeros(len(known), bool)
             elsewhere[at[~settled[here]]] = True
@@ -209,9 +253,9 @@ class Bucket:
                 yield here, context, n, (known[elsewhere], counts[elsewhere]), None
                 return
             alone = ~elsewhere
-            found = found.reshape(-1, 2)
-            alone[elsewhere] = (found[:, 1] == counts[elsewhere, 1]) | (found[:, 0] == 0)
-            counts[elsewhere] = found
+            total, shared = found
+            alone[elsewhere] = (shared == 0) | (total == 0)
+            counts[elsewhere, 0] = total
             total = counts[at, 0]
             yield here, context, n, None, total
             phrase, uses, settled = np.zeros_like(names), np.zeros(len(names)), np.zeros(len(names), bool)
@@ -234,7 +278,7 @@ def _ask_phrases(row: pa.Table, answers: pa.Table) -> pa.Table:
     """Ask for the uses of phrases one word longer than those known."""
     b = Bucket(row, answers)
     out = []
-    for kinds in (False, True):
+    for kinds in (False, True) if (KIND_DEPTH, True) not in b.answers else (False,):
         for _, _, _, phrases, _ in b.levels(kinds):
             if phrases is not None:
                 out.append(_asked(b.number, b.ranges, *phrases, int(kinds)))
@@ -264,7 +308,7 @@ def _smoothed(b: Bucket, kinds: bool, plain: np.ndarray) -> np.ndarray:
     """Each token's (or its kind's) probability in its longest retained context; plain: that without context."""
     out = plain.copy()
     for level, (here, context, n, _, c) in enumerate(b.levels(kinds)):
-        types = b.answers[DEPTH + 1, 2 * level + kinds][np.unique(context, return_inverse=True)[1]]
+        types = b.answers[DEPTH + 1, 2 * level + kinds][0][distinct(context)[1]]
         out[here] = np.where(types > 0, (c + types * out[here]) / (n + types), out[here])
     return out
 
@@ -290,30 +334,39 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"),
                         F.pmod(F.xxhash64("doc_id"), F.lit(SHARE * ranges)).alias("bucket"), F.lit(ranges).cast("long").alias("ranges"))
-    folders = []
+    tables, folders = [], []
 
-    def staged(rows: DataFrame, name: str) -> DataFrame:
-        table, folder = stage_table(spark, rows, name)
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Every later step reads these rows by bucket; stored that way, they are not exchanged again."""
+        table, folder = stage_buckets(spark, rows, name, "bucket", ranges)
+        tables.append(table)
         folders.append(folder)
         free_shuffles(spark)
-        return table
+        return spark.table(table)
+
+    dealt = stored(texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
 
-    dealt = staged(texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
+    def answers(asked: DataFrame, step: int, width: int = 2) -> DataFrame:
+        return asked.groupBy("range").applyInArrow(_answered(width), ANSWERED).withColumn("step", F.lit(step))
 
-    def answered(asked: DataFrame, step: int, width: int = 2) -> DataFrame:
-        return staged(asked.groupBy("range").applyInArrow(_answered(width), ANSWERED), "token-sums").withColumn("step", F.lit(step))
+    def add(rows: DataFrame) -> DataFrame:
+        """All answers so far, with these."""
+        rows.where("bucket >= 0").repartition(ranges, "bucket").write.mode("append").bucketBy(ranges, "bucket").saveAsTable(tables[1], format="parquet")
+        free_shuffles(spark)
+        return spark.table(tables[1]).where("bucket >= 0")
 
     def with_answers(function: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         return dealt.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(function, schema)
 
-    words = answered(dealt.mapInArrow(_ask_words, ASKED), 0)
+    words = stored(answers(dealt.mapInArrow(_ask_words, ASKED), 0).repartition(ranges, "bucket"), "sums")
     whole = squeezed(np.sum([restored(r.sums, np.float64) for r in words.where("bucket = -1").select("sums").collect()] or [np.zeros(2 * KINDS)], 0))
-    known = words.where("bucket >= 0").unionByName(dealt.select(
-        "bucket", F.lit(0).cast("long").alias("range"), F.lit(bytearray(whole)).alias("sums"), F.lit(-1).alias("step")))
+    known = add(dealt.select("bucket", F.lit(0).cast("long").alias("range"), F.lit(bytearray(whole)).alias("sums"), F.lit(-1).alias("step")))
     for depth in range(1, DEPTH + 1):
-        known = known.unionByName(answered(with_answers(_ask_phrases, ASKED), depth).where("bucket >= 0"))
-    known = known.unionByName(answered(with_answers(_ask_contexts, ASKED), DEPTH + 1, CONTEXT_SUMS).where("bucket >= 0"))
+        known = add(answers(with_answers(_ask_phrases, ASKED), depth))
+    known = add(answers(with_answers(_ask_contexts, ASKED), DEPTH + 1, CONTEXT_SUMS))
     scores, _ = stage_table(spark, with_answers(_score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "scores")
+    for table in tables:
+        spark.sql(f"DROP TABLE {table}")
     for folder in folders:
         drop_stage(spark, folder)
     return scores

@@ -74,6 +74,18 @@ def stage_table(spark: SparkSession, df: DataFrame, job: str) -> tuple[DataFrame
     return spark.read.parquet(path), path
 
 
+def stage_buckets(spark: SparkSession, df: DataFrame, job: str, column: str, buckets: int) -> tuple[str, str]:
+    """Write df once, like stage_table, dealt into buckets by a column's hash: grouping or joining by it needs no exchange.
+
+    Returns the name of a new table, as Spark knows buckets only of tables in its catalog, and its
+    folder. The caller may drop both when done with them.
+    """
+    path = job_folder(spark, job)
+    name = f"{job}_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, column).option("path", path).saveAsTable(name, format="parquet")
+    return name, path
+
+
 def drop_stage(spark: SparkSession, path: str) -> None:
     """Remove a folder written by stage_table in this run."""
     jvm = spark.sparkContext._jvm

@@ -6,12 +6,14 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from adtrail.llm import suffix_tree
 from adtrail.llm.suffix_tree import scored
+from adtrail.session import drop_stage, stage_buckets
 
 
 def test_scores(spark):
@@ -86,3 +88,45 @@ def test_held_out_texts_find_phrases_that_one_document_has(spark):
     docs = spark.createDataFrame(filler + phrases + again + others, "doc_id long, text string")
     got = {x.doc_id: x.score for x in scored(docs, F.col("doc_id") < 200).collect()}
     assert all(got[200 + i] == pytest.approx(got[100 + i]) and got[200 + i] > got[300 + i] for i in range(60))
+
+
+def test_exchanged_rows_are_compact():
+    """Names of phrases of kinds and sums of contexts take few bytes, as there are many of them; sums come back right."""
+    r = np.random.default_rng(4)
+    codes = np.unique(r.integers(0, 1 << 24, 100_000).astype(np.uint64))
+    names = np.sort(codes * suffix_tree.KIND_STEP)
+    assert len(np.unique(names)) == len(codes) and len(suffix_tree.squeezed_names(names)) < 2 * len(names)
+    uses = r.integers(1, 5, 100_000)
+    sums = np.stack([uses / 3, uses == 1, r.normal(0, 5, 100_000), uses], 1)
+    data = suffix_tree.squeezed_sums(sums)
+    assert len(data) < 8 * len(sums)
+    assert np.abs(suffix_tree.restored_sums(data, 4) - sums).max() < 1e-6
+
+
+def test_distinct_names_with_the_same_leading_bits():
+    names = np.array([7, 5, 1 << 63, 7, 6, 5, (1 << 63) + 1, 1 << 63], np.uint64)
+    for some in (names, names[:1], names[:0], names << np.uint64(8)):
+        known, at = suffix_tree.distinct(some)
+        assert known.tolist() == sorted(set(some.tolist())) and known[at].tolist() == some.tolist()
+
+
+def test_tokens_stored_by_bucket_are_not_exchanged_again(spark):
+    name, folder = stage_buckets(spark, spark.range(100).selectExpr("id % 8 AS bucket", "id"), "tokens", "bucket", 4)
+    sizes = spark.table(name).groupBy("bucket").applyInArrow(lambda t: t.slice(0, 1), "bucket long, id long")
+    plan = sizes._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and sizes.count() == 8
+    spark.sql(f"DROP TABLE {name}")
+    drop_stage(spark, folder)
+
+
+def test_no_table_is_left_in_the_catalog(spark):
+    before = {t.name for t in spark.catalog.listTables()}
+    assert scored(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).count() == 1
+    assert {t.name for t in spark.catalog.listTables()} == before
+
+
+def test_a_context_as_good_as_its_suffix_is_not_retained():
+    """Eight uses with one next word, whose probability after the suffix is 7/8: equal but for rounding."""
+    even = 8 * (np.log(7) - np.log(7 / 8))
+    sums = np.array([[1, 0, even + error, 8] for error in (-1e-9, 0, 1e-9, 1e-3)])
+    assert suffix_tree._retained(sums).tolist() == [0, 0, 0, 1]
