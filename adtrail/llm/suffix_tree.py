@@ -12,7 +12,7 @@ follows which. It gives the probabilities of words after contexts that are too r
 that of the word's kind, times the word's share in its kind.
 
 Neither counts nor tree are ever sent whole. Documents are dealt into buckets, SHARE for each of
-spark.sql.shuffle.partitions. Each bucket asks for the sums of its own words, phrases and
+spark.sql.shuffle.partitions, by id and text, so rows that share an id or have none spread too. Each bucket asks for the sums of its own words, phrases and
 contexts, packed by ranges of their hashes, and gets them back. A phrase is only asked for if
 all but its last word is a candidate, so phrases are counted from short to long. Nor is it asked for if
 all but its first word occurs in no other bucket, in documents to learn from or others, or is never
@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.words import REMEMBERED, in_portions, mix, texts_of
-from adtrail.session import drop_stage, free_shuffles, stage_buckets, stage_table
+from adtrail.session import drop_stage, even_keys, free_shuffles, stage_buckets, stage_table
 
 #: Words of the longest contexts.
 DEPTH = 4
@@ -158,18 +158,18 @@ def _sums(names: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return known, np.stack([np.bincount(at, v, len(known)) for v in values], 1)
 
 
-ASKED = "bucket long, range long, names binary, sums binary"
+ASKED = "bucket long, range int, names binary, sums binary"
 
 
 def _asked(bucket: int, ranges: int, names: np.ndarray, sums: np.ndarray, part: int = 0) -> pa.Table:
     """A bucket's own sums for its names, a row for each range of hashes. Each part has ranges of its own."""
     cuts = [0, *np.searchsorted(names, np.array([(r << 64) // ranges for r in range(1, ranges)], np.uint64)), len(names)]
-    return pa.table({"bucket": pa.array([bucket] * ranges, pa.int64()), "range": pa.array(range(part * ranges, (part + 1) * ranges), pa.int64()),
+    return pa.table({"bucket": pa.array([bucket] * ranges, pa.int64()), "range": pa.array(range(part * ranges, (part + 1) * ranges), pa.int32()),
                      "names": [squeezed_names(names[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
                      "sums": [squeezed_sums(sums[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]})
 
 
-ANSWERED = "bucket long, range long, sums binary"
+ANSWERED = "bucket long, range int, sums binary"
 
 
 def _retained(sums: np.ndarray) -> np.ndarray:
@@ -200,7 +200,7 @@ def _answered(width: int) -> Callable[[pa.Table], pa.Table]:
         kind = (known & np.uint64(0xFF)).astype(np.int64)
         whole = np.stack([np.bincount(kind, x, KINDS) for x in (total[:, 0], total[:, 0] > 0)])
         return pa.table({"bucket": pa.array([*asked.column("bucket").to_pylist(), -1], pa.int64()),
-                         "range": pa.array([asked.column("range")[0].as_py()] * (len(names) + 1), pa.int64()),
+                         "range": pa.array([asked.column("range")[0].as_py()] * (len(names) + 1), pa.int32()),
                          "sums": [*(squeezed(x.T) for x in answers), squeezed(whole)]})
 
     return answer
@@ -332,8 +332,10 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
     """
     spark = docs.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = even_keys(spark, ranges, SHARE)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), learn.alias("learn"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(SHARE * ranges)).alias("bucket"), F.lit(ranges).cast("long").alias("ranges"))
+                        F.get(buckets, F.pmod(F.xxhash64("doc_id", "text"), F.size(buckets)).cast("int")).alias("bucket"),
+                        F.lit(ranges).cast("long").alias("ranges"))
     tables, folders = [], []
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -347,7 +349,8 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
     dealt = stored(texts.groupBy("bucket").applyInArrow(_tokenised, BUCKET), "tokens")
 
     def answers(asked: DataFrame, step: int, width: int = 2) -> DataFrame:
-        return asked.groupBy("range").applyInArrow(_answered(width), ANSWERED).withColumn("step", F.lit(step))
+        # A range's number is its partition's too. Hashes would give some partitions several ranges and others none.
+        return asked.repartitionById(ranges, "range").groupBy("range").applyInArrow(_answered(width), ANSWERED).withColumn("step", F.lit(step))
 
     def add(rows: DataFrame) -> DataFrame:
         """All answers so far, with these."""
@@ -360,7 +363,7 @@ def scored(docs: DataFrame, learn: F.Column) -> DataFrame:
 
     words = stored(answers(dealt.mapInArrow(_ask_words, ASKED), 0).repartition(ranges, "bucket"), "sums")
     whole = squeezed(np.sum([restored(r.sums, np.float64) for r in words.where("bucket = -1").select("sums").collect()] or [np.zeros(2 * KINDS)], 0))
-    known = add(dealt.select("bucket", F.lit(0).cast("long").alias("range"), F.lit(bytearray(whole)).alias("sums"), F.lit(-1).alias("step")))
+    known = add(dealt.select("bucket", F.lit(0).alias("range"), F.lit(bytearray(whole)).alias("sums"), F.lit(-1).alias("step")))
     for depth in range(1, DEPTH + 1):
         known = add(answers(with_answers(_ask_phrases, ASKED), depth))
     known = add(answers(with_answers(_ask_contexts, ASKED), DEPTH + 1, CONTEXT_SUMS))

@@ -14,7 +14,8 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -86,6 +87,18 @@ def stage_buckets(spark: SparkSession, df: DataFrame, job: str, column: str, buc
     return name, path
 
 
+def even_keys(spark: SparkSession, partitions: int, each: int) -> Column:
+    """An array of numbers, `each` for every partition, to deal rows evenly by a column that holds them.
+
+    Spark places a row by its key's hash, which gives some partitions several of a few
+    consecutive keys and others none. These numbers are chosen by their hashes.
+    """
+    hashed = spark.range(16 * each * partitions).withColumn("partition", F.pmod(F.hash("id"), F.lit(partitions)))
+    chosen = hashed.groupBy("partition").agg(F.slice(F.sort_array(F.collect_list("id")), 1, each).alias("keys"))
+    keys = sorted(key for row in chosen.collect() for key in row["keys"])
+    return F.split(F.lit(",".join(map(str, keys))), ",").cast("array<long>")
+
+
 def drop_stage(spark: SparkSession, path: str) -> None:
     """Remove a folder written by stage_table in this run."""
     jvm = spark.sparkContext._jvm

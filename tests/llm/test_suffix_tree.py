@@ -119,6 +119,23 @@ def test_tokens_stored_by_bucket_are_not_exchanged_again(spark):
     drop_stage(spark, folder)
 
 
+def test_documents_are_dealt_evenly_even_without_ids(spark, monkeypatch):
+    """Each of the 8 partitions gets as many buckets, and rows that have no id are not kept together."""
+    dealt = []
+
+    def watched(session, rows, name, column, buckets):
+        table, folder = stage_buckets(session, rows, name, column, buckets)
+        if name == "tokens":
+            dealt.extend(session.table(table).select(F.pmod(F.hash("bucket"), F.lit(buckets)), F.size("ids")).collect())
+        return table, folder
+
+    monkeypatch.setattr(suffix_tree, "stage_buckets", watched)
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("a b "), "id").alias("text"))
+    assert scored(docs, F.lit(True)).count() == 3000
+    assert Counter(partition for partition, _ in dealt) == dict.fromkeys(range(8), suffix_tree.SHARE)
+    assert max(size for _, size in dealt) < 2 * 3000 / len(dealt)
+
+
 def test_no_table_is_left_in_the_catalog(spark):
     before = {t.name for t in spark.catalog.listTables()}
     assert scored(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), F.lit(True)).count() == 1
