Near vectors: look through dense shards as a whole instead of widening beams

Symptom: In vector_dedup, building the graph of a shard with many near copies took over a minute while most tasks took a fraction of a second.
Evidence: In dense clusters vectors don't find themselves with a narrow beam, so the beam doubled up to the size of the shard. Such a wide search visits every vector one step at a time. On vectors with one large cluster the longest task took 82.4 s, all tasks 251 s.
Fix: Once a wider beam would visit as many vectors as the shard holds, the shard is looked through as a whole with one matrix product, which misses no link.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 374 -> 412 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9324 -> 7040 s, shuffle 9.23 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.19 GB, longest task 244 -> 58 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 420 -> 304 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -4,8 +4,9 @@
 2. A label's vectors are dealt into shards of about SHARD, and each shard gets a
    hierarchical navigable small-world graph. Every vector of the label queries every
    shard. A shard's beam is audited first: its own vectors must find themselves. It is
-   doubled until AUDIT of them do, and the last width is the whole shard. Queries whose
-   whole beam is linked may have more links, so they look through the whole shard.
+   doubled until AUDIT of them do. A wider beam visits up to 2 * DEGREE vectors for each of its places; once
+   that is as many as the shard has, as in dense clusters, all queries look through the whole shard instead.
+   So do queries whose whole beam is linked, as they may have more links.
 3. Found pairs join vectors into groups. Within a group all cosines are verified in
    double precision and every vector's links counted, in blocks; see `linking`.
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.llm.linking import classes, links_in_groups, local_labels
-from adtrail.llm.small_world import SmallWorld, layer_sizes
+from adtrail.llm.small_world import DEGREE, SmallWorld, layer_sizes
 from adtrail.llm.vectors import comparable, directions, matrix
 from adtrail.operators.graph import connected_components
 from adtrail.session import stage_table
@@ -44,7 +45,7 @@ def _graph(shard: pa.Table) -> pa.Table:
     world, beam = SmallWorld(vectors), BEAM
     sample = np.arange(0, len(vectors), max(1, len(vectors) // TOGETHER))
     while beam < len(vectors) and (world.nearest(vectors[sample], beam)[0] == sample[:, None]).any(1).mean() < AUDIT:
-        beam *= 2
+        beam = 2 * beam if 2 * beam * 2 * DEGREE < len(vectors) else len(vectors)
     return pa.table({"part": shard.column("part")[:1], "shard": shard.column("shard")[:1],
                      "ids": [np.asarray(shard.column("id")).tobytes()], "vectors": [world.vectors.tobytes()],
                      "graph": [[x.tobytes() for x in world.layers]], "beam": pa.array([beam], pa.int64())})

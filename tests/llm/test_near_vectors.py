@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adtrail.llm import near_vectors as module
@@ -47,6 +48,25 @@ def test_equals_all_cosines(spark, monkeypatch, shard):
     assert got == brute_force([(i, None if v is None else [None if x is None else float(np.float32(x)) for x in v], g) for i, v, g in rows])
 
 
+def test_no_beam_visits_more_than_its_shard_holds(monkeypatch):
+    """A shard whose vectors don't find themselves is looked through as a whole, which then finds all links."""
+    tried = []
+
+    class Watched(SmallWorld):
+        def nearest(self, queries, beam):
+            tried.append(beam)
+            return super().nearest(queries, beam)
+
+    monkeypatch.setattr(module, "SmallWorld", Watched)
+    monkeypatch.setattr(module, "AUDIT", 1.1)
+    vectors = np.random.default_rng(2).normal(1, 0.1, (3000, 16))
+    graph = module._graph(pa.table({"id": range(3000), "embedding": list(vectors), "part": ["1"] * 3000, "shard": [0] * 3000}))
+    assert tried == [48, 96] and graph["beam"].to_pylist() == [3000]
+    asking = graph.set_column(graph.schema.get_field_index("graph"), "graph", pa.array([None], pa.list_(pa.binary())))
+    found = module._query(pa.concat_tables([graph, asking]))
+    assert tried == [48, 96] and set(found["id"].to_pylist()) == set(range(3000))
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
