Packing: exchange token ids in two bytes where the vocabulary allows it

Symptom: sequence_packing shuffled 172 MB for 102 MB of documents, so 1.7 times what it read.
Evidence: Nearly all of it were token ids in four bytes each, although the ids of a vocabulary of 50,000 tokens fit two.
Fix: Ids keep the narrowest of both types until their group is packed, and are given back in four bytes as before. Larger vocabularies still use four throughout. Documents still meet as ids rather than as text, so that tokenising spreads over all tasks even if many share an id.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 386 -> 403 s, shuffle 1.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 103 -> 69 MB; at 6 GB of input CPU 3434 -> 2627 s, shuffle 10.14 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 206 -> 105 MB; with hot keys, at 0.6 GB of input CPU 260 -> 174 s, shuffle 0.30 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -15,6 +15,9 @@ Python worker. Texts with other spacing are encoded whole, and so are those that
 one of the vocabulary's added tokens, such as an end-of-text mark, which is a single id. Texts with very
 long white space, on which tiktoken runs out of stack, are encoded by tokenizers.
 
+Documents meet their group as ids, so that tokenising spreads over all tasks however large a group is. An id takes
+two bytes until then if the vocabulary allows it, and four in the result.
+
 Defined cases: a null or empty text is just the end id; repeated rows are packed
 as often as they occur; other columns are ignored.
 """
@@ -57,7 +60,7 @@ class _Irregular(Exception):
 
 
 class WordTokens(dict):
-    """Token ids (little-endian, four bytes each) of a space and the word after it."""
+    """Token ids (little-endian, of type `kind`) of a space and the word after it."""
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as f:
@@ -66,13 +69,14 @@ class WordTokens(dict):
         with open(self.whole_file, encoding="utf-8") as f:
             self.added = {t["content"]: t["id"] for t in json.load(f)["added_tokens"]}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
+        self.kind = "<u2" if self.encoding.n_vocab <= 1 << 16 else "<u4"
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         return Tokenizer.from_file(self.whole_file)
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self.encoding.encode_ordinary(text), self.kind).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -85,9 +89,9 @@ class WordTokens(dict):
     def encode(self, text: str) -> bytes:
         """The ids of a text, the same as encoding it whole."""
         if len(text) >= TOO_LONG and LONG_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if any(token in text for token in self.added):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+            return np.array(self.encoding.encode(text, allowed_special="all"), self.kind).tobytes()
         first, *rest = text.split(" ")
         if rest and (not first or first[-1].isspace()):
             return self.plain(text)
@@ -104,18 +108,19 @@ def encoder(ranks_file: str) -> WordTokens:
 
 
 def pieces(docs: DataFrame, ranks_file: str, length: int = LENGTH) -> DataFrame:
-    """(doc_id, start, length, doc_tokens, ids): each document's ids cut after every `length`-th."""
+    """(doc_id, start, length, doc_tokens, ids): each document's ids, of the encoder's type, cut after every `length`-th."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(ranks_file).encode, np.array([END], "<u4").tobytes()
+        encode, end = encoder(ranks_file).encode, np.array([END], encoder(ranks_file).kind).tobytes()
+        width = len(end)
         for batch in batches:
             keys, texts = batch.column("doc_id").to_pylist(), batch.column("text")
             for part in in_portions((len(t) for t in texts.cast(pa.binary()).fill_null(b"").to_pylist()), 1 << 22):
                 rows = []
                 for key, text in zip(keys[part], texts[part].to_pylist(), strict=True):
                     ids = encode(text or "") + end
-                    total = len(ids) // 4
-                    rows += [(key, s, min(length, total - s), total, ids[4 * s:4 * (s + length)])
+                    total = len(ids) // width
+                    rows += [(key, s, min(length, total - s), total, ids[width * s:width * (s + length)])
                              for s in range(0, total, length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)],
                                                  names=["doc_id", "start", "length", "doc_tokens", "ids"])
@@ -143,8 +148,14 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
+def in_four_bytes(ids: pa.ChunkedArray, lengths: pa.ChunkedArray) -> pa.Array:
+    """Pieces' ids with four bytes for each; lengths: how many ids each piece has, at least one."""
+    kind = f"<u{len(ids[0].as_py()) // lengths[0].as_py()}"
+    return pa.array((np.frombuffer(piece.as_py(), kind).astype("<u4").tobytes() for piece in ids), pa.binary())
+
+
 def packed(docs: DataFrame, ranks_file: str | None = None, length: int = LENGTH) -> DataFrame:
-    """Pieces of documents with their place: sequence_id and offset beside the columns of `pieces`.
+    """Pieces of documents with their place: sequence_id and offset beside the columns of `pieces`, with four bytes for each id.
 
     ranks_file: the byte pair vocabulary, by default byte_bpe_50k.tiktoken in
     the folder that TOKENIZER_DIR names. The .json file of the same name beside it
@@ -158,6 +169,7 @@ def packed(docs: DataFrame, ranks_file: str | None = None, length: int = LENGTH)
         group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")])
         bins, offsets = first_fit_decreasing(np.asarray(group.column("length")), length)
         sequences = (np.int64(group.column("group")[0].as_py()) << 32) + bins
+        group = group.set_column(group.schema.get_field_index("ids"), "ids", in_four_bytes(group.column("ids"), group.column("length")))
         return group.drop_columns("group").append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
 
     return cut.groupBy("group").applyInArrow(pack, PIECE + ", sequence_id long, offset long")

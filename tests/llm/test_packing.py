@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import json
 import os
 import random
 from collections import defaultdict
@@ -9,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from adtrail.llm.packing import first_fit_decreasing, packed
+from adtrail.llm.packing import first_fit_decreasing, packed, pieces
 
 
 def test_round_trip(spark):
@@ -38,6 +40,20 @@ def test_round_trip(spark):
     assert len(sequences) <= sum(map(len, got.values())) / 1024 * 1.03 + 1
 
 
+def test_ids_take_two_bytes_until_they_are_packed_if_the_vocabulary_allows(spark, scratch_dir):
+    small, large = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), os.path.join(scratch_dir, "large.tiktoken")
+    with open(large, "wb") as f:
+        f.writelines(b"%s %d\n" % (base64.b64encode(bytes([i])), i) for i in range(256))
+    with open(os.path.join(scratch_dir, "large.json"), "w") as f:
+        json.dump({"added_tokens": [{"content": "<|far|>", "id": 70_000}]}, f)
+    docs = spark.createDataFrame([(1, "ab<|far|>c"), (2, None), (None, "b"), (None, None)], "doc_id long, text string")
+    for file, width in ((small, 2), (large, 4)):
+        assert {len(x.ids) // x.length for x in pieces(docs, file).collect()} == {width}
+        assert {len(x.ids) // x.length for x in packed(docs, file).collect()} == {4}
+    ids = {(x.doc_id, x.length): np.frombuffer(x.ids, "<u4").tolist() for x in packed(docs, large).collect()}
+    assert ids == {(1, 5): [97, 98, 70_000, 99, 0], (2, 1): [0], (None, 2): [98, 0], (None, 1): [0]}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b")] * 3, "doc_id long, text string")
     assert sorted(r.offset for r in packed(docs).collect()) == [0, 3, 6]
