Near vectors: give each large shard a task of its own

Symptom: In vector_dedup, some tasks built the graphs of several large shards one after another, while others had one or none.
Evidence: Shards were placed by hashes, and small partitions were then merged by their bytes, which say little about the work. Over 51,282 vectors in 20 shards, 6 tasks built the graphs, with a median of 12.5 s and a longest of 28.7 s.
Fix: Shards are dealt by ranges of label and shard, in as many partitions as the number of vectors asks for. A large shard then has its own task, and small labels share one.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 374 -> 412 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 9324 -> 7040 s, shuffle 9.23 -> 9.23 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 2.19 GB, longest task 244 -> 58 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 420 -> 304 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -93,7 +93,10 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
 
     shards, _ = stage_table(spark, copies.groupBy("part").agg(F.ceil(F.count("*") / SHARD).alias("shards")), "shards")
     dealt = copies.join(shards, "part").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")))
-    graphs, _ = stage_table(spark, dealt.select("id", "embedding", "part", "shard").groupBy("part", "shard").applyInArrow(
+    # By ranges, each large shard gets a task of its own and small ones share; hashes would put several large ones together.
+    tasks = copies.count() // (SHARD // 4) + 1
+    apart = dealt.select("id", "embedding", "part", "shard").repartitionByRange(tasks, "part", "shard")
+    graphs, _ = stage_table(spark, apart.groupBy("part", "shard").applyInArrow(
         _graph, "part string, shard long, ids binary, vectors binary, graph array<binary>, beam long"), "graphs")
     every = graphs.join(shards, "part").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shards") - 1)))
     asked = every.select("part", F.col("shard").alias("i"), F.col("other").alias("j"), "ids", "vectors", "graph", "beam")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from adtrail.llm import near_vectors as module
 from adtrail.llm.near_vectors import near_vectors
 from adtrail.llm.small_world import SmallWorld
+from adtrail.session import stage_table
 
 
 def brute_force(rows):
@@ -67,6 +69,24 @@ def test_no_beam_visits_more_than_its_shard_holds(monkeypatch):
     assert tried == [48, 96] and set(found["id"].to_pylist()) == set(range(3000))
 
 
+def test_each_shard_of_a_large_label_has_a_task_of_its_own(spark, monkeypatch):
+    graphs = []
+
+    def watched(session, rows, job):
+        if job == "graphs":
+            graphs.extend(rows.select("part", F.spark_partition_id().alias("task")).collect())
+        return stage_table(session, rows, job)
+
+    monkeypatch.setattr(module, "SHARD", 100)
+    monkeypatch.setattr(module, "stage_table", watched)
+    r = np.random.default_rng(6)
+    rows = [(i, r.normal(size=8).tolist(), 1 if i < 1200 else i) for i in range(1500)]
+    assert near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).count() == 1500
+    large, small = ([x.task for x in graphs if (x.part == "1:8") == is_large] for is_large in (True, False))
+    assert len(large) == len(set(large)) == 12
+    assert len(small) == 300 and len(set(small)) < 30
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
